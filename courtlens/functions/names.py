@@ -89,41 +89,35 @@ def id_collisions(names: DataFrame) -> DataFrame:
 _TITLE_RE = r"^(?i)(?:" + "|".join(t.replace(".", r"\.") for t in NAME_TITLES) + r")\s+"
 
 
-def name_key_columns(c: Column) -> dict[str, Column]:
-    """Linkage keys of a judge name.
+def with_name_keys(df: DataFrame, column: str = "name") -> DataFrame:
+    """Add dir_key, reg_last, reg_first and lookup_name derived from ``column``.
 
     One leading title is stripped.  With a comma the surname is the first word
-    before it and the given name the first word after it without a final dot;
-    without a comma the surname is the last word and the given name the first.
-    A single word gives no key.  A trailing 'Jr.' is taken as the surname.
+    before it and the given name the first word between it and any next comma,
+    without a final dot; without a comma the surname is the last word and the
+    given name the first.  A single word gives no key.  A trailing 'Jr.' is
+    taken as the surname.
+
+    Each part is one regular-expression extraction over the stripped name,
+    which keeps the generated code small when Spark fuses these expressions
+    into filters and joins downstream.
     """
-    stripped = F.regexp_replace(strip_ws(c), _TITLE_RE, "")
-    stripped = strip_ws(stripped)
-    has_comma = F.instr(stripped, ",") > 0
-    before_words = F.split(strip_ws(F.substring_index(stripped, ",", 1)), r"\s+")
-    after_text = strip_ws(F.expr("substr(__stripped__, instr(__stripped__, ',') + 1)"))
-    after_words = F.split(after_text, r"\s+")
-    words = F.split(stripped, r"\s+")
-    comma_last = F.get(before_words, 0)
-    comma_first = F.regexp_replace(F.get(after_words, 0), r"\.$", "")
-    plain_last = F.when(F.size(words) >= 2, F.element_at(words, -1))
-    plain_first = F.when(F.size(words) >= 2, F.get(words, 0))
-    last = F.when(has_comma, comma_last).otherwise(plain_last)
-    first = F.when(has_comma, comma_first).otherwise(plain_first)
-    ok = last.isNotNull() & first.isNotNull() & (last != "") & (first != "")
-    last = F.when(ok, last)
-    first = F.when(ok, first)
-    dir_key = F.when(ok, F.concat(F.regexp_replace(F.lower(last), "[^a-z]", ""), F.lit("|"),
-                                  F.lower(F.substring(first, 1, 1))))
-    lookup = F.when(has_comma, F.when(ok, F.concat(first, F.lit(" "), last))).otherwise(stripped)
-    return {"__stripped__": stripped, "dir_key": dir_key, "reg_last": last, "reg_first": first,
-            "lookup_name": lookup}
-
-
-def with_name_keys(df: DataFrame, column: str = "name") -> DataFrame:
-    """Add dir_key, reg_last, reg_first and lookup_name derived from ``column``."""
-    cols = name_key_columns(F.col(column))
-    out = df.withColumn("__stripped__", cols["__stripped__"])
-    for k in ("dir_key", "reg_last", "reg_first", "lookup_name"):
-        out = out.withColumn(k, cols[k])
-    return out.drop("__stripped__")
+    s = F.col("__s")
+    comma = F.instr(s, ",") > 0
+    multi = s.rlike(r"\s")
+    last = (F.when(comma, F.regexp_extract(s, r"^([^,\s]*)", 1))
+            .when(multi, F.regexp_extract(s, r"(\S+)$", 1)))
+    first = (F.when(comma, F.regexp_replace(F.regexp_extract(s, r"^[^,]*,\s*([^,\s]*)", 1), r"\.$", ""))
+             .when(multi, F.regexp_extract(s, r"^(\S+)", 1)))
+    out = (df.withColumn("__s", strip_ws(F.regexp_replace(strip_ws(F.col(column)), _TITLE_RE, "")))
+           .withColumn("__last", last).withColumn("__first", first))
+    lc, fc = F.col("__last"), F.col("__first")
+    ok = F.coalesce((lc != "") & (fc != ""), F.lit(False))
+    return (out
+            .withColumn("dir_key", F.when(ok, F.concat(F.regexp_replace(F.lower(lc), "[^a-z]", ""), F.lit("|"),
+                                                       F.lower(F.substring(fc, 1, 1)))))
+            .withColumn("reg_last", F.when(ok, lc))
+            .withColumn("reg_first", F.when(ok, fc))
+            .withColumn("lookup_name", F.when(F.instr(s, ",") > 0, F.when(ok, F.concat(fc, F.lit(" "), lc)))
+                        .otherwise(s))
+            .drop("__s", "__last", "__first"))

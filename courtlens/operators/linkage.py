@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from courtlens import rules
 from courtlens.functions.names import with_name_keys
 from courtlens.functions.pages import extract_bio_facts
-from courtlens.functions.strings import attach_scalar, empty_to_null, is_empty_value
+from courtlens.functions.strings import attach_scalar, empty_to_null, is_empty_value, strip_ws
 
 BROADCAST_ROWS = 200_000
 
@@ -58,42 +58,54 @@ def roster_from_people(people: DataFrame, term: str, limit: int | None = None) -
 
 # --- opinion mentions -------------------------------------------------------
 
-_PIECES = r"[a-z0-9_]+|[^a-z0-9_]+"
-_SEP = "\u0001"
+# A token is a maximal run of word characters with the non-word run after it.
+_TOKEN = r"[a-z0-9_]+[^a-z0-9_]*"
+_WORD = r"^[a-z0-9_]+"
 
 
-def phrase_pieces(c: Column) -> Column:
-    """Lower-cased text, white-space runs as one space, split into alternating
-    word and non-word pieces.  A phrase occurs on word boundaries exactly when
-    its pieces occur as consecutive whole pieces of the text."""
-    return F.regexp_extract_all(F.lower(F.regexp_replace(c, r"\s+", " ")), F.lit(_PIECES), 0)
+def _normal(c: Column) -> Column:
+    """Lower case with every white-space run as one space."""
+    return F.lower(F.regexp_replace(c, r"\s+", " "))
+
+
+def text_tokens(texts: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """One row per word of each text: (id, idx, word, sep), sep being what follows the word."""
+    return (texts.select(id_col, F.posexplode(F.regexp_extract_all(_normal(F.col(text_col)), F.lit(_TOKEN), 0))
+                         .alias("idx", "tok"))
+            .select(id_col, "idx", F.regexp_extract("tok", _WORD, 0).alias("word"),
+                    F.regexp_replace("tok", _WORD, "").alias("sep")))
 
 
 def mention_counts(names: DataFrame, opinions: DataFrame, key_cols: list[str], phrase_col: str) -> DataFrame:
     """Distinct opinions mentioning each name as a phrase.
 
-    Each opinion is cut into pieces and every run of k consecutive pieces,
-    for each phrase length k in use, becomes a join key; names join on their
-    own piece string.  Only the distinct phrase lengths (a handful of small
-    integers) reach the driver.  Returns key_cols + opinion_count.
+    Case and white-space runs are ignored and matches fall on word
+    boundaries: the name's words must follow each other in the text with the
+    same separators between them, and a separator ending the name (the dot
+    of 'Jr.') must begin the text's separator after its last word.
+
+    Opinions become one row per word; each word of each name is joined to
+    the text words equal to it (the name side is broadcast once its row
+    count is checked), and a name occurs where all of its k words line up
+    from one start position, which is an aggregate on (doc, name, start).
+    The work grows with the text and with the occurrences of name words,
+    never with texts times names.  Returns key_cols + opinion_count.
     """
-    named = (names.select(*key_cols, phrase_pieces(F.col(phrase_col)).alias("p"))
-             .where(F.size("p") > 0)
-             .select(*key_cols, F.size("p").alias("k"), F.array_join("p", _SEP).alias("gram")))
-    lengths = sorted(r[0] for r in named.select("k").distinct().collect())
-    if not lengths:
-        return names.select(*key_cols).withColumn("opinion_count", F.lit(0).cast("long"))
-    docs = opinions.select("doc_id", phrase_pieces(F.col("text")).alias("p"))
-    grams = F.array_distinct(F.flatten(F.array(*[
-        F.transform(F.sequence(F.lit(1), F.greatest(F.size("p") - F.lit(k - 1), F.lit(1))),
-                    lambda i, k=k: F.array_join(F.slice("p", i, k), _SEP))
-        for k in lengths])))
-    doc_grams = docs.select("doc_id", F.explode(grams).alias("gram"))
-    probe = bounded_broadcast(named.select("gram").distinct())
-    hits = (doc_grams.join(probe, "gram", "left_semi").select("gram", "doc_id").distinct())
-    counted = (named.join(hits, "gram", "inner")
-               .groupBy(*key_cols).agg(F.count_distinct("doc_id").alias("opinion_count")))
-    return (names.select(*key_cols).distinct().join(counted, key_cols, "left")
+    keyed = names.select(*key_cols, strip_ws(F.col(phrase_col)).alias("phrase")).dropDuplicates(key_cols)
+    words = (keyed.select(*key_cols, F.regexp_extract_all(_normal(F.col("phrase")), F.lit(_TOKEN), 0).alias("t"))
+             .where(F.size("t") > 0)
+             .select(*key_cols, F.size("t").alias("k"), F.posexplode("t").alias("i", "tok"))
+             .select(*key_cols, "k", "i", F.regexp_extract("tok", _WORD, 0).alias("word"),
+                     F.regexp_replace("tok", _WORD, "").alias("name_sep")))
+    tokens = text_tokens(opinions, "doc_id", "text")
+    last = F.col("i") == F.col("k") - 1
+    sep_ok = F.when(last, F.col("sep").startswith(F.col("name_sep"))).otherwise(F.col("sep") == F.col("name_sep"))
+    hits = (tokens.join(bounded_broadcast(words), "word", "inner").where(sep_ok)
+            .groupBy("doc_id", *key_cols, (F.col("idx") - F.col("i")).alias("start"))
+            .agg(F.count(F.lit(1)).alias("matched"), F.first("k").alias("k"))
+            .where(F.col("matched") == F.col("k")))
+    counted = hits.groupBy(*key_cols).agg(F.count_distinct("doc_id").alias("opinion_count"))
+    return (keyed.select(*key_cols).join(counted, key_cols, "left")
             .select(*key_cols, F.coalesce("opinion_count", F.lit(0)).cast("long").alias("opinion_count")))
 
 

@@ -99,23 +99,35 @@ def merged_snapshots(uploads: DataFrame, state: DataFrame) -> tuple[DataFrame, D
     return cities.drop("judges"), judges
 
 
-def drop_alerts(uploads: DataFrame, max_drop: int = rules.DROP_ALERT_PCT) -> DataFrame:
-    """One run per upload; alert on an empty judge list or a case drop of
-    more than ``max_drop`` percent from the run before (alerted or not)."""
-    runs = uploads.select("upload_id", "slug", "landed_at",
+def upload_runs(uploads: DataFrame) -> DataFrame:
+    """One refresh run per upload: judges listed (0 when NULL) and stated cases (0 when NULL)."""
+    return uploads.select("upload_id", "slug", "landed_at",
                           F.coalesce(F.size("judges"), F.lit(0)).cast("long").alias("judges"),
                           F.coalesce("total_cases", F.lit(0)).cast("long").alias("cases"))
+
+
+def drop_alert_runs(runs: DataFrame, max_drop: int = rules.DROP_ALERT_PCT) -> DataFrame:
+    """Alerts over refresh runs (upload_id, slug, landed_at, judges, cases).
+
+    A run alerts on an empty judge list, or when the run before it (alerted
+    or not) had cases and the drop, (prev - cur) * 100 integer-divided by
+    prev, exceeds ``max_drop``.  The window holds one city's runs, which grow
+    with the refresh cadence, not with the data.
+    """
     w = Window.partitionBy("slug").orderBy("landed_at", "upload_id")
-    prev = F.lag("cases").over(w)
-    r = runs.withColumn("prev", prev)
-    pct = F.when(F.col("prev") > 0, F.expr("(prev - cases) * 100 div prev"))
-    r = r.withColumn("drop_pct", pct)
-    alert = (F.col("judges") == 0) | F.coalesce(F.col("drop_pct") > max_drop, F.lit(False))
-    reason = F.when(F.col("judges") == 0, "no_judges").when(F.coalesce(F.col("drop_pct") > max_drop, F.lit(False)),
-                                                            "drop")
+    r = runs.withColumn("prev", F.lag("cases").over(w))
+    r = r.withColumn("drop_pct", F.when(F.col("prev") > 0, F.expr("(prev - cases) * 100 div prev")))
+    dropped = F.coalesce(F.col("drop_pct") > max_drop, F.lit(False))
+    alert = (F.col("judges") == 0) | dropped
+    reason = F.when(F.col("judges") == 0, "no_judges").when(dropped, "drop")
     return r.select("upload_id", "slug", "judges", "cases", "drop_pct", alert.alias("alert"), reason.alias("reason"))
 
 
+def drop_alerts(uploads: DataFrame, max_drop: int = rules.DROP_ALERT_PCT) -> DataFrame:
+    """One run per upload, alerting on no judges or a case drop of more than ``max_drop`` percent."""
+    return drop_alert_runs(upload_runs(uploads), max_drop)
+
+
 def snapshot_import(uploads: DataFrame, stale_days: int = rules.STALE_DAYS) -> DataFrame:
     """Stamp each upload as stored: update time, freshness and staleness,
     with ``now`` the upload's landing time.  The shrink guard is not applied."""

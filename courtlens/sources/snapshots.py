@@ -37,13 +37,15 @@ def stored_snapshots(uploads: DataFrame) -> DataFrame:
     """Per slug, the upload with the latest landed_at among status 'ok'
     uploads with a non-empty judge list (ties: the larger upload_id).
 
-    ``max_by`` is a partial aggregate, so a city with a third of all uploads
-    still reduces map-side to one candidate per input partition.
+    The pick runs on narrow fixed-width columns (a hash aggregate with a
+    map-side partial, one row per city), and the chosen uploads are then
+    taken whole by a semi-join, so the nested judge lists never pass
+    through an aggregation buffer.
     """
     good = uploads.where((F.col("status") == "ok") & F.coalesce(F.size("judges") > 0, F.lit(False)))
-    return (good.groupBy("slug")
-            .agg(F.max_by(F.struct(*CITY_COLUMNS), F.struct("landed_at", "upload_id")).alias("s"))
-            .select("s.*"))
+    chosen = (good.groupBy("slug")
+              .agg(F.max_by("upload_id", F.struct("landed_at", "upload_id")).alias("upload_id")))
+    return good.join(chosen, ["slug", "upload_id"], "left_semi").select(*CITY_COLUMNS)
 
 
 JUDGE_FIELDS = [f.name for f in SNAPSHOT_JUDGE.fields]

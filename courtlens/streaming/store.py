@@ -1,0 +1,110 @@
+"""Stored tables that streaming jobs keep current.
+
+Two layouts, both plain Parquet on shared storage:
+
+* **Bucketed upsert tables.** Rows carry ``bucket = pmod(xxhash64(key), B)``
+  and the table is partitioned by it.  An upsert rewrites only the buckets its
+  changed keys fall in (dynamic partition overwrite), so the cost of a batch
+  grows with the batch, not with the table.  Rows are absolute values, never
+  deltas, so replaying a batch after a restart writes the same rows again.
+* **Versioned folders.** Small tables that are replaced whole (one row per
+  city) are written to ``v=<batch id>`` and readers take the newest committed
+  version, so a half-written version is never read and a replayed batch
+  rewrites its own version.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from courtlens.session import shared_dir
+
+DEFAULT_BUCKETS = 64
+
+
+def bucket_of(keys: list[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing has been written there yet."""
+    try:
+        reader = spark.read.schema(schema) if schema is not None else spark.read
+        return reader.parquet(path)
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
+            return None
+        raise
+
+
+def upsert_buckets(spark: SparkSession, changed: DataFrame, path: str, keys: list[str],
+                   buckets: int = DEFAULT_BUCKETS, bucket_keys: list[str] | None = None) -> None:
+    """Replace the rows of ``changed`` (by ``keys``) in the bucketed table at ``path``.
+
+    Rows are bucketed by ``bucket_keys`` (default ``keys``), which must be a
+    subset of ``keys``, so that rows of one group can share a bucket.
+
+    Only touched buckets are read and rewritten.  Their bucket numbers (at most
+    ``buckets`` small integers) are the one thing collected to the driver, so
+    the scan is pruned to those partition folders.  The merged rows are
+    checkpointed to shared storage before the overwrite, because the write
+    replaces the very files the merge reads.
+    """
+    shared_dir(spark)
+    changed = changed.withColumn("bucket", bucket_of(bucket_keys or keys, buckets))
+    existing = read_if_exists(spark, path)
+    if existing is None:
+        changed.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+        return
+    touched = [r[0] for r in changed.select("bucket").distinct().collect()]
+    if not touched:
+        return
+    old = existing.where(F.col("bucket").isin(touched))
+    merged = (old.join(changed.select(*keys), keys, "left_anti")
+              .unionByName(changed.select(*old.columns)))
+    merged = merged.checkpoint(eager=True)
+    (merged.repartition("bucket").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path))
+
+
+def replace_buckets(spark: SparkSession, rows: DataFrame, path: str, touched: list[int]) -> None:
+    """Overwrite the given buckets of ``path`` with ``rows`` (which carry ``bucket``)."""
+    shared_dir(spark)
+    if read_if_exists(spark, path) is None:
+        rows.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+        return
+    if not touched:
+        return
+    rows = rows.checkpoint(eager=True)
+    (rows.repartition("bucket").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path))
+
+
+def read_bucketed(spark: SparkSession, path: str) -> DataFrame | None:
+    t = read_if_exists(spark, path)
+    return None if t is None else t.drop("bucket")
+
+
+def write_version(df: DataFrame, path: str, version: int) -> None:
+    """Write ``df`` as version ``version`` of the table at ``path``, then record the commit.
+
+    Data goes to ``data/v=<version>``; a one-row marker table under
+    ``commits/v=<version>`` is written only after the data, so readers never
+    see a version whose data is incomplete.  Rewriting a version replaces it.
+    """
+    df.write.mode("overwrite").parquet(f"{path}/data/v={version}")
+    (df.sparkSession.range(1).select(F.lit(version).cast("long").alias("version"))
+     .write.mode("overwrite").parquet(f"{path}/commits/v={version}"))
+
+
+def latest_version(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest committed version of a versioned table, or None."""
+    commits = read_if_exists(spark, f"{path}/commits")
+    if commits is None:
+        return None
+    newest = commits.agg(F.max("version")).collect()[0][0]
+    if newest is None:
+        return None
+    return spark.read.parquet(f"{path}/data/v={newest}")
