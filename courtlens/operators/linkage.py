@@ -298,3 +298,25 @@ def enrichment_coverage(judges: DataFrame, entries: DataFrame, dir_linked: DataF
                       F.when(F.col("judges") > 0,
                              F.floor(F.lit(100.0) * enriched / F.col("judges") + F.lit(0.5)).cast("long"))
                       .alias("pct"))
+
+
+# DuckDB statements of what the registry and knowledge-base jobs return.
+COLLAPSE_BINDINGS_SQL = """
+SELECT name,
+       arg_min(left(dob, 10), seq) FILTER (WHERE nullif(left(dob, 10), '') IS NOT NULL) AS born,
+       arg_min(birthplaceLabel, seq) FILTER (WHERE nullif(birthplaceLabel, '') IS NOT NULL) AS birthplace,
+       arg_min(educationLabel, seq) FILTER (WHERE nullif(educationLabel, '') IS NOT NULL) AS education
+FROM kb_bindings WHERE occupation IN ('Q16533', 'Q185351') GROUP BY name
+"""
+
+ROSTER_FROM_PEOPLE_SQL = """
+SELECT id,
+       concat_ws(' ', nullif(name_first, ''), nullif(name_middle, ''), nullif(name_last, ''),
+                 nullif(name_suffix, '')) AS name,
+       CASE WHEN len(political_affiliations) > 0 THEN 'On Record' END AS political_affiliation,
+       CASE WHEN len(educations) > 0 THEN CAST(len(educations) AS VARCHAR) || ' record(s)' END AS education,
+       CAST(0 AS BIGINT) AS total_cases
+FROM people_registry
+WHERE len(list_filter(positions, lambda p: p.position_type = 'jud'
+                                  AND contains(lower(p.court_full_name), 'california'))) > 0
+"""

@@ -296,3 +296,109 @@ def allocate_evenly(roster: DataFrame, totals: DataFrame) -> DataFrame:
         F.when(spread, rc).otherwise(F.col("rearrest_count")).alias("rearrest_count"),
         F.when(spread, vc).otherwise(F.col("revocation_count")).alias("revocation_count"),
         spread.alias("is_estimate"))
+
+
+# DuckDB statements of what the feed scorecards return, over the raw tables.
+_TITLE_SQL = ("array_to_string(list_transform(string_split(lower(regexp_replace(regexp_replace({c}, "
+              "'\\s+', ' ', 'g'), '^\\s+|\\s+$', '', 'g')), ' '), lambda w: upper(w[1:1]) || w[2:]), ' ')")
+_FLAG_SQL = "lower(regexp_replace(coalesce({c}, ''), '^\\s+|\\s+$', '', 'g'))"
+_PRETRIAL_ROWS_SQL = f"""
+  SELECT {_TITLE_SQL.format(c='judge_name')} AS name, internal_case_id, court_name, county_name,
+         {_FLAG_SQL.format(c='warrant_ordered_btw_arraign_and_dispo')} IN ('y','yes','1','true') AS fta,
+         {_FLAG_SQL.format(c='rearrest')} NOT IN ('','no arrest','null','0','n') AS rearrest,
+         {_FLAG_SQL.format(c='remanded_to_jail_at_arraign')} IN ('y','yes','1','true') AS revocation
+  FROM arraignments
+  WHERE {_FLAG_SQL.format(c='judge_name')} NOT IN ('', 'unknown')
+    AND (coalesce(regexp_replace(county_name, '^\\s+|\\s+$', '', 'g'), '') = ''
+         OR {_FLAG_SQL.format(c='county_name')} IN ('bronx','kings','new york','new york county','queens','richmond'))
+"""
+
+PRETRIAL_SCORECARD_SQL = f"""
+WITH r AS ({_PRETRIAL_ROWS_SQL}),
+g AS (
+  SELECT name, count(*) AS total_cases, count(*) FILTER (WHERE fta) AS fta_count,
+         count(*) FILTER (WHERE rearrest) AS rearrest_count, count(*) FILTER (WHERE revocation) AS revocation_count,
+         arg_min(struct_pack(court_name := court_name, county_name := county_name),
+                 (internal_case_id, court_name, county_name)) AS first
+  FROM r GROUP BY name HAVING count(*) >= 10
+)
+SELECT name,
+       CASE WHEN coalesce(regexp_replace(first.court_name, '^\\s+|\\s+$', '', 'g'), '') <> ''
+              THEN {_TITLE_SQL.format(c='first.court_name')}
+            WHEN coalesce(regexp_replace(first.county_name, '^\\s+|\\s+$', '', 'g'), '') <> ''
+              THEN {_TITLE_SQL.format(c='first.county_name')} || ' County Criminal Court'
+            ELSE 'NY State Criminal Court' END AS court,
+       total_cases, fta_count, rearrest_count, revocation_count
+FROM g
+"""
+
+INGEST_REPORT_SQL = f"""
+WITH a AS (
+  SELECT {_FLAG_SQL.format(c='judge_name')} NOT IN ('', 'unknown') AS valid,
+         (coalesce(regexp_replace(county_name, '^\\s+|\\s+$', '', 'g'), '') = ''
+          OR {_FLAG_SQL.format(c='county_name')} IN ('bronx','kings','new york','new york county','queens','richmond'))
+           AS county_ok
+  FROM arraignments
+), r AS ({_PRETRIAL_ROWS_SQL}),
+g AS (SELECT name, count(*) AS n, count(*) FILTER (WHERE fta) AS f, count(*) FILTER (WHERE rearrest) AS re,
+             count(*) FILTER (WHERE revocation) AS v FROM r GROUP BY name)
+SELECT (SELECT count(*) FROM a) AS rows_read,
+       (SELECT count(*) FILTER (WHERE NOT valid) FROM a) AS rows_invalid_judge,
+       (SELECT count(*) FILTER (WHERE valid AND NOT county_ok) FROM a) AS rows_dropped_county,
+       (SELECT count(*) FROM g) AS judges,
+       (SELECT count(*) FILTER (WHERE n >= 10) FROM g) AS judges_kept,
+       (SELECT coalesce(sum(n) FILTER (WHERE n >= 10), 0) FROM g) AS kept_cases,
+       (SELECT coalesce(sum(f) FILTER (WHERE n >= 10), 0) FROM g) AS kept_fta,
+       (SELECT coalesce(sum(re) FILTER (WHERE n >= 10), 0) FROM g) AS kept_rearrests,
+       (SELECT coalesce(sum(v) FILTER (WHERE n >= 10), 0) FROM g) AS kept_revocations
+"""
+
+NY_COUNTY_FILTER_SQL = """
+SELECT county_name, count(*) AS rows,
+       coalesce(regexp_replace(county_name, '^\\s+|\\s+$', '', 'g'), '') = ''
+       OR lower(regexp_replace(county_name, '^\\s+|\\s+$', '', 'g'))
+          IN ('bronx','kings','new york','new york county','queens','richmond') AS kept
+FROM arraignments GROUP BY county_name
+"""
+
+COOK_DISPOSITION_SCORECARD_SQL = """
+SELECT judge, count(*) AS total_cases,
+       count(*) FILTER (WHERE disposition = 'BFW') AS fta_count,
+       count(*) FILTER (WHERE disposition IN ('Plea Of Guilty', 'Finding Guilty', 'Verdict Guilty',
+                                              'Finding Guilty - Lesser Included')) AS rearrest_count,
+       count(*) FILTER (WHERE disposition IN ('FNG', 'Verdict-Not Guilty', 'Finding Not Not Guilty'))
+         AS revocation_count
+FROM disposition_records WHERE feed = 'cook' AND judge IS NOT NULL GROUP BY judge
+"""
+
+FULTON_CASELOAD_SCORECARD_SQL = """
+WITH d AS (
+  SELECT judge, count(*) AS total_cases,
+         count(*) FILTER (WHERE contains(disposition, 'Export')) AS rearrest_count,
+         count(*) FILTER (WHERE contains(disposition, 'Do Not Report')) AS revocation_count
+  FROM disposition_records
+  WHERE feed = 'fulton' AND case_status = 'Disposed' AND judge IS NOT NULL
+    AND NOT (starts_with(judge, 'Family') OR starts_with(judge, 'Non-Complex') OR starts_with(judge, 'Complex')
+             OR starts_with(judge, 'Judge,') OR starts_with(judge, 'Unassigned'))
+  GROUP BY judge
+), p AS (
+  SELECT judge, count(*) AS pending FROM disposition_records
+  WHERE feed = 'fulton' AND case_status = 'Pending' GROUP BY judge
+)
+SELECT d.judge, total_cases, coalesce(p.pending, 0) AS fta_count, rearrest_count, revocation_count
+FROM d LEFT JOIN p ON p.judge = d.judge
+"""
+
+HARRIS_VERDICT_SCORECARD_SQL = """
+WITH r AS (
+  SELECT regexp_replace(judge, '^\\s+|\\s+$', '', 'g') AS judge, lower(coalesce(disposition, '')) AS d
+  FROM disposition_records WHERE feed = 'harris'
+), c AS (
+  SELECT judge, CASE WHEN contains(d, 'guilty') OR contains(d, 'conviction') THEN 'g'
+                     WHEN contains(d, 'dismiss') OR contains(d, 'nolle') THEN 'd' ELSE 'o' END AS k
+  FROM r WHERE judge IS NOT NULL AND judge <> ''
+)
+SELECT judge, count(*) AS total_cases, count(*) FILTER (WHERE k = 'o') AS fta_count,
+       count(*) FILTER (WHERE k = 'g') AS rearrest_count, count(*) FILTER (WHERE k = 'd') AS revocation_count
+FROM c GROUP BY judge
+"""

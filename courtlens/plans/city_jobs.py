@@ -182,3 +182,157 @@ def city_view(spark, root):
             .join(tiers, ["slug", "pos"], "left")
             .withColumn("dual_lens", F.coalesce("dual_lens", F.lit(False)))
             .withColumn("score_band", band))
+
+
+# DuckDB statements of what the stored-snapshot jobs return, over the raw tables.
+STORED_JUDGES_SQL = """
+stored AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY slug ORDER BY landed_at DESC, upload_id DESC) AS rn
+    FROM snapshot_uploads WHERE status = 'ok' AND coalesce(len(judges), 0) > 0) WHERE rn = 1
+), sj AS (
+  SELECT slug, source, metric_labels, city_stats, CAST(generate_subscripts(judges, 1) - 1 AS INTEGER) AS pos,
+         unnest(judges) AS j
+  FROM stored
+), judges AS (
+  SELECT slug, source, metric_labels, city_stats, pos, j.id AS id, j.name AS name, j.total_cases AS total_cases,
+         j.fta_count AS fta_count, j.rearrest_count AS rearrest_count, j.revocation_count AS revocation_count,
+         coalesce(contains(lower(metric_labels.rearrest), 'rearrest'), false)
+           OR coalesce(contains(lower(metric_labels.rearrest_bar), 'rearrest'), false) AS eligible,
+         CASE WHEN total_cases > 0 THEN rearrest_count / total_cases ELSE 0.0 END AS rr
+  FROM sj
+)
+"""
+
+METRIC_ELIGIBILITY_SQL = "WITH " + STORED_JUDGES_SQL + """
+SELECT slug,
+       metric_labels IS NOT NULL AND (coalesce(contains(lower(metric_labels.rearrest), 'rearrest'), false)
+         OR coalesce(contains(lower(metric_labels.rearrest_bar), 'rearrest'), false)) AS eligible,
+       CASE WHEN metric_labels IS NOT NULL AND (coalesce(contains(lower(metric_labels.rearrest), 'rearrest'), false)
+              OR coalesce(contains(lower(metric_labels.rearrest_bar), 'rearrest'), false)) THEN NULL
+            WHEN metric_labels IS NULL THEN 'no metric labels'
+            ELSE 'rearrest label is not a rearrest metric' END AS reason
+FROM stored
+"""
+
+OUTCOME_RATES_SQL = "WITH " + STORED_JUDGES_SQL + """
+SELECT slug, pos,
+       CASE WHEN total_cases > 0 THEN fta_count / total_cases ELSE 0.0 END AS fta_rate,
+       CASE WHEN total_cases > 0 THEN rearrest_count / total_cases ELSE 0.0 END AS rearrest_rate,
+       CASE WHEN total_cases > 0 THEN revocation_count / total_cases ELSE 0.0 END AS revocation_rate,
+       coalesce(total_cases > 0 AND (fta_count > 0 OR rearrest_count > 0 OR revocation_count > 0), false)
+         AS has_outcomes
+FROM judges
+"""
+
+POOLED_RATES_SQL = "WITH " + STORED_JUDGES_SQL + """
+SELECT slug, count(*) FILTER (WHERE total_cases > 0) AS judges_with_cases,
+       coalesce(sum(fta_count) FILTER (WHERE total_cases > 0)
+                / sum(total_cases) FILTER (WHERE total_cases > 0), 0.0) AS fta_rate,
+       coalesce(sum(rearrest_count) FILTER (WHERE total_cases > 0)
+                / sum(total_cases) FILTER (WHERE total_cases > 0), 0.0) AS rearrest_rate,
+       coalesce(sum(revocation_count) FILTER (WHERE total_cases > 0)
+                / sum(total_cases) FILTER (WHERE total_cases > 0), 0.0) AS revocation_rate
+FROM judges GROUP BY slug
+"""
+
+RANK_BY_RATE_SQL = "WITH " + STORED_JUDGES_SQL + """
+SELECT slug, pos, CAST(row_number() OVER (PARTITION BY slug ORDER BY (total_cases >= 100) DESC NULLS LAST,
+       rr DESC NULLS LAST, total_cases DESC NULLS LAST, pos) AS INTEGER) AS rank
+FROM judges
+"""
+
+RANK_BY_VOLUME_SQL = "WITH " + STORED_JUDGES_SQL + """
+SELECT slug, pos, CAST(CASE WHEN eligible AND metric_labels IS NOT NULL THEN
+         row_number() OVER (PARTITION BY slug ORDER BY rearrest_count DESC NULLS LAST, total_cases DESC NULLS LAST,
+                            pos)
+       ELSE row_number() OVER (PARTITION BY slug ORDER BY (total_cases >= 100) DESC NULLS LAST, rr DESC NULLS LAST,
+                               total_cases DESC NULLS LAST, pos) END AS INTEGER) AS rank
+FROM judges
+"""
+
+RANK_BY_OUTCOME_TOTAL_SQL = "WITH " + STORED_JUDGES_SQL + """
+SELECT slug, pos, fta_count + rearrest_count + revocation_count AS outcomes,
+       CAST(row_number() OVER (PARTITION BY slug ORDER BY fta_count + rearrest_count + revocation_count DESC NULLS LAST,
+                               total_cases DESC NULLS LAST, pos) AS INTEGER) AS rank
+FROM judges
+"""
+
+_EXACT4 = "CASE WHEN total_cases > 0 THEN ((20000 * {k} + total_cases) // (2 * total_cases)) / 10000.0 ELSE 0.0 END"
+_RATE = "CASE WHEN total_cases > 0 THEN {k} / total_cases ELSE 0.0 END"
+_REV_ON = "coalesce(metric_labels.revocation_bad, false)"
+_SCORE = ("floor((" + _RATE.format(k="rearrest_count") + " * 100 * 0.5 + " + _RATE.format(k="fta_count")
+          + " * 100 * 0.3 + (CASE WHEN " + _REV_ON + " THEN " + _RATE.format(k="revocation_count")
+          + " ELSE 0.0 END) * 100 * 0.2) * least(1.0, log10(coalesce(total_cases, 0) + 1) / log10(101.0))"
+          " * 10 + 0.5) / 10")
+
+RISK_SCORES_SQL = "WITH " + STORED_JUDGES_SQL + f"""
+SELECT slug, pos, {_SCORE} AS score,
+       least(1.0, log10(coalesce(total_cases, 0) + 1) / log10(101.0)) AS confidence,
+       {_EXACT4.format(k='fta_count')} AS fta_rate, {_EXACT4.format(k='rearrest_count')} AS rearrest_rate,
+       CASE WHEN {_REV_ON} THEN {_EXACT4.format(k='revocation_count')} ELSE 0.0 END AS revocation_rate
+FROM judges
+"""
+
+NATIONAL_RANKING_SQL = "WITH " + STORED_JUDGES_SQL + f""",
+reg(slug, city_order) AS (VALUES ('san-francisco', 0), ('new-york', 1), ('chicago', 2), ('atlanta', 3),
+                                 ('miami', 4), ('seattle', 5), ('texas', 6), ('los-angeles', 7)),
+q AS (
+  SELECT j.*, r.city_order, {_SCORE} AS score FROM judges j JOIN reg r USING (slug)
+  WHERE metric_labels IS NOT NULL AND eligible AND total_cases >= 10
+    AND (fta_count > 0 OR rearrest_count > 0 OR revocation_count > 0)
+)
+SELECT CAST(row_number() OVER (ORDER BY score DESC, city_order, pos) AS INTEGER) AS rank, slug, pos, name,
+       total_cases, score
+FROM q ORDER BY score DESC, city_order, pos LIMIT 50
+"""
+
+SIGNED_DANGER_ORDER_SQL = "WITH " + STORED_JUDGES_SQL + """,
+v AS (
+  SELECT slug, pos, total_cases,
+         CASE WHEN total_cases > 0 THEN
+           ((CASE WHEN coalesce(metric_labels.fta_bad, true) THEN 1.0 ELSE -1.0 END) * (fta_count / total_cases) * 2
+            + (CASE WHEN coalesce(metric_labels.rearrest_bad, true) THEN 1.0 ELSE -1.0 END)
+              * (rearrest_count / total_cases) * 2
+            + (CASE WHEN coalesce(metric_labels.revocation_bad, true) THEN 1.0 ELSE -1.0 END)
+              * (revocation_count / total_cases)) * log10(total_cases + 1) * 100
+         ELSE 0.0 END AS value
+  FROM judges
+)
+SELECT slug, pos, value,
+       CAST(row_number() OVER (PARTITION BY slug ORDER BY value DESC, total_cases DESC, pos) - 1 AS INTEGER) AS new_pos
+FROM v
+"""
+
+CITY_CATALOG_SQL = "WITH " + STORED_JUDGES_SQL + """
+SELECT slug, CAST(len(judges) AS BIGINT) AS judge_count, total_cases, total_fta, total_rearrests, total_revocations,
+       source, landed_at AS last_updated
+FROM stored
+"""
+
+DROP_ALERTS_SQL = """
+WITH r AS (
+  SELECT upload_id, slug, CAST(coalesce(len(judges), 0) AS BIGINT) AS judges, coalesce(total_cases, 0) AS cases,
+         lag(coalesce(total_cases, 0)) OVER (PARTITION BY slug ORDER BY landed_at, upload_id) AS prev
+  FROM snapshot_uploads
+), d AS (
+  SELECT *, CASE WHEN prev > 0 THEN (prev - cases) * 100 // prev END AS drop_pct FROM r
+)
+SELECT upload_id, slug, judges, cases, drop_pct,
+       judges = 0 OR coalesce(drop_pct > 40, false) AS alert,
+       CASE WHEN judges = 0 THEN 'no_judges' WHEN coalesce(drop_pct > 40, false) THEN 'drop' END AS reason
+FROM d
+"""
+
+SNAPSHOT_IMPORT_SQL = """
+WITH u AS (
+  SELECT upload_id, slug, landed_at, last_fresh_data,
+         coalesce(list_sum(list_transform(judges, lambda x: coalesce(x.total_cases, 0))), 0) AS cases
+  FROM snapshot_uploads
+)
+SELECT upload_id, slug, CAST(cases AS BIGINT) AS cases, landed_at AS last_updated,
+       CASE WHEN cases > 0 THEN coalesce(last_fresh_data, landed_at) ELSE last_fresh_data END AS last_fresh_data,
+       CASE WHEN cases > 0 THEN false
+            ELSE last_fresh_data IS NULL OR landed_at - last_fresh_data > INTERVAL 7 DAY END AS is_stale
+FROM u
+"""
