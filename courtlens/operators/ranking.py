@@ -217,16 +217,15 @@ def dual_lens_flags(judges: DataFrame) -> DataFrame:
                                                                                    "volume_rank")
 
 
-def versus_average(judges: DataFrame) -> DataFrame:
-    """Percent deviation of each judge rate from the city's pooled rate.
+def versus_average_wide(judges: DataFrame) -> DataFrame:
+    """Per judge and metric m: m_dev_pct, m_concerning and m_class (see :func:`versus_average`).
 
-    Concerning above +15 (or below -15 for a higher-is-better metric; fta
-    always uses +15).  Class: 'above' if concerning, 'avg' within ±5, else 'below'.
+    The city baselines are one row per city, joined back by slug.
     """
     base = pooled_rates(judges).select("slug", *[F.col(f"{m}_rate").alias(f"{m}_pool") for m in METRICS])
     j = judges.join(base, "slug", "left")
     n = F.col("total_cases")
-    parts = []
+    cols = []
     for m in METRICS:
         pool = F.col(f"{m}_pool")
         dev = F.when((pool > 0) & (n > 0),
@@ -234,10 +233,22 @@ def versus_average(judges: DataFrame) -> DataFrame:
         better = ~_bad(F.col("metric_labels"), m) if m != "fta" else F.lit(False)
         concerning = (dev > 15) | (better & (dev < -15))
         cls = F.when(concerning, "above").when((dev > -5) & (dev < 5), "avg").otherwise("below")
-        parts.append(F.struct(F.lit(m).alias("metric"), dev.alias("dev_pct"), concerning.alias("concerning"),
-                              cls.alias("class")))
-    return (j.select("slug", "pos", F.explode(F.array(*parts)).alias("v"))
-            .select("slug", "pos", "v.metric", "v.dev_pct", "v.concerning", "v.class"))
+        cols += [dev.alias(f"{m}_dev_pct"), concerning.alias(f"{m}_concerning"), cls.alias(f"{m}_class")]
+    return j.select("slug", "pos", *cols)
+
+
+def versus_average(judges: DataFrame) -> DataFrame:
+    """Percent deviation of each judge rate from the city's pooled rate, one row per metric.
+
+    Concerning above +15 (or below -15 for a higher-is-better metric; fta
+    always uses +15).  Class: 'above' if concerning, 'avg' within ±5, else 'below'.
+    """
+    wide = versus_average_wide(judges)
+    parts = [F.struct(F.lit(m).alias("metric"), F.col(f"{m}_dev_pct").alias("dev_pct"),
+                      F.col(f"{m}_concerning").alias("concerning"), F.col(f"{m}_class").alias("class"))
+             for m in METRICS]
+    return (wide.select("slug", "pos", F.explode(F.array(*parts)).alias("d"))
+            .select("slug", "pos", "d.metric", "d.dev_pct", "d.concerning", "d.class"))
 
 
 def rate_contrast(judges: DataFrame, min_cases: int = 100, min_judges: int = 3) -> DataFrame:

@@ -11,6 +11,7 @@ from courtlens.operators import ranking as R
 from courtlens.operators import refresh as M
 from courtlens.operators.incidents import FEED_CITY, FELONY_FEED
 from courtlens.sources.snapshots import registry, stored_judges, stored_snapshots
+from courtlens.session import shared_dir
 from courtlens.sources.tables import read_table
 
 FRESHNESS_NOW = "2025-01-01T00:00:00Z"
@@ -157,16 +158,18 @@ def city_stats_refresh(spark, root):
 
 def city_view(spark, root):
     """Everything a city page shows, per stored judge: rates and deviations,
-    both lenses, bands, featured flag, risk score with severity, profile tiers."""
-    judges = judges_of(spark, root)
+    both lenses, bands, featured flag, risk score with severity, profile tiers.
+
+    The stored judges (one row per judge of a stored snapshot) feed eight
+    derived tables; they are checkpointed to shared storage once so the
+    snapshot pick is not recomputed for each of them.
+    """
+    shared_dir(spark)
+    judges = judges_of(spark, root).checkpoint(eager=True)
     n = F.col("total_cases")
     base = judges.select("slug", "pos", "name", "total_cases", "fta_count", "rearrest_count", "revocation_count",
                          *[safe_rate(F.col(R.COUNTER[m]), n).alias(f"{m}_rate") for m in R.METRICS])
-    dev = (R.versus_average(judges)
-           .groupBy("slug", "pos")
-           .pivot("metric", list(R.METRICS))
-           .agg(F.first("dev_pct").alias("dev"), F.first("class").alias("class"),
-                F.first("concerning").alias("concerning")))
+    dev = R.versus_average_wide(judges)
     pooled = R.pooled_rates(judges).select("slug", *[F.col(f"{m}_rate").alias(f"city_{m}_rate")
                                                      for m in R.METRICS])
     bands = R.rank_bands(judges).withColumnRenamed("rank", "rate_rank")
