@@ -153,7 +153,10 @@ def people_registry_link(judges: DataFrame, people: DataFrame, registry: DataFra
         "political_affiliations", "educations",
         F.filter("positions", lambda x: F.coalesce(x.getField("position_type") == "jud", F.lit(False)))
         .alias("jud"))
-    cand = (j.join(p, j.reg_last == p.name_last, "inner")
+    # A common surname can hold a large share of the registry; the judge side
+    # (one row per stored judge) is broadcast after a size check, so the
+    # people rows never shuffle on that key.
+    cand = (bounded_broadcast(j).join(p, F.col("reg_last") == F.col("name_last"), "inner")
             .where(F.col("name_first").startswith(F.col("reg_first")))
             .withColumn("tier", F.when(F.exists("jud", lambda x: F.coalesce(
                 x.getField("court_full_name").contains(F.col("state_name")), F.lit(False))), 1).otherwise(2)))

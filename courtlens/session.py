@@ -26,7 +26,17 @@ def build_session(app: str = "courtlens", master: str | None = None,
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    # Stream state (per case, per hearing id, per judge) grows with the data;
+    # RocksDB keeps it off the JVM heap.  A cluster's own choice is kept.
+    if spark.conf.get(STATE_STORE_KEY, None) in (None, "", HDFS_STATE_STORE):
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
+    return spark
+
+
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+HDFS_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def shared_dir(spark: SparkSession) -> str:
