@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from courtlens.functions.strings import attach_scalar, valid_iso_date
 from courtlens.operators import docket as D
 from courtlens.operators import scorecards as SC
+from courtlens.session import fresh_dir
 from courtlens.sources.tables import read_table
 
 DOCKET_TABLES = ["hearing_calendar", "docket_entries", "court_cases", "judicial_assignments"]
@@ -60,9 +61,11 @@ def validate_docket_tables(spark: SparkSession, root: str, quarantine_dir: str |
 
     Flagged rows: hearings without a judge name, docket entries whose case
     is unknown, cases whose filing date is not a valid yyyy-mm-dd date
-    (those keep the row with a NULL date).  With ``quarantine_dir`` the
-    flagged rows are written there, one folder per table.
+    (those keep the row with a NULL date).  Flagged rows are written to
+    ``quarantine_dir`` (a new folder under the shared folder by default),
+    one folder per table, together with the cleaned cases in ``clean_cases``.
     """
+    quarantine_dir = quarantine_dir or fresh_dir(spark, "docket-quarantine")
     hearings, docket, cases = (read_table(spark, root, n)
                                for n in ("hearing_calendar", "docket_entries", "court_cases"))
     h_kept = hearings.dropDuplicates(["hearing_id"])
@@ -72,9 +75,9 @@ def validate_docket_tables(spark: SparkSession, root: str, quarantine_dir: str |
     h_bad = h_kept.where(name.isNull() | (name == ""))
     d_bad = d_kept.join(cases.select("case_number").distinct(), "case_number", "left_anti")
     c_bad = c_kept.where(valid_iso_date(F.col("filed_date")).isNull())
-    if quarantine_dir:
-        for tname, bad in (("hearing_calendar", h_bad), ("docket_entries", d_bad), ("court_cases", c_bad)):
-            bad.write.mode("overwrite").parquet(f"{quarantine_dir}/{tname}")
+    for tname, bad in (("hearing_calendar", h_bad), ("docket_entries", d_bad), ("court_cases", c_bad)):
+        bad.write.mode("overwrite").parquet(f"{quarantine_dir}/{tname}")
+    clean_cases(cases).write.mode("overwrite").parquet(f"{quarantine_dir}/clean_cases")
 
     def report(tname, read, kept, bad):
         counts = attach_scalar(attach_scalar(read.agg(F.count(F.lit(1)).alias("rows_read")),

@@ -127,3 +127,14 @@ def test_docket_scorecard_survives_repartitioning(spark, data_dir):
     shuffled = D.docket_scorecard(*[read_table(spark, root, n).repartition(7, F.rand(3)) for n in names])
     cols = base.columns
     assert _rows(base, *cols) == _rows(shuffled, *cols)
+
+
+def test_ingest_validation_quarantines(spark, data_dir, scratch):
+    from courtlens.plans.docket_jobs import validate_docket_tables
+    report = {r["table_name"]: r for r in validate_docket_tables(spark, f"{data_dir}/sf0.001", scratch).collect()}
+    for t in ("hearing_calendar", "docket_entries", "court_cases"):
+        side = spark.read.parquet(f"{scratch}/{t}")
+        assert side.count() == report[t]["rows_flagged"]
+        assert report[t]["rows_kept"] <= report[t]["rows_read"]
+    clean = spark.read.parquet(f"{scratch}/clean_cases")
+    assert clean.where(F.col("filed_date").isNotNull() & ~F.col("filed_date").rlike(r"^\d{4}-\d{2}-\d{2}$")).count() == 0
