@@ -339,3 +339,34 @@ SELECT upload_id, slug, CAST(cases AS BIGINT) AS cases, landed_at AS last_update
             ELSE last_fresh_data IS NULL OR landed_at - last_fresh_data > INTERVAL 7 DAY END AS is_stale
 FROM u
 """
+
+_SYNONYM_CASE = ("CASE {c} " + " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in rules.LABEL_SYNONYMS.items())
+                 + " ELSE {c} END")
+LABEL_NORMALIZATION_SQL = "SELECT upload_id, " + ", ".join(
+    _SYNONYM_CASE.format(c=f"metric_labels.{c}") + f" AS {c}"
+    for c in ("fta", "rearrest", "revocation", "fta_bar", "rearrest_bar", "revocation_bar")) + \
+    " FROM snapshot_uploads WHERE metric_labels IS NOT NULL"
+
+CITY_FRESHNESS_STATUS_SQL = "WITH " + STORED_JUDGES_SQL + """,
+reg(slug) AS (VALUES ('san-francisco'), ('new-york'), ('chicago'), ('atlanta'), ('miami'), ('seattle'),
+                     ('texas'), ('los-angeles'))
+SELECT r.slug, CASE WHEN s.slug IS NULL THEN 'missing' ELSE 'ok' END AS status, s.source,
+       CAST(len(s.judges) AS BIGINT) AS judge_count,
+       CAST(list_sum(list_transform(s.judges, lambda x: coalesce(x.total_cases, 0))) AS BIGINT) AS total_cases,
+       s.last_fresh_data,
+       CAST(floor((epoch_us(TIMESTAMP '2025-01-01 00:00:00') - epoch_us(s.last_fresh_data)) / 86400000000.0 + 0.5)
+            AS BIGINT) AS age_days,
+       CASE WHEN s.slug IS NOT NULL THEN s.last_fresh_data IS NULL
+            OR TIMESTAMP '2025-01-01 00:00:00' - s.last_fresh_data > INTERVAL 7 DAY END AS is_stale,
+       CASE WHEN s.slug IS NOT NULL THEN s.city_stats IS NOT NULL END AS has_stats
+FROM reg r LEFT JOIN stored s USING (slug)
+"""
+
+RATE_CONTRAST_SQL = "WITH " + STORED_JUDGES_SQL + """,
+g AS (SELECT *, rearrest_count / total_cases AS rate FROM judges
+      WHERE metric_labels IS NOT NULL AND eligible AND total_cases >= 100)
+SELECT slug, count(*) AS group_size, arg_min(pos, (rate, pos)) AS low_pos, min(rate) AS low_rate,
+       arg_max(pos, (rate, pos)) AS high_pos, max(rate) AS high_rate,
+       sum(rearrest_count) / sum(total_cases) AS pooled_rate
+FROM g GROUP BY slug HAVING count(*) >= 3
+"""

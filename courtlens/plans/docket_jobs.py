@@ -109,3 +109,23 @@ def valid_judge_rows(spark: SparkSession, root: str) -> DataFrame:
             .select(F.lit(name).alias("source"), "rows_in", "rows_kept")
     return rep("hearing_calendar", h, hk).unionByName(rep("arraignments", a, ak)) \
         .unionByName(rep("disposition_records", d, dk))
+
+
+# DuckDB statement of what valid_judge_rows returns, over the raw tables.
+VALID_JUDGE_ROWS_SQL = """
+SELECT 'hearing_calendar' AS source, count(*) AS rows_in,
+       count(*) FILTER (WHERE assigned_judge_canonical_name IS NOT NULL AND assigned_judge_canonical_name <> ''
+                        AND coalesce(assigned_judge_is_placeholder, 0) = 0) AS rows_kept
+FROM hearing_calendar
+UNION ALL
+SELECT 'arraignments', count(*),
+       count(*) FILTER (WHERE lower(regexp_replace(judge_name, '^\\s+|\\s+$', '', 'g')) NOT IN ('', 'unknown'))
+FROM arraignments
+UNION ALL
+SELECT 'disposition_records', count(*),
+       count(*) FILTER (WHERE judge IS NOT NULL
+                        AND NOT (starts_with(judge, 'Family') OR starts_with(judge, 'Non-Complex')
+                                 OR starts_with(judge, 'Complex') OR starts_with(judge, 'Judge,')
+                                 OR starts_with(judge, 'Unassigned')))
+FROM disposition_records WHERE feed = 'fulton'
+"""
