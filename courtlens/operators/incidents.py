@@ -53,3 +53,25 @@ SELECT feed, count(*) AS incidents,
        CASE WHEN feed = 'nyc_arrests' THEN count(*) FILTER (WHERE law_cat_cd = 'F') END AS felony
 FROM incidents GROUP BY feed
 """
+
+CATEGORY_BREAKDOWN_SQL = """
+WITH a AS (
+  SELECT respondent_type, hearing_result, count(*) AS n FROM incidents WHERE feed = 'sf_resolutions' GROUP BY ALL
+), b AS (
+  SELECT disposition_description, count(*) AS n FROM incidents WHERE feed = 'la_arrests' GROUP BY ALL
+), ra AS (
+  SELECT 'respondent_result' AS breakdown,
+         CAST(row_number() OVER (ORDER BY n DESC, respondent_type ASC NULLS FIRST, hearing_result ASC NULLS FIRST)
+              AS INTEGER) AS rank,
+         respondent_type, hearing_result, CAST(NULL AS VARCHAR) AS disposition_description, n
+  FROM a
+), rb AS (
+  SELECT 'disposition' AS breakdown,
+         CAST(row_number() OVER (ORDER BY n DESC, disposition_description ASC NULLS FIRST) AS INTEGER) AS rank,
+         CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR), disposition_description, n
+  FROM b
+)
+SELECT * FROM ra WHERE rank <= 50
+UNION ALL
+SELECT * FROM rb WHERE rank <= 20
+"""

@@ -402,3 +402,38 @@ SELECT judge, count(*) AS total_cases, count(*) FILTER (WHERE k = 'o') AS fta_co
        count(*) FILTER (WHERE k = 'g') AS rearrest_count, count(*) FILTER (WHERE k = 'd') AS revocation_count
 FROM c GROUP BY judge
 """
+
+DISPOSITION_CLASSIFICATION_SQL = """
+WITH c AS (SELECT feed, disposition, count(*) AS rows, lower(disposition) AS low FROM disposition_records GROUP BY ALL)
+SELECT feed, disposition, rows,
+       array_to_string(list_sort(list_filter(CASE feed
+         WHEN 'cook' THEN [CASE WHEN disposition IN ('Plea Of Guilty', 'Finding Guilty', 'Verdict Guilty',
+                                                     'Finding Guilty - Lesser Included') THEN 'convicted' END,
+                           CASE WHEN disposition = 'BFW' THEN 'warrant' END,
+                           CASE WHEN disposition IN ('FNG', 'Verdict-Not Guilty', 'Finding Not Not Guilty')
+                                THEN 'not_guilty' END]
+         WHEN 'fulton' THEN [CASE WHEN contains(disposition, 'Export') THEN 'transferred' END,
+                             CASE WHEN contains(disposition, 'Do Not Report') THEN 'unreported' END]
+         WHEN 'harris' THEN [CASE WHEN contains(coalesce(low, ''), 'guilty') OR contains(coalesce(low, ''), 'conviction')
+                                  THEN 'guilty'
+                                  WHEN contains(coalesce(low, ''), 'dismiss') OR contains(coalesce(low, ''), 'nolle')
+                                  THEN 'dismissed' ELSE 'other' END]
+         WHEN 'sf_da' THEN [CASE WHEN contains(low, 'guilty') OR contains(low, 'conviction') THEN 'guilty' END,
+                            CASE WHEN contains(low, 'dismiss') OR contains(low, '1385') THEN 'dismissed' END]
+         ELSE [] END, lambda x: x IS NOT NULL)), ',') AS categories
+FROM c
+"""
+
+_F = "lower(regexp_replace(coalesce({c}, ''), '^\\s+|\\s+$', '', 'g'))"
+PRETRIAL_OUTCOME_FLAGS_SQL = f"""
+WITH t AS (
+  SELECT DISTINCT warrant_ordered_btw_arraign_and_dispo AS warrant_value, rearrest AS rearrest_value,
+         remanded_to_jail_at_arraign AS remand_value FROM arraignments
+), p(preset, truthy) AS (VALUES ('reference', ['y', 'yes', '1', 'true']),
+                                ('script', ['y', 'yes', '1', 'true', 't', 'issued']))
+SELECT preset, warrant_value, rearrest_value, remand_value,
+       list_contains(truthy, {_F.format(c='warrant_value')}) AS fta,
+       {_F.format(c='rearrest_value')} NOT IN ('', 'no arrest', 'null', '0', 'n') AS rearrest,
+       list_contains(truthy, {_F.format(c='remand_value')}) AS revocation
+FROM t, p
+"""

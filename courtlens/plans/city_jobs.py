@@ -370,3 +370,22 @@ SELECT slug, count(*) AS group_size, arg_min(pos, (rate, pos)) AS low_pos, min(r
        sum(rearrest_count) / sum(total_cases) AS pooled_rate
 FROM g GROUP BY slug HAVING count(*) >= 3
 """
+
+RANK_BANDS_SQL = "WITH " + STORED_JUDGES_SQL + """,
+r AS (
+  SELECT slug, pos, total_cases,
+         row_number() OVER (PARTITION BY slug ORDER BY (total_cases >= 100) DESC NULLS LAST, rr DESC NULLS LAST,
+                            total_cases DESC NULLS LAST, pos) AS rate_rank
+  FROM judges
+), c AS (
+  SELECT *, count(*) FILTER (WHERE total_cases > 0) OVER (PARTITION BY slug) AS n,
+         CASE WHEN total_cases > 0 THEN row_number() OVER (PARTITION BY slug, total_cases > 0 ORDER BY rate_rank)
+         END AS cr
+  FROM r
+)
+SELECT slug, pos, CAST(cr AS INTEGER) AS rank,
+       CASE WHEN cr IS NULL THEN NULL WHEN cr <= ceil(n / 4) THEN 'top quarter'
+            WHEN cr <= ceil(n / 2) THEN 'top half' ELSE 'bottom half' END AS band,
+       rate_rank <= 12 AS featured
+FROM c
+"""
