@@ -117,8 +117,9 @@ def city_catalog(spark, root):
     return M.city_catalog(_uploads(spark, root))
 
 
-def city_freshness_status(spark, root):
-    return M.freshness_status(registry(spark), _uploads(spark, root), FRESHNESS_NOW)
+def city_freshness_status(spark, root, now: str = FRESHNESS_NOW):
+    """Per registered city, what is stored and how fresh it is at ``now``."""
+    return M.freshness_status(registry(spark), _uploads(spark, root), now)
 
 
 def protective_merge_refresh(spark, root):
@@ -151,9 +152,9 @@ def new_city_stats(incidents: DataFrame) -> DataFrame:
             .select(F.try_element_at(mapping, F.col("feed")).alias("slug"), stats.alias("new_stats")))
 
 
-def city_stats_refresh(spark, root):
-    return M.city_stats_refresh(_uploads(spark, root), new_city_stats(read_table(spark, root, "incidents")),
-                                FRESHNESS_NOW)
+def city_stats_refresh(spark, root, now: str = FRESHNESS_NOW):
+    """New city-wide stats from the incident feeds for every stored city, staleness at ``now``."""
+    return M.city_stats_refresh(_uploads(spark, root), new_city_stats(read_table(spark, root, "incidents")), now)
 
 
 def city_view(spark, root):
