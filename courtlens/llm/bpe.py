@@ -14,7 +14,7 @@ import json
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, chain
 from pathlib import Path
 
 import numpy as np
@@ -29,6 +29,8 @@ REMEMBERED_CHUNKS = 400_000
 #: Characters that are split into chunks at once.
 SEGMENT_CHARS = 1_000_000
 NEVER = np.int64(1) << 40
+#: Multiplier and shift of the hash of a pair of tokens.
+HASH, SHIFT = np.int64(0x1E3779B97F4A7C15), 40
 
 
 def byte_letters() -> dict[str, int]:
@@ -72,8 +74,15 @@ class Codec:
             i, x, y = known[a + b], known[a], known[b]
             self.made[i], self.left[i], self.right[i] = rank, x, y
             pairs[rank], whole[rank] = x * self.size + y, i
-        self.order = np.argsort(pairs)
-        self.pairs, self.whole = np.append(pairs[self.order], np.iinfo(np.int64).max), whole
+        self.whole = whole
+        # Ranks of pairs in an open hash table: far fewer steps than a binary search.
+        self.slots = np.full(1 << 2 + len(merges).bit_length(), -1, np.int64)
+        self.ranks = np.empty(len(self.slots), np.int64)
+        places = (pairs * HASH >> SHIFT & len(self.slots) - 1).tolist()
+        for rank, (pair, at) in enumerate(zip(pairs.tolist(), places, strict=True)):
+            while self.slots[at] >= 0:
+                at = at + 1 & len(self.slots) - 1
+            self.slots[at], self.ranks[at] = pair, rank
 
         self.longest = ahocorasick.Automaton()
         for i in known.values():
@@ -84,10 +93,15 @@ class Codec:
     def rank(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Rank of the merge of each pair of tokens; ``NEVER`` for pairs that do not merge."""
         key = a * self.size + b
-        at = np.searchsorted(self.pairs, key)
-        found = self.pairs[at] == key
+        at = key * HASH >> SHIFT & len(self.slots) - 1
         ranks = np.full(len(key), NEVER)
-        ranks[found] = self.order[at[found]]
+        open_ = np.arange(len(key))
+        while len(open_):
+            slot = self.slots[at]
+            same = slot == key
+            ranks[open_[same]] = self.ranks[at[same]]
+            more = ~same & (slot >= 0)
+            open_, key, at = open_[more], key[more], at[more] + 1 & len(self.slots) - 1
         return ranks
 
     def boundary_holds(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -141,15 +155,17 @@ class Codec:
 
     def split_words(self, chunks: list[str]) -> tuple[list[bytes], np.ndarray]:
         """Words of all chunks, and the number of the chunk that each word belongs to."""
-        found = [self.words.findall(c[1:] if c[0] == " " else " " + c) for c in chunks]
+        # Only letters, as most chunks are: one word.
+        found = [[" " + c] if c.isalpha() else self.words.findall(c[1:] if c[0] == " " else " " + c) for c in chunks]
         return [w.encode() for ws in found for w in ws], np.repeat(np.arange(len(chunks)), [len(ws) for ws in found])
 
     def propose(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Greedy longest match: tokens, and the number of the word that each belongs to."""
-        text = "\u0100".join(w.decode("latin-1") for w in words)  # no token holds the separator
-        found = np.array(list(self.longest.iter_long(text)), np.int64).reshape(-1, 2)
-        ends = np.cumsum([len(w) + 1 for w in words])
-        return found[:, 1], np.searchsorted(ends, found[:, 0], side="right")
+        text = b"\xff".join(words).decode("latin-1")  # UTF-8 has no such byte, so no match goes beyond a word
+        found = np.fromiter(chain.from_iterable(self.longest.iter_long(text)), np.int64).reshape(-1, 2)
+        word = np.repeat(np.arange(len(words)), [len(w) + 1 for w in words])
+        found = found[found[:, 1] != self.of_byte[0xFF]]
+        return found[:, 1], word[found[:, 0]]
 
     def learn(self, chunks: list[str]) -> None:
         """Encode chunks that were not seen before and remember their ids as little-endian 32-bit numbers."""
