@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 #: Words as byte-level BPE models split them before merging.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Chunks that one Python worker remembers with their ids; it encodes later ones anew in every batch.
-REMEMBERED_CHUNKS = 400_000
+REMEMBERED_CHUNKS = 500_000
 #: Characters that are split into chunks at once.
 SEGMENT_CHARS = 1_000_000
 NEVER = np.int64(1) << 40
@@ -183,14 +183,17 @@ class Codec:
         for c, start, end in zip(chunks, [0, *ends[:-1].tolist()], ends.tolist(), strict=True):
             self.seen[c] = token[start:end]
 
-    def chunks(self, text: str) -> list[str]:
-        """Keys of the chunks of a text. A chunk begins with the space before a word, which its key leaves out; the
-        key of the first chunk begins with a space that is not in the text."""
+    def chunks(self, text: str) -> tuple[list[str], set[str]]:
+        """Keys of the chunks of a text, and those not seen before. A chunk begins with the space before a word, which
+        its key leaves out; the key of the first chunk begins with a space that is not in the text."""
         keys = text.split(" ")
-        if any(not k or k[0].isspace() for k in set(keys[1:]).difference(self.seen)):
-            keys = self.word_start.split(text)
         keys[0] = " " + keys[0]
-        return keys
+        new = set(keys).difference(self.seen)
+        if any(not k or k[0].isspace() and k is not keys[0] for k in new):
+            keys = self.word_start.split(text)
+            keys[0] = " " + keys[0]
+            new = set(keys).difference(self.seen)
+        return keys, new
 
     def runs(self, text: str) -> Iterator[str]:
         """Parts of a text that are encoded by themselves: added tokens, what is between them, long stretches."""
@@ -204,10 +207,15 @@ class Codec:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit numbers."""
-        keys = [[r if r in self.added else self.chunks(r) for r in self.runs(t)] for t in texts]
-        if new := set().union(*(k for text in keys for k in text if isinstance(k, list))).difference(self.seen):
-            self.learn(list(new))
-        out = [b"".join(self.added[k].to_bytes(4, "little") if isinstance(k, str) else b"".join(map(self.seen.__getitem__, k)) for k in text) for text in keys]
+        parts = [[r if r in self.added else self.chunks(r) for r in self.runs(t)] for t in texts]
+        new = list(set().union(*(p[1] for text in parts for p in text if isinstance(p, tuple))))
+        if new:
+            self.learn(new)
+
+        def ids(part: str | tuple[list[str], set[str]]) -> bytes:
+            return self.added[part].to_bytes(4, "little") if isinstance(part, str) else b"".join(map(self.seen.__getitem__, part[0]))
+
+        out = [ids(text[0]) if len(text) == 1 else b"".join(map(ids, text)) for text in parts]
         if len(self.seen) > REMEMBERED_CHUNKS:  # the frequent chunks came first and stay
             for chunk in new:
                 del self.seen[chunk]
