@@ -188,22 +188,7 @@ def caseload_comparability(scorecard: DataFrame, roles: DataFrame) -> DataFrame:
     return attach_scalar(joined, share).select("name", "total_cases", "comparable", "calendar_share")
 
 
-# DuckDB statements of what the docket jobs return, over the raw tables.
-HEARING_ATTRIBUTION_SQL = """
-WITH h AS (
-  SELECT DISTINCT hearing_id, case_number, assigned_judge_canonical_name AS judge
-  FROM hearing_calendar
-  WHERE assigned_judge_canonical_name IS NOT NULL AND assigned_judge_canonical_name <> ''
-    AND coalesce(assigned_judge_is_placeholder, 0) = 0
-), c AS (
-  SELECT case_number, judge, count(*) AS hearing_count FROM h GROUP BY ALL
-), r AS (
-  SELECT *, row_number() OVER (PARTITION BY case_number
-                               ORDER BY hearing_count DESC, judge COLLATE "C" ASC) AS rn FROM c
-)
-SELECT case_number, judge, hearing_count FROM r WHERE rn = 1
-"""
-
+# DuckDB statement of what the job returns, over the raw table.
 CASE_OUTCOME_FLAGS_SQL = """
 SELECT case_number,
        coalesce(bool_or(proceeding = 'Bench Warrant Issued'), false) AS fta,
@@ -211,60 +196,3 @@ SELECT case_number,
                         OR starts_with(proceeding, 'Probation Revoked')), false) AS revoked
 FROM docket_entries GROUP BY case_number
 """
-
-REPEAT_FILINGS_SQL = """
-WITH v AS (
-  SELECT case_number, defendant_name AS name, try_cast(filed_date AS DATE) AS d
-  FROM court_cases
-  WHERE defendant_name IS NOT NULL AND defendant_name <> ''
-    AND regexp_full_match(filed_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
-    AND try_cast(filed_date AS DATE) IS NOT NULL
-), hit AS (
-  SELECT DISTINCT a.case_number FROM v a JOIN v b
-    ON a.name = b.name AND a.case_number <> b.case_number
-   AND b.d > a.d AND b.d <= a.d + INTERVAL 365 DAY
-)
-SELECT c.case_number, hit.case_number IS NOT NULL AS rearrest
-FROM (SELECT DISTINCT case_number FROM court_cases) c LEFT JOIN hit USING (case_number)
-"""
-
-DOCKET_SCORECARD_SQL = """
-WITH attributed AS (""" + HEARING_ATTRIBUTION_SQL + """),
-flags AS (""" + CASE_OUTCOME_FLAGS_SQL + """),
-rep AS (""" + REPEAT_FILINGS_SQL + """),
-asg AS (
-  SELECT judge_canonical_name AS judge,
-         arg_max(department_label, (effective_start IS NOT NULL, effective_start, assignment_id)) AS dept
-  FROM judicial_assignments
-  WHERE judge_canonical_name IS NOT NULL AND coalesce(is_placeholder_judge, 0) = 0
-  GROUP BY 1
-), per_judge AS (
-  SELECT a.judge AS name, count(*) AS total_cases,
-         count(*) FILTER (WHERE f.fta) AS fta_count,
-         count(*) FILTER (WHERE r.rearrest) AS rearrest_count,
-         count(*) FILTER (WHERE f.revoked) AS revocation_count
-  FROM attributed a LEFT JOIN flags f USING (case_number) LEFT JOIN rep r USING (case_number)
-  GROUP BY 1 HAVING count(*) >= 25
-)
-SELECT p.name, coalesce(asg.dept, 'San Francisco Superior Court') AS court,
-       total_cases, fta_count, rearrest_count, revocation_count
-FROM per_judge p LEFT JOIN asg ON asg.judge = p.name
-"""
-
-CITY_TOTALS_SQL = """
-WITH s AS (""" + DOCKET_SCORECARD_SQL + """)
-SELECT 'san-francisco' AS slug, count(*) AS judge_count, sum(total_cases) AS total_cases,
-       sum(fta_count) AS total_fta, sum(rearrest_count) AS total_rearrests,
-       sum(revocation_count) AS total_revocations
-FROM s
-"""
-
-TOP_BY_CASELOAD_SQL = """
-WITH s AS (""" + DOCKET_SCORECARD_SQL + """)
-SELECT CAST(row_number() OVER (ORDER BY total_cases DESC, name COLLATE "C") AS INTEGER) AS rank, name,
-       total_cases,
-       floor(1000.0 * fta_count / total_cases + 0.5) / 10 AS fta_pct,
-       floor(1000.0 * rearrest_count / total_cases + 0.5) / 10 AS rearrest_pct,
-       floor(1000.0 * revocation_count / total_cases + 0.5) / 10 AS revocation_pct
-FROM s ORDER BY total_cases DESC, name COLLATE "C" LIMIT 10
-"""

@@ -2,9 +2,8 @@
 
 Judges form the small side of every join here (one row per stored judge),
 while people, pages, bindings and opinions can be large.  Joins are
-equi-joins on derived keys; the small side is broadcast only after its row
-count has been checked against ``BROADCAST_ROWS``, otherwise Spark shuffles
-both sides.
+equi-joins on derived keys. Adaptive execution broadcasts the small side when
+its measured size allows, and otherwise splits skewed keys.
 """
 
 from __future__ import annotations
@@ -17,13 +16,6 @@ from courtlens.functions.names import with_name_keys
 from courtlens.functions.pages import extract_bio_facts
 from courtlens.functions.strings import attach_scalar, empty_to_null, is_empty_value, strip_ws
 
-BROADCAST_ROWS = 200_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when a count proves it small; else leave the join to Spark."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
 
 def person_name(prefix: str = "") -> Column:
     """Non-empty first, middle, last and suffix joined by single spaces."""
@@ -42,18 +34,15 @@ def has_judicial_post(term: str | None = None) -> Column:
     return F.exists(F.coalesce(F.col("positions"), F.array()), pred)
 
 
-def roster_from_people(people: DataFrame, term: str, limit: int | None = None) -> DataFrame:
+def roster_from_people(people: DataFrame, term: str) -> DataFrame:
     """Zero-count roster of people with a judicial post at a court matching ``term``."""
-    r = people.where(has_judicial_post(term)).select(
+    return people.where(has_judicial_post(term)).select(
         "id", person_name().alias("name"),
         F.when(F.size("political_affiliations") > 0, F.lit("On Record")).alias("political_affiliation"),
         F.when(F.size("educations") > 0,
                F.concat(F.size("educations").cast("string"), F.lit(" record(s)"))).alias("education"),
         F.lit(0).cast("long").alias("total_cases"), F.lit(0).cast("long").alias("fta_count"),
         F.lit(0).cast("long").alias("rearrest_count"), F.lit(0).cast("long").alias("revocation_count"))
-    if limit is not None:
-        r = r.orderBy("id").limit(limit)
-    return r
 
 
 # --- opinion mentions -------------------------------------------------------
@@ -68,43 +57,44 @@ def _normal(c: Column) -> Column:
     return F.lower(F.regexp_replace(c, r"\s+", " "))
 
 
-def text_tokens(texts: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """One row per word of each text: (id, idx, word, sep), sep being what follows the word."""
-    return (texts.select(id_col, F.posexplode(F.regexp_extract_all(_normal(F.col(text_col)), F.lit(_TOKEN), 0))
-                         .alias("idx", "tok"))
-            .select(id_col, "idx", F.regexp_extract("tok", _WORD, 0).alias("word"),
-                    F.regexp_replace("tok", _WORD, "").alias("sep")))
+def word_pairs(texts: DataFrame, id_cols: list[str], text_col: str) -> DataFrame:
+    """One row per word of each text with the word after it.
+
+    ``idx`` is the word's position and ``size`` the number of words; ``sep`` follows the word, and ``next`` and
+    ``next_sep`` are those of the following word (null at the end).
+    """
+    tokens = texts.select(*id_cols, F.regexp_extract_all(_normal(F.col(text_col)), F.lit(_TOKEN), 0).alias("tokens"))
+    paired = F.transform("tokens", lambda t, i: F.struct(t.alias("token"), F.get("tokens", i + 1).alias("after")))
+    rows = tokens.select(*id_cols, F.size("tokens").alias("size"), F.posexplode(paired).alias("idx", "pair"))
+    word, sep = (lambda c: F.regexp_extract(c, _WORD, 0)), (lambda c: F.regexp_replace(c, _WORD, ""))
+    return rows.select(*id_cols, "size", "idx", word("pair.token").alias("word"), sep("pair.token").alias("sep"),
+                       word("pair.after").alias("next"), sep("pair.after").alias("next_sep"))
 
 
 def mention_counts(names: DataFrame, opinions: DataFrame, key_cols: list[str], phrase_col: str) -> DataFrame:
     """Distinct opinions mentioning each name as a phrase.
 
-    Case and white-space runs are ignored and matches fall on word
-    boundaries: the name's words must follow each other in the text with the
-    same separators between them, and a separator ending the name (the dot
-    of 'Jr.') must begin the text's separator after its last word.
-
-    Opinions become one row per word; each word of each name is joined to
-    the text words equal to it (the name side is broadcast once its row
-    count is checked), and a name occurs where all of its k words line up
-    from one start position, which is an aggregate on (doc, name, start).
-    The work grows with the text and with the occurrences of name words,
-    never with texts times names.  Returns key_cols + opinion_count.
+    Case and white-space runs are ignored and matches fall on word boundaries: the name's words must follow each other
+    in the text with the same separators between them, and a separator ending the name (the dot of 'Jr.') must begin the
+    text's separator after its last word.
+
+    Texts and names meet on pairs of neighbouring words, so an initial or a common first name alone matches nothing. A
+    name of k words occurs where its k - 1 pairs line up from one position; a name of one word is matched by that word.
+    Returns key_cols + opinion_count.
     """
     keyed = names.select(*key_cols, strip_ws(F.col(phrase_col)).alias("phrase")).dropDuplicates(key_cols)
-    words = (keyed.select(*key_cols, F.regexp_extract_all(_normal(F.col("phrase")), F.lit(_TOKEN), 0).alias("t"))
-             .where(F.size("t") > 0)
-             .select(*key_cols, F.size("t").alias("k"), F.posexplode("t").alias("i", "tok"))
-             .select(*key_cols, "k", "i", F.regexp_extract("tok", _WORD, 0).alias("word"),
-                     F.regexp_replace("tok", _WORD, "").alias("name_sep")))
-    tokens = text_tokens(opinions, "doc_id", "text")
-    last = F.col("i") == F.col("k") - 1
-    sep_ok = F.when(last, F.col("sep").startswith(F.col("name_sep"))).otherwise(F.col("sep") == F.col("name_sep"))
-    hits = (tokens.join(bounded_broadcast(words), "word", "inner").where(sep_ok)
-            .groupBy("doc_id", *key_cols, (F.col("idx") - F.col("i")).alias("start"))
-            .agg(F.count(F.lit(1)).alias("matched"), F.first("k").alias("k"))
-            .where(F.col("matched") == F.col("k")))
-    counted = hits.groupBy(*key_cols).agg(F.count_distinct("doc_id").alias("opinion_count"))
+    parts = word_pairs(keyed, key_cols, "phrase")
+    text = word_pairs(opinions, ["doc_id"], "text")
+
+    ends = F.col("n.idx") == F.col("n.size") - 2
+    pairs = parts.where("next is not null").alias("n").join(text.alias("t"), ["word", "next"])
+    pairs = pairs.where((F.col("n.sep") == F.col("t.sep")) & (~ends | F.col("t.next_sep").startswith(F.col("n.next_sep"))))
+    found = (pairs.groupBy("doc_id", *key_cols, (F.col("t.idx") - F.col("n.idx")).alias("start"))
+             .agg(F.count(F.lit(1)).alias("matched"), F.first("n.size").alias("size"))
+             .where(F.col("matched") == F.col("size") - 1).select("doc_id", *key_cols))
+    single = (parts.where("size = 1").alias("n").join(text.alias("t"), "word")
+              .where(F.col("t.sep").startswith(F.col("n.sep"))).select("doc_id", *key_cols))
+    counted = found.union(single).distinct().groupBy(*key_cols).agg(F.count(F.lit(1)).alias("opinion_count"))
     return (keyed.select(*key_cols).join(counted, key_cols, "left")
             .select(*key_cols, F.coalesce("opinion_count", F.lit(0)).cast("long").alias("opinion_count")))
 
@@ -153,10 +143,7 @@ def people_registry_link(judges: DataFrame, people: DataFrame, registry: DataFra
         "political_affiliations", "educations",
         F.filter("positions", lambda x: F.coalesce(x.getField("position_type") == "jud", F.lit(False)))
         .alias("jud"))
-    # A common surname can hold a large share of the registry; the judge side
-    # (one row per stored judge) is broadcast after a size check, so the
-    # people rows never shuffle on that key.
-    cand = (bounded_broadcast(j).join(p, F.col("reg_last") == F.col("name_last"), "inner")
+    cand = (j.join(p, F.col("reg_last") == F.col("name_last"), "inner")
             .where(F.col("name_first").startswith(F.col("reg_first")))
             .withColumn("tier", F.when(F.exists("jud", lambda x: F.coalesce(
                 x.getField("court_full_name").contains(F.col("state_name")), F.lit(False))), 1).otherwise(2)))

@@ -193,44 +193,24 @@ def disposition_classification(records: DataFrame, feeds=("cook", "fulton", "har
                           F.array_join(F.array_sort(cats), ",").alias("categories"))
 
 
-def _cap(df: DataFrame, order_col: str, top: int | None, key: str = "judge") -> DataFrame:
-    if top is None:
-        return df
-    w = Window.orderBy(F.col(order_col).desc(), F.col(key))
-    return df.withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= top).drop("__r")
-
-
-def cook_disposition_scorecard(records: DataFrame, top: int | None = None,
-                               category_top: int | None = None) -> DataFrame:
+def cook_disposition_scorecard(records: DataFrame) -> DataFrame:
     """Chicago: per judge text, all rows, bench warrants, convictions and
-    not-guilty findings (exact matches).  ``top``/``category_top`` cap the
-    judge lists as the portal did; ``None`` keeps exact counts."""
+    not-guilty findings (exact matches)."""
     f = classify_disposition("cook", F.col("disposition"))
-    per = (records.where((F.col("feed") == "cook") & F.col("judge").isNotNull())
+    return (records.where((F.col("feed") == "cook") & F.col("judge").isNotNull())
            .groupBy("judge")
            .agg(F.count(F.lit(1)).alias("total_cases"), F.count_if(f["warrant"]).alias("fta_count"),
                 F.count_if(f["convicted"]).alias("rearrest_count"),
                 F.count_if(f["not_guilty"]).alias("revocation_count")))
-    if top is None and category_top is None:
-        return per
-    base = _cap(per.select("judge", "total_cases"), "total_cases", top)
-    for c in ("fta_count", "rearrest_count", "revocation_count"):
-        capped = _cap(per.select("judge", c).where(F.col(c) > 0), c, category_top)
-        base = base.join(capped, "judge", "left").withColumn(c, F.coalesce(c, F.lit(0).cast("long")))
-    return base
 
 
-def fulton_caseload_scorecard(records: DataFrame, pair_top: int | None = None,
-                              pending_top: int | None = None) -> DataFrame:
+def fulton_caseload_scorecard(records: DataFrame) -> DataFrame:
     """Atlanta: disposed rows per valid judge, transferred ('Export') and
     unreported ('Do Not Report') counts, and the pending backlog per exact
     judge text (0 when none).  Pending can exceed the total; it is not clamped."""
     fulton = records.where(F.col("feed") == "fulton")
     pairs = (fulton.where(F.col("case_status") == "Disposed")
              .groupBy("judge", "disposition").agg(F.count(F.lit(1)).alias("n")))
-    if pair_top is not None:
-        w = Window.orderBy(F.col("n").desc(), F.col("judge"), F.col("disposition"))
-        pairs = pairs.withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= pair_top).drop("__r")
     f = classify_disposition("fulton", F.col("disposition"))
     disposed = (pairs.where(~generic_judge(F.col("judge")))
                 .groupBy("judge")
@@ -239,8 +219,6 @@ def fulton_caseload_scorecard(records: DataFrame, pair_top: int | None = None,
                      F.sum(F.when(f["unreported"], F.col("n")).otherwise(0)).alias("revocation_count")))
     pending = (fulton.where(F.col("case_status") == "Pending")
                .groupBy("judge").agg(F.count(F.lit(1)).alias("pending")))
-    if pending_top is not None:
-        pending = _cap(pending, "pending", pending_top)
     return (disposed.join(pending, "judge", "left")
             .select("judge", F.col("total_cases").cast("long").alias("total_cases"),
                     F.coalesce("pending", F.lit(0)).cast("long").alias("fta_count"),

@@ -18,6 +18,7 @@ from courtlens.functions.names import judge_id
 from courtlens.operators import ranking as R
 from courtlens.operators.linkage import opinion_roster_scorecard
 from courtlens.operators.refresh import stale
+from courtlens.plans.city_jobs import new_city_stats
 from courtlens.plans.feed_jobs import case_scorecards
 from courtlens.plans.linkage_jobs import enrich_biographies
 from courtlens.session import fresh_dir, shared_dir
@@ -117,23 +118,29 @@ def refresh_all_cities(spark: SparkSession, root: str, store_dir: str | None = N
     old_judges = (explode_judges(stored, ["slug"]).join(cities.where(F.col("decision") == "kept").select("slug"),
                                                         "slug", "left_semi")
                   .select("slug", "id", "name", "court", "total_cases", "fta_count", "rearrest_count",
-                          "revocation_count", "pos"))
+                          "revocation_count", "position_type", "education", "pos"))
     fresh = (incoming.join(cities.where(F.col("decision") != "kept").select("slug", "metric_labels"), "slug")
              .withColumn("pos", F.row_number().over(Window.partitionBy("slug").orderBy("id")) - 1))
     ordered = R.signed_danger_order(fresh).select("slug", "pos", "new_pos")
-    fresh = (fresh.join(ordered, ["slug", "pos"]).drop("pos", "metric_labels")
-             .withColumnRenamed("new_pos", "pos"))
+    # A case source says nothing about a judge's post or education; enrichment fills them.
+    fresh = (fresh.join(ordered, ["slug", "pos"]).drop("pos", "metric_labels").withColumnRenamed("new_pos", "pos")
+             .withColumns({c: F.lit(None).cast(old_judges.schema[c].dataType) for c in ("position_type", "education")}))
     judges = old_judges.unionByName(fresh.select(*old_judges.columns))
     # The judge rows feed three enrichment joins; checkpointing them to shared
     # storage computes the scorecards once and cuts the lineage they hang on.
     shared_dir(spark)
-    judges = judges.withColumn("education", F.lit(None).cast("array<string>")).checkpoint(eager=True)
+    judges = judges.checkpoint(eager=True)
     enriched = enrich_biographies(judges, read_table(spark, root, "people_registry"),
                                   read_table(spark, root, "court_pages"), read_table(spark, root, "kb_bindings"),
                                   registry(spark))
     source = F.create_map(*[F.lit(x) for kv in CITY_SOURCE.items() for x in kv])
-    published = cities.select("slug", F.try_element_at(source, F.col("slug")).alias("source"), "decision",
-                              "total_cases", "metric_labels", "last_updated", "last_fresh_data", "is_stale")
+    # City-wide statistics come anew from the incident feeds where these have a city, and stay as stored elsewhere.
+    stats = (registry(spark).select("slug").join(stored.select("slug", "city_stats"), "slug", "left")
+             .join(new_city_stats(read_table(spark, root, "incidents")), "slug", "left")
+             .select("slug", F.coalesce("new_stats", "city_stats").alias("city_stats")))
+    published = (cities.join(stats, "slug", "left")
+                 .select("slug", F.try_element_at(source, F.col("slug")).alias("source"), "decision", "total_cases",
+                         "metric_labels", "city_stats", "last_updated", "last_fresh_data", "is_stale"))
     write_version(enriched, f"{store_dir}/judges", version)
     write_version(published, f"{store_dir}/cities", version)
     incoming.unpersist()
@@ -143,4 +150,4 @@ def refresh_all_cities(spark: SparkSession, root: str, store_dir: str | None = N
     counts = out_judges.groupBy("slug").agg(F.count(F.lit(1)).alias("judge_count"))
     return (out_cities.join(counts, "slug", "left")
             .select("slug", "source", "decision", F.coalesce("judge_count", F.lit(0)).cast("long").alias("judge_count"),
-                    "total_cases", "last_updated", "last_fresh_data", "is_stale"))
+                    "total_cases", "city_stats", "last_updated", "last_fresh_data", "is_stale"))

@@ -7,7 +7,8 @@ publishes the resulting city state as a new committed version.  Because
 the fold always starts from the full, ordered summary history, the result
 does not depend on how uploads were split into batches or on uploads that
 land out of order, and a replayed batch rewrites exactly its own outputs.
-Drop alerts of the batch's uploads are written as a side output.
+Drop alerts are derived anew from the same history, since an upload that
+lands late changes what the next one is compared with.
 
 The summary history grows by one small row per refresh of a city, i.e.
 with the refresh cadence, not with the size of the data.
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from courtlens.operators.refresh import drop_alert_runs, fold_uploads, judges_total
 from courtlens.streaming.docket_stream import _run, landed_stream
-from courtlens.streaming.store import latest_version, read_if_exists, write_version
+from courtlens.streaming.store import latest_version, write_version
 
 SUMMARY_FIELDS = ["landed_at", "upload_id", "new_total", "n_judges", "failed", "has_labels", "has_stats"]
 
@@ -56,9 +57,7 @@ def run_refresh_stream(spark: SparkSession, landing_dir: str, store_dir: str, ch
         history = spark.read.parquet(summaries_dir).where(F.col("batch") <= batch_id)
         write_version(city_state(history), cities_dir, batch_id)
         runs = history.select("upload_id", "slug", "landed_at", F.col("n_judges").alias("judges"), "cases")
-        mine = history.where(F.col("batch") == batch_id).select("upload_id")
-        alerts = drop_alert_runs(runs).join(mine, "upload_id", "left_semi")
-        alerts.write.mode("overwrite").parquet(f"{alerts_dir}/batch={batch_id}")
+        write_version(drop_alert_runs(runs), alerts_dir, batch_id)
 
     _run(uploads.writeStream.foreachBatch(publish), checkpoint_dir)
     return stored_refresh_state(spark, store_dir)
@@ -70,7 +69,7 @@ def stored_refresh_state(spark: SparkSession, store_dir: str) -> DataFrame:
         return spark.createDataFrame([], "slug string, accepted_upload_id bigint, total_cases bigint, "
                                          "judge_count bigint, last_fresh_data timestamp, is_stale boolean, "
                                          "alert_count bigint")
-    alerts = read_if_exists(spark, f"{store_dir}/alerts")
+    alerts = latest_version(spark, f"{store_dir}/alerts")
     counts = (alerts.groupBy("slug").agg(F.count_if("alert").alias("alert_count")) if alerts is not None
               else spark.createDataFrame([], "slug string, alert_count bigint"))
     return (cities.drop("v").join(counts, "slug", "left")
