@@ -42,7 +42,7 @@ NOTICES = {
 }
 FAMILIES = sorted(NOTICES)
 UNKNOWN = float(len(FAMILIES))
-#: Hashed n-grams of a word, two and three words.
+#: Hashed n-grams of one word and two words.
 HASHES = 1 << 12
 #: Paragraphs of the corpus that the classifier is fitted to, and as many that calibrate it, at most.
 SAMPLED_PARAGRAPHS = 2_000
@@ -65,7 +65,7 @@ def ngrams(words: Column, n: int) -> Column:
 
 def hashed(paragraphs: DataFrame) -> DataFrame:
     """Add the n-gram vector of the column ``words``."""
-    grams = paragraphs.withColumn("grams", F.concat("words", ngrams(F.col("words"), 2), ngrams(F.col("words"), 3)))
+    grams = paragraphs.withColumn("grams", F.concat("words", ngrams(F.col("words"), 2)))
     return HashingTF(numFeatures=HASHES, inputCol="grams", outputCol="features").setBinary(True).transform(grams).drop("grams")
 
 
