@@ -58,10 +58,12 @@ def rotation(size: int) -> np.ndarray:
     return np.linalg.qr(np.random.default_rng(1).standard_normal((size, size)))[0]
 
 
-def scan(query: np.ndarray, turned_query: np.ndarray, vectors: np.ndarray, columns: np.ndarray, k: int) -> np.ndarray:
-    """Positions of the vectors that may be among the ``k`` nearest. ``columns`` are the rotated vectors, transposed."""
-    size, alive = len(query), np.arange(len(vectors))
-    partial, limit = np.zeros(len(vectors)), np.inf
+def scan(query: np.ndarray, turned_query: np.ndarray, alive: np.ndarray, vectors: np.ndarray, columns: np.ndarray, k: int) -> np.ndarray:
+    """Which of the vectors at the positions ``alive`` may be among the ``k`` nearest; there are ``k`` at least, or all.
+
+    ``columns`` are the rotated vectors, transposed.
+    """
+    size, partial, limit = len(query), np.zeros(len(alive)), np.inf
     for start in range(0, size, COLUMNS):
         end = min(start + COLUMNS, size)
         partial = partial + ((columns[start:end, alive] - turned_query[start:end, None]) ** 2).sum(0)
@@ -70,6 +72,7 @@ def scan(query: np.ndarray, turned_query: np.ndarray, vectors: np.ndarray, colum
         best = alive[np.argpartition(partial, k - 1)[:k]]
         limit = min(limit, ((vectors[best] - query) ** 2).sum(1).max())
         near = partial * size / end <= limit * (1 + DEVIATIONS / end**0.5) ** 2 + 1e-9
+        near[np.searchsorted(alive, best)] = True
         alive, partial = alive[near], partial[near]
     return alive
 
@@ -79,7 +82,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, vec_id: str = "vec_id"
 
     The score is the Euclidean distance of the original vectors in double precision; ties go to the smaller id. Vectors
     that are null, zero, or hold null or non-finite components take no part, nor do those without an id or of another
-    length than most. Other columns are ignored. Repeated rows are candidates of their own.
+    length than most. Other columns are ignored. Repeated rows are candidates of their own, but an id asks once, with its
+    smallest vector, and is no neighbour of itself.
     """
     spark = vectors.sparkSession
     rows = vectors.filter(usable(F.col(embedding)) & F.col(vec_id).isNotNull()).select(
@@ -92,28 +96,40 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, vec_id: str = "vec_id"
     rows = rows.filter(F.size("vector") == sizes["size"])
     sample = rows.orderBy(F.xxhash64("id"), "id").limit(FITTED_ROWS).select("vector").toArrow()
     centroids = fit_centroids(matrix(sample.column("vector").combine_chunks()), min(MOST_LISTS, isqrt(sizes["n"]) + 1))
-    scanned = ceil(len(centroids) * SCANNED_SHARE)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), 1000):
                 part = batch.slice(start, 1000)
-                order = np.argpartition(squared_distances(matrix(part.column("vector")), centroids), range(scanned), axis=1)[:, :scanned]
-                asks = part.column("asks").to_pylist()
-                lists = [o.tolist() if a else [int(o[0])] for o, a in zip(order, asks, strict=True)]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(lists, pa.list_(pa.int32()))], ["id", "vector", "asks", "lists"])
-
-    listed = rows.mapInArrow(assign, "id long, vector array<double>, asks boolean, lists array<int>")
-    members = {r["list"]: r["count"] for r in listed.groupBy(F.col("lists")[0].alias("list")).count().collect()}  # one row per list
-    parts = F.array(*(F.lit(ceil(members.get(i, 0) / BLOCK_ROWS)) for i in range(len(centroids))))
+                own = squared_distances(matrix(part.column("vector")), centroids).argmin(1)
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(own, pa.int32())], ["id", "vector", "asks", "list"])
+
+    listed = rows.mapInArrow(assign, "id long, vector array<double>, asks boolean, list int")
+    found = {r["list"]: r["count"] for r in listed.groupBy("list").count().collect()}  # one row per list
+    members = np.array([found.get(i, 0) for i in range(len(centroids))])
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The nearest lists of each query: the scanned share, and more if those hold too few vectors."""
+        for batch in batches:
+            for start in range(0, len(batch), 1000):
+                part = batch.slice(start, 1000)
+                order = np.argsort(squared_distances(matrix(part.column("vector")), centroids), axis=1)
+                others = np.cumsum(members[order], axis=1) - part.column("copies").to_numpy()[:, None]
+                enough = (others < k).sum(1) + 1
+                lists = [o[: max(n, ceil(len(centroids) * SCANNED_SHARE))].tolist() for o, n in zip(order, enough.tolist(), strict=True)]
+                yield pa.RecordBatch.from_arrays([*part.columns[:2], pa.array(lists, pa.list_(pa.int32()))], ["id", "vector", "lists"])
+
+    parts = F.array(*(F.lit(ceil(n / BLOCK_ROWS)) for n in members.tolist()))
     askers = max(1, ceil(sizes["asking"] / BLOCK_ROWS))
 
     def spread(n: Column) -> Column:
         return F.explode(F.sequence(F.lit(0), n - 1))
 
-    stored = listed.select("id", "vector", F.lit(False).alias("asks"), F.col("lists")[0].alias("list"))
+    stored = listed.select("id", "vector", F.lit(False).alias("asks"), "list")
     stored = stored.withColumn("part", F.pmod(F.xxhash64("id"), F.get(parts, "list")).cast("int")).withColumn("askers", spread(F.lit(askers)))
-    asking = listed.filter("asks").select("id", "vector", "asks", F.explode("lists").alias("list")).filter(F.get(parts, "list") > 0)
+    once = rows.filter("asks").groupBy("id").agg(F.min("vector").alias("vector"), F.count("*").alias("copies"))
+    chosen = once.mapInArrow(choose, "id long, vector array<double>, lists array<int>")
+    asking = chosen.select("id", "vector", F.lit(True).alias("asks"), F.explode("lists").alias("list")).filter(F.get(parts, "list") > 0)
     asking = asking.withColumn("part", spread(F.get(parts, "list"))).withColumn("askers", F.pmod(F.xxhash64("id"), F.lit(askers)).cast("int"))
 
     def compare(table: pa.Table) -> pa.Table:
@@ -123,8 +139,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, vec_id: str = "vec_id"
         turn = rotation(all_vectors.shape[1])
         columns, found = np.ascontiguousarray((vectors @ turn).T), []
         for one, query, turned in zip(ids[asks], all_vectors[asks], all_vectors[asks] @ turn, strict=True):
-            near = scan(query, turned, vectors, columns, k + 1)  # one more, for the query itself
-            near = near[own[near] != one]
+            near = scan(query, turned, np.flatnonzero(own != one), vectors, columns, k)
             score = np.sqrt(((vectors[near] - query) ** 2).sum(1))
             best = np.lexsort((own[near], score))[:k]
             found.append((np.full(len(best), one), own[near][best], score[best]))

@@ -143,6 +143,13 @@ def test_neighbours_recall(spark):
     assert neighbours.nearest(table.limit(0), F.lit(True), 10).count() == 0
 
 
+@pytest.mark.parametrize("n", [2, 5, 14, 30])
+def test_queries_over_few_vectors_find_as_many_as_there_are(spark, n):
+    rows = [(i, [float(i * i), 1.0]) for i in range(n)] + [(0, [0.0, 1.0])] * 12  # the query is repeated
+    found = neighbours.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0, 10).orderBy("rank").collect()
+    assert [(r["rank"], r.vec_id, r.score) for r in found] == [(i, i, float(i * i)) for i in range(1, min(n, 11))]
+
+
 def test_token_files_hold_all_documents_in_order(spark, tmp_path):
     from tokenizers import Tokenizer
 
