@@ -85,9 +85,9 @@ def write_records(docs: DataFrame, tokenizer: str, end_id: int, folder: str, doc
     ordered.mapInArrow(run, "record binary").select(F.col("record").cast("string")).write.option("lineSep", "\n").text(folder)
 
 
-def read_records(spark: SparkSession, folder: str) -> DataFrame:
+def read_records(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:
     """All records of a folder: ``file``, ``offset``, ``doc_id``, ``n_tokens``, ``before`` (tokens that stand before it
-    in the file) and ``ids`` (little-endian 32-bit). A damaged record raises an error."""
+    in the file) and ``ids`` (little-endian 32-bit; null if not asked for). A damaged record raises an error."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -95,7 +95,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
                 data, offset, before, rows = content.as_py(), 0, 0, []
                 while offset < len(data):
                     doc_id, ids, after = unframe(data, offset)
-                    rows.append((path.as_py().rpartition("/")[2], offset, doc_id, len(ids), before, ids.tobytes()))
+                    rows.append((path.as_py().rpartition("/")[2], offset, doc_id, len(ids), before, ids.tobytes() if with_ids else None))
                     offset, before = after, before + len(ids)
                     if len(rows) == 1000 or offset == len(data):
                         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names)
@@ -110,7 +110,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
 def write_index(spark: SparkSession, folder: str, index: str) -> DataFrame:
     """Write where each record of a folder lies, as Parquet: ``file``, ``offset``, ``doc_id``, ``n_tokens`` and
     ``start``, the tokens that stand before it in all files. Returns the index."""
-    rows = read_records(spark, folder).drop("ids")
+    rows = read_records(spark, folder, with_ids=False).drop("ids")
     rows.write.parquet(f"{index}/by_file")
     rows = spark.read.parquet(f"{index}/by_file")
     sizes = rows.groupBy("file").agg(F.sum("n_tokens").alias("tokens"))  # one row per file
