@@ -42,6 +42,13 @@ def attribute_cases(hearings: DataFrame) -> DataFrame:
     return best.select("case_number", "w.judge", "w.hearing_count")
 
 
+def outcome_entries(missed: str = rules.MISSED_COURT_PROCEEDING, revoked_contains: str = rules.REVOKED_CONTAINS,
+                    revoked_prefix: str = rules.REVOKED_PREFIX) -> tuple[Column, Column]:
+    """Whether a docket entry records a missed court date, and whether a revoked release."""
+    p = F.col("proceeding")
+    return p == missed, p.contains(revoked_contains) | p.startswith(revoked_prefix)
+
+
 def case_outcome_flags(docket: DataFrame, missed: str = rules.MISSED_COURT_PROCEEDING,
                        revoked_contains: str = rules.REVOKED_CONTAINS,
                        revoked_prefix: str = rules.REVOKED_PREFIX) -> DataFrame:
@@ -52,9 +59,7 @@ def case_outcome_flags(docket: DataFrame, missed: str = rules.MISSED_COURT_PROCE
     are ORs, so re-delivered entries cannot change them and no
     de-duplication shuffle is needed.
     """
-    p = F.col("proceeding")
-    fta = F.coalesce(p == missed, F.lit(False))
-    rev = F.coalesce(p.contains(revoked_contains) | p.startswith(revoked_prefix), F.lit(False))
+    fta, rev = (F.coalesce(c, F.lit(False)) for c in outcome_entries(missed, revoked_contains, revoked_prefix))
     return (docket.select("case_number", fta.alias("fta"), rev.alias("revoked"))
             .groupBy("case_number").agg(F.bool_or("fta").alias("fta"), F.bool_or("revoked").alias("revoked")))
 
@@ -130,6 +135,19 @@ def calendar_roles(latest: DataFrame) -> DataFrame:
     return latest.select("judge", pt.alias("position_type"), (~F.col("ever_calendar")).alias("comparable"))
 
 
+def judged_cases(hearings: DataFrame, docket: DataFrame, cases: DataFrame, window_days: int = 365) -> DataFrame:
+    """Every attributed case with its judge and three flags: case_number, judge, fta, rearrest, revoked.
+
+    Only docket entries that set a flag are shuffled; the scan filters the others out.
+    """
+    missed, revoked = outcome_entries()
+    flags = case_outcome_flags(docket.where(missed | revoked))
+    per_case = (attribute_cases(hearings).join(flags, "case_number", "left")
+                .join(repeat_filings(cases, window_days), "case_number", "left"))
+    return per_case.select("case_number", "judge",
+                           *[F.coalesce(c, F.lit(False)).alias(c) for c in ("fta", "rearrest", "revoked")])
+
+
 def docket_scorecard(hearings: DataFrame, docket: DataFrame, cases: DataFrame, assignments: DataFrame,
                      min_cases: int = 25, window_days: int = 365,
                      default_court: str = "San Francisco Superior Court") -> DataFrame:
@@ -140,16 +158,11 @@ def docket_scorecard(hearings: DataFrame, docket: DataFrame, cases: DataFrame, a
     judge's latest department label.  Returns name, court, total_cases,
     fta_count, rearrest_count, revocation_count.
     """
-    attributed = attribute_cases(hearings)
-    flags = case_outcome_flags(docket)
-    repeats = repeat_filings(cases, window_days)
-    per_case = (attributed.join(flags, "case_number", "left")
-                .join(repeats, "case_number", "left"))
-    per_judge = (per_case.groupBy(F.col("judge").alias("name"))
+    per_judge = (judged_cases(hearings, docket, cases, window_days).groupBy(F.col("judge").alias("name"))
                  .agg(F.count(F.lit(1)).alias("total_cases"),
-                      F.count_if(F.coalesce("fta", F.lit(False))).alias("fta_count"),
-                      F.count_if(F.coalesce("rearrest", F.lit(False))).alias("rearrest_count"),
-                      F.count_if(F.coalesce("revoked", F.lit(False))).alias("revocation_count"))
+                      F.count_if("fta").alias("fta_count"),
+                      F.count_if("rearrest").alias("rearrest_count"),
+                      F.count_if("revoked").alias("revocation_count"))
                  .where(F.col("total_cases") >= min_cases))
     courts = latest_assignments(assignments).select(F.col("judge").alias("name"), "department_label")
     return (per_judge.join(courts, "name", "left")

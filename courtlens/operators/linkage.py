@@ -129,7 +129,7 @@ def opinion_mention_counts(judges: DataFrame, opinions: DataFrame,
 
 def people_registry_link(judges: DataFrame, people: DataFrame, registry: DataFrame) -> DataFrame:
     """Best registry person per judge: same surname, first name starting with
-    the judge's given name, a judicial post; a court in the judge's state
+    the judge's given name in any case, a judicial post; a court in the judge's state
     first (tier 1), then lowest id.  Also counts all candidates.
 
     Returns slug, pos, registry_id, candidates and the person fields.
@@ -144,7 +144,7 @@ def people_registry_link(judges: DataFrame, people: DataFrame, registry: DataFra
         F.filter("positions", lambda x: F.coalesce(x.getField("position_type") == "jud", F.lit(False)))
         .alias("jud"))
     cand = (j.join(p, F.col("reg_last") == F.col("name_last"), "inner")
-            .where(F.col("name_first").startswith(F.col("reg_first")))
+            .where(F.lower("name_first").startswith(F.lower("reg_first")))
             .withColumn("tier", F.when(F.exists("jud", lambda x: F.coalesce(
                 x.getField("court_full_name").contains(F.col("state_name")), F.lit(False))), 1).otherwise(2)))
     best = (cand.groupBy("slug", "pos")
@@ -274,6 +274,16 @@ def knowledge_base_link(judges: DataFrame, collapsed: DataFrame) -> DataFrame:
             .drop("kb_born", "kb_birthplace", "kb_education", "lookup_name"))
 
 
+def biography_page(enriched: DataFrame, excerpt_chars: int = 400) -> DataFrame:
+    """Birth year, time on the bench and a biography excerpt of judges with ``born``, ``date_start`` and ``bio``."""
+    start = F.col("date_start")
+    opening = r"(?i)^(?:appointed|elected|joined)\b\s*(?:(?:on|in)\b)?"
+    bench = F.when(start.rlike(opening), F.trim(F.regexp_replace(start, opening, ""))).otherwise(start)
+    excerpt = F.concat(F.substring("bio", 1, excerpt_chars), F.when(F.length("bio") > excerpt_chars, "…").otherwise(""))
+    return enriched.select("slug", "pos", "name", F.when(F.col("born").rlike("^[0-9]{4}"), F.substring("born", 1, 4)).alias("birth_year"),
+                           empty_to_null(bench).alias("bench_date"), empty_to_null(excerpt).alias("bio_excerpt"))
+
+
 def enrichment_coverage(judges: DataFrame, entries: DataFrame, dir_linked: DataFrame,
                         kb_linked: DataFrame) -> DataFrame:
     """Judges, bios found, directory matches, knowledge-base changes, their

@@ -251,21 +251,51 @@ def versus_average(judges: DataFrame) -> DataFrame:
             .select("slug", "pos", "d.metric", "d.dev_pct", "d.concerning", "d.class"))
 
 
-def rate_contrast(judges: DataFrame, min_cases: int = 100, min_judges: int = 3) -> DataFrame:
-    """Lowest- and highest-rate busy judges and their pooled rate, per eligible city."""
+def contrasted_judges(judges: DataFrame, min_cases: int = 100, min_judges: int = 3) -> DataFrame:
+    """Per eligible city the busy judges with the lowest and highest rearrest rate, and the sums of all busy ones."""
     g = judges.where(F.col("metric_labels").isNotNull() & rearrest_eligible(F.col("metric_labels"))
                      & (F.col("total_cases") >= min_cases)) \
         .withColumn("rate", F.col("rearrest_count") / F.col("total_cases"))
+    judge = ["pos", "rate", "name", "court", "rearrest_count", "total_cases"]
     return (g.groupBy("slug")
             .agg(F.count(F.lit(1)).alias("group_size"),
-                 F.min_by(F.struct("pos", "rate"), F.struct("rate", "pos")).alias("lo"),
-                 F.max_by(F.struct("pos", "rate"), F.struct("rate", "pos")).alias("hi"),
-                 (F.sum("rearrest_count") / F.sum("total_cases")).alias("pooled_rate"))
-            .where(F.col("group_size") >= min_judges)
+                 F.min_by(F.struct(*judge), F.struct("rate", "pos")).alias("lo"),
+                 F.max_by(F.struct(*judge), F.struct("rate", "pos")).alias("hi"),
+                 F.sum("rearrest_count").alias("rearrest_count"), F.sum("total_cases").alias("total_cases"))
+            .where(F.col("group_size") >= min_judges))
+
+
+def rate_contrast(judges: DataFrame, min_cases: int = 100, min_judges: int = 3) -> DataFrame:
+    """Lowest- and highest-rate busy judges and their pooled rate, per eligible city."""
+    return (contrasted_judges(judges, min_cases, min_judges)
+            .withColumn("pooled_rate", F.col("rearrest_count") / F.col("total_cases"))
             .select("slug", "group_size", F.col("lo.pos").alias("low_pos"), F.col("lo.rate").alias("low_rate"),
                     F.col("hi.pos").alias("high_pos"), F.col("hi.rate").alias("high_rate"), "pooled_rate"))
 
 
+def rate_contrast_report(judges: DataFrame, min_cases: int = 100, min_judges: int = 3) -> DataFrame:
+    """The contrast of each city in words: a row each for the lowest, average and highest rearrest rate.
+
+    Tiers and roundings compare whole numbers, so that a rate on a limit or a half is placed exactly.
+    """
+    none = F.lit(None).cast("string")
+    roles = F.array(*[
+        F.struct(F.lit(role).alias("role"), name.alias("name"), court.alias("court"), hits.alias("hits"), n.alias("n"))
+        for role, name, court, hits, n in (
+            ("lowest", F.col("lo.name"), F.col("lo.court"), F.col("lo.rearrest_count"), F.col("lo.total_cases")),
+            ("average", none, none, F.col("rearrest_count"), F.col("total_cases")),
+            ("highest", F.col("hi.name"), F.col("hi.court"), F.col("hi.rearrest_count"), F.col("hi.total_cases")))])
+    tier = F.when(F.expr("100 * hits > 25 * n"), "red").when(F.expr("100 * hits > 12 * n"), "orange").otherwise("green")
+    tenths, whole = F.expr("(2000 * hits + n) div (2 * n)"), F.expr("(200 * hits + n) div (2 * n)")
+    percent = F.when(F.expr("100 * hits < 5 * n"), F.format_string("%d.%d%%", F.floor(tenths / 10), tenths % 10)) \
+        .otherwise(F.format_string("%d%%", whole))
+    per_100 = F.when(whole == 0, "fewer than 1 out of every 100") \
+        .otherwise(F.format_string("about %d out of every 100", whole))
+    return (contrasted_judges(judges, min_cases, min_judges).select("slug", F.inline(roles))
+            .select("slug", "role", "name", "court", tier.alias("tier"), percent.alias("percent"),
+                    per_100.alias("per_100")))
+
+
 def severity_bands(ranked: DataFrame) -> DataFrame:
     """Display tiers of national-ranking rows: score band, rank tier, rate
     tier and the rate as 'n out of every 100'."""

@@ -11,6 +11,9 @@ array grows with the refresh cadence, not with the data.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -84,6 +87,65 @@ def protective_merge(uploads: DataFrame, floor: float = rules.SHRINK_FLOOR,
     return fold_uploads(upload_summaries(uploads), floor, stale_days)
 
 
+def guarded_decisions(uploads: DataFrame, floor: float = rules.SHRINK_FLOOR, stale_days: int = rules.STALE_DAYS) -> DataFrame:
+    """What the guard of :func:`protective_merge` decided on each upload, and what its city then stored.
+
+    Each city's summaries pass in landing order through one task, which holds only the state and one batch of them.
+    """
+    rows = (uploads.select("slug", "landed_at", "upload_id", (F.col("status") == "failed").alias("failed"),
+                           judges_total(F.col("judges")).alias("new_cases"))
+            .repartition("slug").sortWithinPartitions("slug", "landed_at", "upload_id"))
+
+    def decide(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        city, stored, fresh = None, 0, None
+        for batch in batches:
+            out = []
+            for r in batch.itertuples(index=False):
+                if r.slug != city:
+                    city, stored, fresh = r.slug, 0, None
+                kept = stored > 0 and (r.failed or r.new_cases < floor * stored)
+                before, stored = stored, stored if kept else r.new_cases
+                replaced = not kept and r.new_cases > 0
+                fresh = r.landed_at if replaced else fresh
+                out.append((r.upload_id, r.slug, r.landed_at, before, r.new_cases, not kept, stored, fresh, replaced))
+            yield pd.DataFrame(out, columns=names)
+
+    names = ["upload_id", "slug", "landed_at", "old_cases", "new_cases", "accepted", "stored_cases", "last_fresh_data",
+             "replaced"]
+    decided = rows.mapInPandas(decide, "upload_id long, slug string, landed_at timestamp, old_cases long, new_cases long, "
+                                       "accepted boolean, stored_cases long, last_fresh_data timestamp, replaced boolean")
+    is_stale = ~F.col("replaced") & stale(F.col("last_fresh_data"), F.col("landed_at"), stale_days)
+    return decided.withColumn("is_stale", is_stale).drop("replaced")
+
+
+def accepted_snapshots(uploads: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Per city the judges and total of the last accepted upload."""
+    last = (decisions.where("accepted").groupBy("slug")
+            .agg(F.max_by(F.struct("upload_id", "stored_cases", "last_fresh_data"), F.struct("landed_at", "upload_id")).alias("a"))
+            .select("a.*"))
+    return last.join(uploads.select("upload_id", "slug", "city", "state", "judges"), "upload_id")
+
+
+def city_versions(uploads: DataFrame, min_cases: int = 25) -> DataFrame:
+    """One version of a city per upload with a judge of at least ``min_cases`` cases: totals and those judges.
+
+    Totals and judges are one row, so a reader sees both or neither. Versions are numbered in landing order, from the
+    upload ids alone; the judge lists do not pass through the window.
+    """
+    judges = F.filter("judges", lambda j: F.coalesce(j["total_cases"] >= min_cases, F.lit(False)))
+    chosen = uploads.select("upload_id", "slug", "landed_at", judges.alias("judges")).where(F.size("judges") > 0)
+    order = Window.partitionBy("slug").orderBy("landed_at", "upload_id")
+    numbers = chosen.select("upload_id", F.row_number().over(order).cast("long").alias("version"))
+
+    def total(field):
+        zero = F.lit(0).cast("long")
+        return F.aggregate("judges", zero, lambda acc, j: acc + F.coalesce(j[field], zero))
+    return chosen.join(numbers, "upload_id").select(
+        "slug", "version", "upload_id", F.size("judges").cast("long").alias("judge_count"),
+        total("total_cases").alias("total_cases"), total("fta_count").alias("total_fta"),
+        total("rearrest_count").alias("total_rearrests"), total("revocation_count").alias("total_revocations"), "judges")
+
+
 def merged_snapshots(uploads: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(cities, judges) of the merged state: accepted judges and labels/stats
     from the uploads the fold points at.  Judges come back by equi-join on the

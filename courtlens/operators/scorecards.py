@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from courtlens import rules
 from courtlens.functions.names import title_name
 from courtlens.functions.strings import attach_scalar, is_blank, strip_ws
+from courtlens.sources.tables import METRIC_LABELS
 
 
 # --- New York arraignments -------------------------------------------------
@@ -251,6 +252,17 @@ def prosecutor_totals(records: DataFrame) -> DataFrame:
                  F.count_if(f["dismissed"]).alias("dismissed")))
 
 
+def outcome_feed_judges(feed: DataFrame, slug: str = "miami", city: str = "Miami", state: str = "Florida",
+                        court: str = "Circuit Court, Orange County, FL") -> DataFrame:
+    """Rows of a ready-made outcome feed as judges of a city, with its metric labels; all rows stay as they are."""
+    labels = F.struct(*[F.lit(v).alias(f.name) for v, f in zip(rules.CITY_METRIC_LABELS[slug], METRIC_LABELS.fields)])
+    return feed.select(F.concat(F.lit("cw-"), F.col("id").cast("string")).alias("id"), "name", F.lit(city).alias("city"),
+                       F.lit(state).alias("state"), F.lit(court).alias("court"), "total_cases",
+                       F.col("failure_to_appear_count").alias("fta_count"),
+                       F.col("new_arrest_count").alias("rearrest_count"), "revocation_count",
+                       labels.alias("metric_labels"))
+
+
 def allocate_evenly(roster: DataFrame, totals: DataFrame) -> DataFrame:
     """Spread city totals over the n roster judges as estimates.
 

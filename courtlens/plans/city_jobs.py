@@ -11,7 +11,7 @@ from courtlens.operators import ranking as R
 from courtlens.operators import refresh as M
 from courtlens.operators.incidents import FEED_CITY, FELONY_FEED
 from courtlens.sources.snapshots import registry, stored_judges, stored_snapshots
-from courtlens.session import shared_dir
+from courtlens.session import fresh_dir, shared_dir
 from courtlens.sources.tables import read_table
 
 FRESHNESS_NOW = "2025-01-01T00:00:00Z"
@@ -90,6 +90,11 @@ def rate_contrast(spark, root):
     return R.rate_contrast(judges_of(spark, root))
 
 
+def rate_contrast_report(spark, root):
+    """Each eligible city's lowest, average and highest rearrest rate in words."""
+    return R.rate_contrast_report(judges_of(spark, root))
+
+
 def profile_fields(spark, root):
     return R.profile_fields(judges_of(spark, root))
 
@@ -135,6 +140,23 @@ def snapshot_import(spark, root):
     return M.snapshot_import(_uploads(spark, root))
 
 
+def guarded_snapshot_import(spark, root, store_dir: str | None = None):
+    """Import every upload through the guard, store the cities' judges and totals, and return each decision."""
+    store_dir = store_dir or fresh_dir(spark, "guarded-import")
+    uploads = _uploads(spark, root)
+    M.guarded_decisions(uploads).write.parquet(f"{store_dir}/decisions")
+    decisions = spark.read.parquet(f"{store_dir}/decisions")
+    M.accepted_snapshots(uploads, decisions).write.parquet(f"{store_dir}/cities")
+    return decisions.drop("landed_at")
+
+
+def publish_city(spark, root, store_dir: str | None = None, min_cases: int = 25):
+    """Publish the judges of every upload with enough cases as versions of their city, and read the versions back."""
+    folder = f"{store_dir or fresh_dir(spark, 'published')}/city_versions"
+    M.city_versions(_uploads(spark, root), min_cases).write.parquet(folder)
+    return spark.read.parquet(folder).drop("judges")
+
+
 def new_city_stats(incidents: DataFrame) -> DataFrame:
     """City-wide stats per slug from the incident feeds; a zero count gives none."""
     counted = incidents.groupBy("feed").agg(F.count(F.lit(1)).alias("n"),

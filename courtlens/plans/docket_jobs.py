@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtlens.functions.strings import attach_scalar, valid_iso_date
+from courtlens.operators import comparisons as C
 from courtlens.operators import docket as D
 from courtlens.operators import scorecards as SC
 from courtlens.session import fresh_dir
@@ -23,6 +24,18 @@ def docket_scorecard(spark: SparkSession, root: str) -> DataFrame:
     return D.docket_scorecard(*docket_inputs(spark, root))
 
 
+def case_mix_adjusted_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Outcomes of each judge against what the types of the judge's cases lead one to expect."""
+    hearings, docket, cases, _ = docket_inputs(spark, root)
+    return C.case_mix_adjusted_rates(D.judged_cases(hearings, docket, cases), cases)
+
+
+def yearly_judge_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Whether outcomes of each judge's cases rise or fall over the filing years."""
+    hearings, docket, cases, _ = docket_inputs(spark, root)
+    return C.yearly_judge_trend(D.judged_cases(hearings, docket, cases), cases)
+
+
 def hearing_attribution(spark: SparkSession, root: str) -> DataFrame:
     return D.attribute_cases(read_table(spark, root, "hearing_calendar"))
 

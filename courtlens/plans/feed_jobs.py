@@ -11,6 +11,7 @@ from courtlens.operators import incidents as INC
 from courtlens.operators import scorecards as SC
 from courtlens.operators.docket import valid_hearing
 from courtlens.plans.docket_jobs import docket_scorecard
+from courtlens.session import fresh_dir
 from courtlens.sources.snapshots import stored_judges
 from courtlens.sources.tables import read_table
 
@@ -57,6 +58,13 @@ def prosecutor_even_allocation(spark: SparkSession, root: str) -> DataFrame:
                                                      "revocation_count", "is_estimate")
 
 
+def miami_outcome_feed(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
+    """Store Miami's ready-made outcome counts as judges with the city's metric labels, and return the judges."""
+    folder = f"{store_dir or fresh_dir(spark, 'miami')}/judges"
+    SC.outcome_feed_judges(read_table(spark, root, "judge_outcome_feed")).write.parquet(folder)
+    return spark.read.parquet(folder).drop("metric_labels")
+
+
 def citywide_counts(spark: SparkSession, root: str) -> DataFrame:
     return INC.citywide_counts(read_table(spark, root, "incidents"))
 

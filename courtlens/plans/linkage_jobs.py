@@ -96,6 +96,11 @@ def enrich_biographies(judges: DataFrame, people: DataFrame, pages: DataFrame, b
     return step3.withColumnRenamed("changed", "kb_changed")
 
 
+def judge_biography_page(spark, root):
+    """The biography shown on a city page for every stored judge."""
+    return LK.biography_page(biography_enrichment(spark, root))
+
+
 def biography_enrichment(spark, root):
     out = enrich_biographies(_judges(spark, root), read_table(spark, root, "people_registry"),
                              read_table(spark, root, "court_pages"), read_table(spark, root, "kb_bindings"),

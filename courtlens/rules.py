@@ -107,6 +107,8 @@ CITY_METRIC_LABELS = {
                 "Conviction rate", "Not guilty rate", True, True, False),
     "atlanta": ("Pending Cases", "Transferred", "No Outcome Filed", "Pending backlog",
                 "Transferred to another court", "No outcome reported", True, False, False),
+    "miami": ("Missed Court", "Rearrested", "Release Revoked", "Missed Court", "Rearrested", "Release Revoked",
+              True, True, True),
 }
 
 # Score and display thresholds.

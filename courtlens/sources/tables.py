@@ -54,6 +54,8 @@ SCHEMAS: dict[str, T.StructType] = {
                            ("birthplaceLabel", S), ("educationLabel", S)),
     "court_pages": _schema(("page_id", L), ("url", S), ("fetched_at", TS), ("html", S)),
     "opinions": _schema(("doc_id", L), ("court", S), ("decided", S), ("text", S)),
+    "judge_outcome_feed": _schema(("id", L), ("name", S), ("total_cases", L), ("failure_to_appear_count", L),
+                                  ("new_arrest_count", L), ("revocation_count", L)),
     "snapshot_uploads": _schema(("upload_id", L), ("slug", S), ("city", S), ("state", S), ("source", S),
                                 ("snapshot_at", TS), ("landed_at", TS), ("last_fresh_data", TS), ("status", S),
                                 ("total_cases", L), ("total_fta", L), ("total_rearrests", L),
