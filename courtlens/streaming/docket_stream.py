@@ -3,8 +3,8 @@
 Both read landed Parquet files of their table as a file stream and keep the
 running per-key values in Structured Streaming state (checkpointed, so a
 restart resumes where the last committed batch ended).  Each micro-batch
-emits only the keys whose values changed (update mode) and upserts them into
-a bucketed table on shared storage.
+emits only the keys whose values changed (update mode) and adds them to a
+change table on shared storage.
 """
 
 from __future__ import annotations
@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from courtlens import rules
 from courtlens.operators.docket import valid_hearing
 from courtlens.sources.tables import SCHEMAS
-from courtlens.streaming.store import (DEFAULT_BUCKETS, bucket_of, read_bucketed, read_if_exists,
-                                       replace_buckets, upsert_buckets)
+from courtlens.streaming.store import append_changes, current_rows
 
 
 def landed_stream(spark: SparkSession, table: str, landing_dir: str,
@@ -53,24 +52,24 @@ def flag_updates(entries: DataFrame) -> DataFrame:
 
 
 def run_docket_flags(spark: SparkSession, landing_dir: str, store_dir: str, checkpoint_dir: str,
-                     max_files_per_trigger: int | None = None, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every docket file landed so far and return the stored flags table.
 
-    Changed cases of each batch are upserted by case_number into
+    The new flags of the cases that a batch changed are added to
     ``store_dir``; running again with the same checkpoint picks up only
     files landed since.
     """
     updates = flag_updates(landed_stream(spark, "docket_entries", landing_dir, max_files_per_trigger))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        upsert_buckets(spark, batch, store_dir, ["case_number"], buckets)
+        append_changes(batch, store_dir, ["case_number"], batch_id)
 
     _run(updates.writeStream.outputMode("update").foreachBatch(publish), checkpoint_dir)
     return stored_flags(spark, store_dir)
 
 
 def stored_flags(spark: SparkSession, store_dir: str) -> DataFrame:
-    t = read_bucketed(spark, store_dir)
+    t = current_rows(spark, store_dir, ["case_number"])
     if t is None:
         return spark.createDataFrame([], "case_number string, fta boolean, revoked boolean")
     return t.select("case_number", "fta", "revoked")
@@ -96,35 +95,20 @@ def winners(pairs: DataFrame) -> DataFrame:
 
 
 def run_hearing_attribution(spark: SparkSession, landing_dir: str, store_dir: str, checkpoint_dir: str,
-                            max_files_per_trigger: int | None = None,
-                            buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep each case's attributed judge current as hearing files land.
 
-    Per batch, changed (case, judge) counts are upserted into
-    ``store_dir/pairs``; the cases of the touched buckets are then
-    re-attributed from their full pair counts and those buckets of
-    ``store_dir/attribution`` are replaced.  Both tables are bucketed by
-    case_number, so a case and all its pairs live in the same bucket.
+    Each batch adds the new counts of its (case, judge) pairs to ``store_dir``.
+    The judge of a case follows from its latest counts when the table is read,
+    so a batch neither reads nor rewrites earlier cases.
     """
     updates = pair_count_updates(landed_stream(spark, "hearing_calendar", landing_dir, max_files_per_trigger))
-    pairs_dir, attribution_dir = f"{store_dir}/pairs", f"{store_dir}/attribution"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            touched = [r[0] for r in batch.select(bucket_of(["case_number"], buckets).alias("b"))
-                       .distinct().collect()]
-            if not touched:
-                return
-            upsert_buckets(spark, batch, pairs_dir, ["case_number", "judge"], buckets, ["case_number"])
-            pairs = read_if_exists(spark, pairs_dir).where(F.col("bucket").isin(touched))
-            fresh = winners(pairs).withColumn("bucket", bucket_of(["case_number"], buckets))
-            replace_buckets(spark, fresh, attribution_dir, touched)
-        finally:
-            batch.unpersist()
+        append_changes(batch, store_dir, ["case_number", "judge"], batch_id)
 
     _run(updates.writeStream.outputMode("update").foreachBatch(publish), checkpoint_dir)
-    t = read_bucketed(spark, attribution_dir)
-    if t is None:
+    pairs = current_rows(spark, store_dir, ["case_number", "judge"])
+    if pairs is None:
         return spark.createDataFrame([], "case_number string, judge string, hearing_count bigint")
-    return t.select("case_number", "judge", "hearing_count")
+    return winners(pairs)

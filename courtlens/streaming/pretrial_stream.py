@@ -2,7 +2,7 @@
 
 The per-name counters live in Structured Streaming state.  Each batch emits
 the names whose counts changed; names that have reached the minimum are
-upserted by name into the published table, the rest stay in state until
+added to the published change table, the rest stay in state until
 they do.  Counts only grow, so a published judge is never withdrawn.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from courtlens.operators.scorecards import pretrial_rows
 from courtlens.streaming.docket_stream import _run, landed_stream
-from courtlens.streaming.store import DEFAULT_BUCKETS, read_bucketed, upsert_buckets
+from courtlens.streaming.store import append_changes, current_rows
 
 
 def scorecard_updates(arraignments: DataFrame, preset: str = "reference") -> DataFrame:
@@ -26,16 +26,15 @@ def scorecard_updates(arraignments: DataFrame, preset: str = "reference") -> Dat
 
 
 def run_pretrial_scorecard(spark: SparkSession, landing_dir: str, store_dir: str, checkpoint_dir: str,
-                           min_cases: int = 10, max_files_per_trigger: int | None = None,
-                           buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                           min_cases: int = 10, max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every arraignment file landed so far; return the published scorecard."""
     updates = scorecard_updates(landed_stream(spark, "arraignments", landing_dir, max_files_per_trigger))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        upsert_buckets(spark, batch.where(F.col("total_cases") >= min_cases), store_dir, ["name"], buckets)
+        append_changes(batch.where(F.col("total_cases") >= min_cases), store_dir, ["name"], batch_id)
 
     _run(updates.writeStream.outputMode("update").foreachBatch(publish), checkpoint_dir)
-    t = read_bucketed(spark, store_dir)
+    t = current_rows(spark, store_dir, ["name"])
     if t is None:
         return spark.createDataFrame([], "name string, total_cases bigint, fta_count bigint, "
                                          "rearrest_count bigint, revocation_count bigint")

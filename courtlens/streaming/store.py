@@ -2,11 +2,12 @@
 
 Two layouts, both plain Parquet on shared storage:
 
-* **Bucketed upsert tables.** Rows carry ``bucket = pmod(xxhash64(key), B)``
-  and the table is partitioned by it.  An upsert rewrites only the buckets its
-  changed keys fall in (dynamic partition overwrite), so the cost of a batch
-  grows with the batch, not with the table.  Rows are absolute values, never
-  deltas, so replaying a batch after a restart writes the same rows again.
+* **Change tables.** Each micro-batch adds a folder with the new values of the
+  keys it changed, and then a commit marker. Readers take the latest committed
+  value of each key. A batch costs what it holds, whatever the table's size, and
+  nothing that was committed is ever rewritten, so a stop at any point loses no
+  row: the batch is handed out again and written whole. Every so many batches
+  the current rows are merged into one folder, which readers start from.
 * **Versioned folders.** Small tables that are replaced whole (one row per
   city) are written to ``v=<batch id>`` and readers take the newest committed
   version, so a half-written version is never read and a replayed batch
@@ -16,16 +17,11 @@ Two layouts, both plain Parquet on shared storage:
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtlens.session import shared_dir
-
-DEFAULT_BUCKETS = 64
-
-
-def bucket_of(keys: list[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+#: Batches after which the changes so far are merged.
+MERGE_EVERY = 50
 
 
 def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
@@ -39,52 +35,37 @@ def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | N
         raise
 
 
-def upsert_buckets(spark: SparkSession, changed: DataFrame, path: str, keys: list[str],
-                   buckets: int = DEFAULT_BUCKETS, bucket_keys: list[str] | None = None) -> None:
-    """Replace the rows of ``changed`` (by ``keys``) in the bucketed table at ``path``.
+def newest_version(spark: SparkSession, path: str) -> int | None:
+    """Number of the newest committed version of the table at ``path``."""
+    commits = read_if_exists(spark, f"{path}/commits")
+    return None if commits is None else commits.agg(F.max("version")).first()[0]
 
-    Rows are bucketed by ``bucket_keys`` (default ``keys``), which must be a
-    subset of ``keys``, so that rows of one group can share a bucket.
 
-    Only touched buckets are read and rewritten.  Their bucket numbers (at most
-    ``buckets`` small integers) are the one thing collected to the driver, so
-    the scan is pruned to those partition folders.  The merged rows are
-    checkpointed to shared storage before the overwrite, because the write
-    replaces the very files the merge reads.
+def append_changes(changed: DataFrame, path: str, keys: list[str], batch: int, merge_every: int = MERGE_EVERY) -> None:
+    """Add the rows of one batch, each the whole new value of its ``keys``, to the change table at ``path``.
+
+    A batch that was committed before a stop and is handed out again holds the same rows and is left as it is.
     """
-    shared_dir(spark)
-    changed = changed.withColumn("bucket", bucket_of(bucket_keys or keys, buckets))
-    existing = read_if_exists(spark, path)
-    if existing is None:
-        changed.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
-        return
-    touched = [r[0] for r in changed.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    old = existing.where(F.col("bucket").isin(touched))
-    merged = (old.join(changed.select(*keys), keys, "left_anti")
-              .unionByName(changed.select(*old.columns)))
-    merged = merged.checkpoint(eager=True)
-    (merged.repartition("bucket").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path))
-
-
-def replace_buckets(spark: SparkSession, rows: DataFrame, path: str, touched: list[int]) -> None:
-    """Overwrite the given buckets of ``path`` with ``rows`` (which carry ``bucket``)."""
-    shared_dir(spark)
-    if read_if_exists(spark, path) is None:
-        rows.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
-        return
-    if not touched:
-        return
-    rows = rows.checkpoint(eager=True)
-    (rows.repartition("bucket").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path))
-
-
-def read_bucketed(spark: SparkSession, path: str) -> DataFrame | None:
-    t = read_if_exists(spark, path)
-    return None if t is None else t.drop("bucket")
+    spark = changed.sparkSession
+    newest = newest_version(spark, path)
+    if newest is None or batch > newest:
+        write_version(changed, path, batch)
+    if batch % merge_every == merge_every - 1:
+        write_version(current_rows(spark, path, keys), f"{path}/merged", batch)
+
+
+def current_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame | None:
+    """The latest committed value of every key of a change table, or None when nothing has been committed."""
+    newest = newest_version(spark, path)
+    if newest is None:
+        return None
+    merged = newest_version(spark, f"{path}/merged")
+    rows = spark.read.parquet(f"{path}/data").where(F.col("v") <= newest)
+    if merged is not None:
+        earlier = spark.read.parquet(f"{path}/merged/data/v={merged}").withColumn("v", F.lit(merged))
+        rows = rows.where(F.col("v") > merged).unionByName(earlier)
+    values = [c for c in rows.columns if c not in (*keys, "v")]
+    return (rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "v").alias("latest")).select(*keys, "latest.*"))
 
 
 def write_version(df: DataFrame, path: str, version: int) -> None:
@@ -101,10 +82,5 @@ def write_version(df: DataFrame, path: str, version: int) -> None:
 
 def latest_version(spark: SparkSession, path: str) -> DataFrame | None:
     """The newest committed version of a versioned table, or None."""
-    commits = read_if_exists(spark, f"{path}/commits")
-    if commits is None:
-        return None
-    newest = commits.agg(F.max("version")).collect()[0][0]
-    if newest is None:
-        return None
-    return spark.read.parquet(f"{path}/data/v={newest}")
+    newest = newest_version(spark, path)
+    return None if newest is None else spark.read.parquet(f"{path}/data/v={newest}")

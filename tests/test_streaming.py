@@ -12,6 +12,7 @@ from courtlens.sources.tables import read_table
 from courtlens.streaming.docket_stream import run_docket_flags, run_hearing_attribution
 from courtlens.streaming.pretrial_stream import run_pretrial_scorecard
 from courtlens.streaming.refresh_stream import run_refresh_stream
+from courtlens.streaming.store import append_changes, current_rows
 
 
 def _rows(df, *cols):
@@ -40,7 +41,7 @@ def _run_twice(spark, table_df, order_col, scratch, runner, **kw):
 def test_docket_flags_stream_equals_batch(spark, data_dir, scratch):
     entries = read_table(spark, f"{data_dir}/sf0.001", "docket_entries")
     entries = entries.unionByName(entries.limit(50))            # re-delivered entries
-    first, again = _run_twice(spark, entries, "recorded_at", scratch, run_docket_flags, buckets=8)
+    first, again = _run_twice(spark, entries, "recorded_at", scratch, run_docket_flags)
     want = _rows(case_outcome_flags(entries), "case_number", "fta", "revoked")
     assert _rows(first, "case_number", "fta", "revoked") == want
     assert _rows(again, "case_number", "fta", "revoked") == want
@@ -48,7 +49,7 @@ def test_docket_flags_stream_equals_batch(spark, data_dir, scratch):
 
 def test_hearing_attribution_upsert_equals_batch(spark, data_dir, scratch):
     hearings = read_table(spark, f"{data_dir}/sf0.001", "hearing_calendar")
-    first, again = _run_twice(spark, hearings, "hearing_start", scratch, run_hearing_attribution, buckets=8)
+    first, again = _run_twice(spark, hearings, "hearing_start", scratch, run_hearing_attribution)
     want = _rows(attribute_cases(hearings), "case_number", "judge", "hearing_count")
     assert _rows(first, "case_number", "judge", "hearing_count") == want
     assert _rows(again, "case_number", "judge", "hearing_count") == want
@@ -70,3 +71,33 @@ def test_refresh_stream_equals_fold(spark, data_dir, scratch):
     assert _rows(again, *cols) == want
     alerts = dict(_rows(drop_alerts(uploads).groupBy("slug").agg(F.count_if("alert").alias("n")), "slug", "n"))
     assert {r["slug"]: r["alert_count"] for r in first.collect()} == {s: alerts.get(s, 0) for s, *_ in want}
+
+
+def test_a_stop_inside_a_write_loses_no_row(spark, scratch):
+    def batch(*rows):
+        return spark.createDataFrame(rows, "k string, n long")
+
+    def now():
+        return _rows(current_rows(spark, scratch, ["k"]), "k", "n")
+    append_changes(batch(("a", 1), ("b", 1)), scratch, ["k"], 0, merge_every=3)
+    batch(("a", 2)).write.parquet(f"{scratch}/data/v=1")           # half of batch 1, without its commit marker
+    assert now() == [("a", 1), ("b", 1)]
+    append_changes(batch(("a", 2), ("c", 1)), scratch, ["k"], 1, merge_every=3)   # handed out again
+    assert now() == [("a", 2), ("b", 1), ("c", 1)]
+    append_changes(batch(("b", 3)), scratch, ["k"], 2, merge_every=3)             # merged after this one
+    append_changes(batch(("c", 4)), scratch, ["k"], 3, merge_every=3)
+    assert now() == [("a", 2), ("b", 3), ("c", 4)]
+
+
+def test_late_uploads_correct_the_alerts_of_earlier_batches(spark, data_dir, scratch):
+    """Days 0 and 2 land before day 1; whatever the split, the count is that of all uploads in order."""
+    uploads = read_table(spark, f"{data_dir}/sf0.001", "snapshot_uploads")
+    one = uploads.where("status = 'ok' and size(judges) > 0").limit(1)
+    days = [one.withColumns({"upload_id": F.lit(day).cast("long"), "total_cases": F.lit(cases).cast("long"),
+                             "landed_at": F.timestamp_add("DAY", F.lit(day), F.to_timestamp(F.lit("2024-01-01")))})
+            for day, cases in enumerate((1000, 500, 400))]
+    landing, store, ckpt = (os.path.join(scratch, x) for x in ("landing", "store", "ckpt"))
+    days[0].unionByName(days[2]).write.parquet(landing)
+    assert run_refresh_stream(spark, landing, store, ckpt).first()["alert_count"] == 1
+    days[1].write.mode("append").parquet(landing)
+    assert run_refresh_stream(spark, landing, store, ckpt).first()["alert_count"] == 1    # day 1 alerts, day 2 no longer
