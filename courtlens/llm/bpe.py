@@ -154,10 +154,16 @@ class Codec:
         return token[order], word[order]
 
     def split_words(self, chunks: list[str]) -> tuple[list[bytes], np.ndarray]:
-        """Words of all chunks, and the number of the chunk that each word belongs to."""
-        # Only letters, as most chunks are: one word.
-        found = [[" " + c] if c.isalpha() else self.words.findall(c[1:] if c[0] == " " else " " + c) for c in chunks]
-        return [w.encode() for ws in found for w in ws], np.repeat(np.arange(len(chunks)), [len(ws) for ws in found])
+        """Words of all chunks, and the number of the chunk that each word belongs to.
+
+        Chunks that follow a space come first, and are split as one text: each begins with the word that takes its space.
+        """
+        following = next((i for i, c in enumerate(chunks) if c[0] == " "), len(chunks))
+        words = self.words.findall(" " + " ".join(chunks[:following])) if following else []
+        chunk = np.cumsum(np.fromiter((w[0] == " " and len(w) > 1 and not w[1].isspace() for w in words), np.int64, len(words))) - 1
+        first = [self.words.findall(c[1:]) for c in chunks[following:]]
+        chunk = np.concatenate([chunk, np.repeat(np.arange(following, len(chunks)), [len(ws) for ws in first])])
+        return [w.encode() for w in chain(words, *first)], chunk
 
     def propose(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Greedy longest match: tokens, and the number of the word that each belongs to."""
@@ -208,7 +214,7 @@ class Codec:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit numbers."""
         parts = [[r if r in self.added else self.chunks(r) for r in self.runs(t)] for t in texts]
-        new = list(set().union(*(p[1] for text in parts for p in text if isinstance(p, tuple))))
+        new = sorted(set().union(*(p[1] for text in parts for p in text if isinstance(p, tuple))), key=lambda c: c[0] == " ")
         if new:
             self.learn(new)
 
