@@ -1,6 +1,7 @@
 """Approximate nearest neighbours by an inverted index with adaptive dimension scans.
 
-Vectors are sorted into lists by their nearest centroid. A query scans the lists with the nearest centroids. Vectors are
+Vectors are sorted into lists by their nearest centroid. A query scans the lists with the nearest centroids, as many as
+sampled queries need to meet their neighbours: few if the vectors form clusters, most if they do not. Vectors are
 rotated at random, so that the first dimensions tell what the full distance is likely to be: after each block of columns
 a hypothesis test drops the candidates that are almost surely farther than the best found so far.
 """
@@ -19,8 +20,9 @@ from pyspark.sql import functions as F
 #: Rows that the centroids are fitted to, at most; all rows are indexed.
 FITTED_ROWS = 20_000
 MOST_LISTS = 2_000
-#: Share of the lists that a query scans.
-SCANNED_SHARE = 0.25
+#: Share of the true neighbours that the scanned lists must hold, and the queries that it is measured on, at most.
+LISTED_NEIGHBOURS = 0.97
+MEASURED_QUERIES = 500
 #: Vectors and queries that one task compares at once; larger lists are split.
 BLOCK_ROWS = 20_000
 #: Columns added between two tests, and how many deviations from its expectation a candidate gets before it is dropped.
@@ -54,6 +56,22 @@ def fit_centroids(sample: np.ndarray, lists: int, rounds: int = 8) -> np.ndarray
     return centroids
 
 
+def lists_needed(queries: np.ndarray, query_ids: np.ndarray, sample: np.ndarray, ids: np.ndarray, centroids: np.ndarray, k: int) -> int:
+    """How many of its nearest lists a query must scan to meet LISTED_NEIGHBOURS of its ``k`` nearest vectors in the sample.
+
+    In the whole table the neighbours are closer than in a sample, and so are their lists.
+    """
+    own = np.concatenate([squared_distances(sample[i : i + 1000], centroids).argmin(1) for i in range(0, len(sample), 1000)])
+    places = []
+    for query, one in zip(queries, query_ids, strict=True):
+        others = np.flatnonzero(ids != one)
+        near = others[np.argsort(((sample[others] - query) ** 2).sum(1), kind="stable")[:k]]
+        order = np.argsort(squared_distances(query[None], centroids)[0])
+        places.append(np.argsort(order)[own[near]])
+    places = np.sort(np.concatenate(places)) if places else np.array([], int)
+    return int(places[ceil(len(places) * LISTED_NEIGHBOURS) - 1]) + 1 if len(places) else 1
+
+
 def rotation(size: int) -> np.ndarray:
     return np.linalg.qr(np.random.default_rng(1).standard_normal((size, size)))[0]
 
@@ -94,8 +112,14 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, vec_id: str = "vec_id"
     if sizes is None:
         return empty
     rows = rows.filter(F.size("vector") == sizes["size"])
-    sample = rows.orderBy(F.xxhash64("id"), "id").limit(FITTED_ROWS).select("vector").toArrow()
-    centroids = fit_centroids(matrix(sample.column("vector").combine_chunks()), min(MOST_LISTS, isqrt(sizes["n"]) + 1))
+
+    def sampled(rows: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+        table = rows.orderBy(F.xxhash64("id"), "id").limit(most).select("id", "vector").toArrow()
+        return matrix(table.column("vector").combine_chunks()), table.column("id").to_numpy()
+
+    sample, sample_ids = sampled(rows, FITTED_ROWS)
+    centroids = fit_centroids(sample, min(MOST_LISTS, isqrt(sizes["n"]) + 1))
+    needed = lists_needed(*sampled(rows.filter("asks"), MEASURED_QUERIES), sample, sample_ids, centroids, k) if sizes["asking"] else 1
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -109,14 +133,14 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, vec_id: str = "vec_id"
     members = np.array([found.get(i, 0) for i in range(len(centroids))])
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The nearest lists of each query: the scanned share, and more if those hold too few vectors."""
+        """The nearest lists of each query: as many as needed, and more if those hold too few vectors."""
         for batch in batches:
             for start in range(0, len(batch), 1000):
                 part = batch.slice(start, 1000)
                 order = np.argsort(squared_distances(matrix(part.column("vector")), centroids), axis=1)
                 others = np.cumsum(members[order], axis=1) - part.column("copies").to_numpy()[:, None]
                 enough = (others < k).sum(1) + 1
-                lists = [o[: max(n, ceil(len(centroids) * SCANNED_SHARE))].tolist() for o, n in zip(order, enough.tolist(), strict=True)]
+                lists = [o[: max(n, needed)].tolist() for o, n in zip(order, enough.tolist(), strict=True)]
                 yield pa.RecordBatch.from_arrays([*part.columns[:2], pa.array(lists, pa.list_(pa.int32()))], ["id", "vector", "lists"])
 
     parts = F.array(*(F.lit(ceil(n / BLOCK_ROWS)) for n in members.tolist()))

@@ -143,6 +143,15 @@ def test_neighbours_recall(spark):
     assert neighbours.nearest(table.limit(0), F.lit(True), 10).count() == 0
 
 
+def test_neighbours_recall_without_clusters(spark):
+    vectors = np.random.default_rng(7).standard_normal((2000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {(r.query_id, r.vec_id) for r in neighbours.nearest(table, F.col("vec_id") % 20 == 0, 10).collect()}
+    true = {(q, int(i)) for q in range(0, 2000, 20) for i in np.argsort(((vectors - vectors[q]) ** 2).sum(1))[1:11]}
+    assert len(got) == len(true) and len(got & true) >= 0.9 * len(true)
+
+
 @pytest.mark.parametrize("n", [2, 5, 14, 30])
 def test_queries_over_few_vectors_find_as_many_as_there_are(spark, n):
     rows = [(i, [float(i * i), 1.0]) for i in range(n)] + [(0, [0.0, 1.0])] * 12  # the query is repeated
