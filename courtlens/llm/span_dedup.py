@@ -2,64 +2,68 @@
 
 from __future__ import annotations
 
-from itertools import groupby
+from collections.abc import Iterator
+from itertools import accumulate
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from courtlens.llm.columns import let
-
 #: A sentence with the white space after it; sentences in a row make up the whole text.
 SENTENCE = r"(?s).+?(?:[.!?]\s+|\n\s*|\z)"
 #: Sentences in a hashed span. Two, so that a passage of a few long sentences still holds whole spans.
 SPAN_SENTENCES = 2
 #: A sentence of so many words is also a span by itself.
 LONG_SENTENCE = 40
-#: Shortest stretch of repeated sentences that is removed, in words; shorter ones recur by chance or are set phrases.
-LEAST_WORDS = 25
+#: Equal words in a row that make a repeat; fewer recur by chance or are set phrases.
+LEAST_WORDS = 13
+#: Columns of a span beside the document's id.
+SPAN = [T.StructField("hash", T.LongType()), *(T.StructField(name, T.IntegerType()) for name in ("word", "at", "n"))]
 
 
-def spans(sentences: Column) -> Column:
-    """Spans of a text's sentences: hash, position of the first sentence, number of sentences."""
-    hashes = F.transform(sentences, lambda s: F.xxhash64(F.btrim(s, F.lit(" \t\n\r\f\u000b"))))
+def spans(sentences: list[str]) -> Iterator[tuple[int, int, int, int]]:
+    """Spans of a text's sentences: hash, position of the first hashed word, position of the first sentence, number of sentences.
 
-    def found(hashes: Column) -> Column:
-        runs = F.transform(
-            F.sequence(F.lit(1), F.size(hashes) - SPAN_SENTENCES + 1),
-            lambda i: F.struct(F.xxhash64(F.slice(hashes, i, SPAN_SENTENCES)).alias("hash"), i.alias("at"), F.lit(SPAN_SENTENCES).alias("n")),
-        )
-        long = F.filter(
-            F.transform(sentences, lambda s, i: F.when(n_words(s) >= LONG_SENTENCE, F.struct(F.get(hashes, i).alias("hash"), (i + 1).alias("at"), F.lit(1).alias("n")))),
-            lambda s: s.isNotNull(),
-        )
-        return F.when(F.size(hashes) >= SPAN_SENTENCES, F.concat(runs, long)).otherwise(long)
+    Passages are often copied from mid-sentence on. A span with fewer than LEAST_WORDS words is therefore hashed with
+    the words before it that make up the number, and with those after it.
+    """
+    from xxhash import xxh64_intdigest
 
-    return let(hashes, found)
+    split = [s.split() for s in sentences]
+    words = [w for s in split for w in s]
+    edges = [0, *accumulate(map(len, split))]
+    for at in range(len(split)):
+        for n in (1, SPAN_SENTENCES):
+            if at + n > len(split) or (n == 1 and len(split[at]) < LONG_SENTENCE):
+                continue
+            start, end = edges[at], edges[at + n]
+            for first, last in {(min(start, end - LEAST_WORDS), end), (start, max(end, start + LEAST_WORDS))}:
+                if first >= 0 and last <= len(words):
+                    yield xxh64_intdigest(" ".join(words[first:last])), first, at, n
 
 
-def n_words(text: Column) -> Column:
-    return F.regexp_count(text, F.lit(r"\S+"))
+def with_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = [(row, *span) for row, sentences in enumerate(batch.column(1).to_pylist()) for span in spans(sentences or [])]
+        row, hashes, first, at, n = zip(*found, strict=True) if found else ((),) * 5
+        numbers = [pa.array(np.array(hashes, np.uint64).view(np.int64)), *(pa.array(x, pa.int32()) for x in (first, at, n))]
+        yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row, pa.int64())), *numbers], ["_id", "hash", "word", "at", "n"])
 
 
 @F.pandas_udf(T.ArrayType(T.BooleanType()))
-def long_stretches(spans: pd.Series, words: pd.Series) -> pd.Series:
-    """For each sentence whether it lies in repeated spans that together have LEAST_WORDS words or more in a row."""
+def covered(spans: pd.Series, sentences: pd.Series) -> pd.Series:
+    """For each sentence of a text, by their number, whether it lies in a span."""
 
-    def one(spans: list, words: list) -> list[bool]:
-        inside = [False] * len(words)
+    def one(spans: list, sentences: int) -> list[bool]:
+        inside = [False] * sentences
         for span in spans:
-            inside[span["at"] - 1 : span["at"] - 1 + span["n"]] = [True] * span["n"]
-        start = 0
-        for repeated, stretch in groupby(inside):
-            end = start + len(list(stretch))
-            if repeated and sum(words[start:end]) < LEAST_WORDS:
-                inside[start:end] = [False] * (end - start)
-            start = end
+            inside[span["at"] : span["at"] + span["n"]] = [True] * span["n"]
         return inside
 
-    return pd.Series([None if s is None else one(s, w) for s, w in zip(spans, words, strict=True)])
+    return pd.Series([None if s is None else one(s, int(n)) for s, n in zip(spans, sentences, strict=True)])
 
 
 def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -72,13 +76,13 @@ def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
     docs = docs.drop("removed")
     split = F.regexp_extract_all(F.col(text), F.lit(SENTENCE), F.lit(0))
     named = docs.filter(F.col(doc_id).isNotNull()).select(F.col(doc_id).alias("_id"), split.alias("sentences"))
-    found = named.select("_id", F.inline(spans(F.col("sentences"))))
-    first = found.groupBy("hash").agg(F.min(F.struct("_id", "at")).alias("first"), F.count("*").alias("times")).filter("times > 1")
-    again = found.join(first.select("hash", "first"), "hash").filter(F.struct("_id", "at") > F.col("first"))
+    found = named.mapInArrow(with_spans, T.StructType([named.schema["_id"], *SPAN]))
+    first = found.groupBy("hash").agg(F.min(F.struct("_id", "word")).alias("first"), F.count("*").alias("times")).filter("times > 1")
+    again = found.join(first.select("hash", "first"), "hash").filter(F.struct("_id", "word") > F.col("first"))
     repeated = again.groupBy("_id").agg(F.collect_set(F.struct("at", "n")).alias("_spans"))
 
     joined = docs.join(repeated, F.col(doc_id) == F.col("_id"), "left").withColumn("_sentences", F.when(F.col("_spans").isNotNull(), split))
-    marked = joined.withColumn("_gone", F.when(F.col("_spans").isNotNull(), long_stretches("_spans", F.transform("_sentences", n_words))))
+    marked = joined.withColumn("_gone", F.when(F.col("_spans").isNotNull(), covered("_spans", F.size("_sentences"))))
     left = F.array_join(F.filter("_sentences", lambda s, i: ~F.get("_gone", i)), "")
     removed = F.coalesce(F.filter("_sentences", lambda s, i: F.get("_gone", i)), F.array().cast("array<string>"))
     rest = [F.when(F.col("_gone").isNotNull(), left).otherwise(F.col(text)).alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns]

@@ -77,6 +77,26 @@ def test_repeated_passages_go_after_their_first_document(spark):
         assert got[i].text == (text.replace(passage + " ", "") if i % 4 == 1 and 1 < i < 40 else text)
 
 
+@pytest.mark.parametrize("lengths", [(6, 16), (3, 4), (2, 3, 2)])
+def test_passages_copied_from_mid_sentence_lose_their_whole_sentences(spark, lengths):
+    words = iter(f"w{i}" for i in range(1000))
+
+    def some(n):
+        return " ".join(next(words) for _ in range(n))
+
+    whole = " ".join(f"{some(n)}." for n in lengths)
+    part = some(31)
+    rows = [(i, f"{some(9)}. {some(4)} {part}. {whole} {some(20)}.", "s") for i in range(3)]
+    got = {r.doc_id: r for r in span_dedup.drop_repeated_passages(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got[0].text == rows[0][1]
+    assert all(got[i].text == rows[i][1].replace(whole + " ", "") for i in (1, 2))
+
+
+def test_overlapping_spans_of_one_text_are_no_repeats(spark):
+    text = "One two three four. Five six seven eight nine. Ten eleven twelve thirteen. More words that end the text here."
+    assert [r.text for r in span_dedup.drop_repeated_passages(spark.createDataFrame([(1, text, "s")], DOCS)).collect()] == [text]
+
+
 def test_lines_on_many_pages_of_a_site_go(spark):
     rows = [(i, f"Menu\nown line {i}\n\nrare {i // 3}", f"site{i % 2}") for i in range(200)] + [(i, "Menu\nx", "small") for i in range(200, 203)]
     rows += [(300, None, None), (301, "", None)] + [(i, "copied page\nall alike", "site0") for i in range(400, 450)]
