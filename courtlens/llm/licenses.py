@@ -1,8 +1,8 @@
 """Licence notices in documents: a trained classifier of paragraphs, confirmed against templates.
 
 A logistic regression over hashed word n-grams tells the licence families and ordinary text apart. It is fitted to
-variations of the notices below and to a bounded sample of the corpus; how sure it must be is calibrated on another
-sample. A prediction counts if the paragraph also shares enough word pairs with a template of the family.
+variations of the notices below and to a bounded sample of the corpus; how sure it must be of each family is calibrated
+on other variations and another sample. A prediction counts if the paragraph also shares enough word pairs with a template of the family.
 """
 
 from __future__ import annotations
@@ -41,15 +41,17 @@ NOTICES = {
     "MPL": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
 }
 FAMILIES = sorted(NOTICES)
-UNKNOWN = float(len(FAMILIES))
+ORDINARY = float(len(FAMILIES))
 #: Hashed n-grams of one word and two words.
 HASHES = 1 << 12
 #: Paragraphs of the corpus that the classifier is fitted to, and as many that calibrate it, at most.
 SAMPLED_PARAGRAPHS = 2_000
-#: Least probability of a family, unless the calibration sample asks for more.
+#: Least probability of a family, unless the calibration asks for more.
 LEAST_PROBABILITY = 0.5
 #: Share of a template's word pairs or of the paragraph's that both must have.
 LEAST_SHARED = 0.5
+#: A line of the corpus with so many word pairs of a template, and the share above, is no ordinary text.
+LEAST_PAIRS = 2
 
 
 def words(text: Column) -> Column:
@@ -69,28 +71,48 @@ def hashed(paragraphs: DataFrame) -> DataFrame:
     return HashingTF(numFeatures=HASHES, inputCol="grams", outputCol="features").setBinary(True).transform(grams).drop("grams")
 
 
-def train(lines: DataFrame) -> tuple[LogisticRegressionModel, float]:
-    """Fit the classifier, and find the probability that it must give a family.
+def shared(paragraph: Column, template: Column) -> Column:
+    """Share of word pairs that two texts have in common, of the one with fewer."""
+    fewer = F.least(F.size(paragraph), F.size(template))
+    return F.when(fewer > 0, F.size(F.array_intersect(paragraph, template)) / fewer).otherwise(F.lit(0.0))
+
+
+def templates() -> Column:
+    """The word pairs of each notice of each family."""
+    return F.array(*(F.array(*(ngrams(words(F.lit(t)), 2) for t in NOTICES[f])) for f in FAMILIES))
+
+
+def resembles_notice(words: Column) -> Column:
+    def alike(pairs: Column) -> Column:
+        return F.exists(F.flatten(templates()), lambda t: (F.size(F.array_intersect(pairs, t)) >= LEAST_PAIRS) & (shared(pairs, t) >= LEAST_SHARED))
+
+    return let(ngrams(words, 2), alike)
 
-    ``lines`` has the columns ``doc_id``, ``line`` and ``text``. Ordinary text is a sample of those that name no licence.
+
+def train(lines: DataFrame) -> tuple[LogisticRegressionModel, list[float]]:
+    """Fit the classifier, and find the probability that it must give each family.
+
+    ``lines`` has the columns ``doc_id``, ``line`` and ``text``. Ordinary text is a sample of those that name no licence
+    and resemble no notice. A family must be as likely as the likeliest ordinary line, but no likelier than its own notices.
     """
     notices = lines.sparkSession.createDataFrame([(float(i), text) for i, f in enumerate(FAMILIES) for text in NOTICES[f]], "label double, text string")
-    # Variations leave out every seventh word, or none.
-    varied = notices.select("label", words(F.col("text")).alias("all"), F.explode(F.sequence(F.lit(0), F.lit(7))).alias("gap"))
-    varied = varied.select("label", F.filter("all", lambda w, i: i % 7 != F.col("gap")).alias("words"))
-    ordinary = lines.filter(~F.col("text").rlike("(?i)licen[sc]|copyright")).orderBy(F.xxhash64("doc_id", "line"), "text").limit(2 * SAMPLED_PARAGRAPHS)
-    sample = kept(ordinary.select(F.lit(UNKNOWN).alias("label"), words(F.col("text")).alias("words"), (F.col("line") % 2 == 0).alias("held")))
-    fitted = kept(varied.union(sample.filter(~F.col("held")).select("label", "words")).coalesce(1))  # a few thousand rows
-    model = LogisticRegression(regParam=1e-3, maxIter=40, family="multinomial").fit(hashed(fitted))
-    likeliest = F.array_max(F.slice(vector_to_array("probability"), 1, len(FAMILIES)))
-    highest = model.transform(hashed(sample.filter("held"))).agg(F.max(likeliest)).first()[0]
-    return model, max(LEAST_PROBABILITY, highest or 0.0)
 
+    def varied(step: int) -> DataFrame:
+        """Variations that leave out every ``step``-th word, or none."""
+        gaps = notices.select("label", words(F.col("text")).alias("all"), F.explode(F.sequence(F.lit(0), F.lit(step))).alias("gap"))
+        return gaps.select("label", F.filter("all", lambda w, i: i % step != F.col("gap")).alias("words"))
 
-def shared(paragraph: Column, template: Column) -> Column:
-    """Share of word pairs that two texts have in common, of the one with fewer."""
-    fewer = F.least(F.size(paragraph), F.size(template))
-    return F.when(fewer > 0, F.size(F.array_intersect(paragraph, template)) / fewer).otherwise(F.lit(0.0))
+    unnamed = lines.filter(~F.col("text").rlike("(?i)licen[sc]|copyright")).orderBy(F.xxhash64("doc_id", "line"), "text").limit(2 * SAMPLED_PARAGRAPHS)
+    sample = kept(unnamed.select(F.lit(ORDINARY).alias("label"), words(F.col("text")).alias("words"), (F.col("line") % 2 == 0).alias("held")))
+    sample = sample.filter(~resembles_notice(F.col("words")))
+    fitted = kept(varied(7).union(sample.filter(~F.col("held")).select("label", "words")).coalesce(1))  # a few thousand rows
+    model = LogisticRegression(regParam=1e-3, maxIter=40, family="multinomial").fit(hashed(fitted))
+
+    labelled = model.transform(hashed(varied(5).union(sample.filter("held").select("label", "words"))))
+    each = labelled.select("label", F.posexplode(vector_to_array("probability")).alias("family", "probability"))
+    ordinary, own = (F.when(F.col("label") == label, F.col("probability")) for label in (F.lit(ORDINARY), F.col("family")))
+    found = {r["family"]: r for r in each.groupBy("family").agg(F.max(ordinary).alias("ordinary"), F.min(own).alias("own")).collect()}  # one row per family
+    return model, [max(LEAST_PROBABILITY, min(found[i]["ordinary"] or 0.0, found[i]["own"])) for i in range(len(FAMILIES))]
 
 
 def find_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -105,12 +127,11 @@ def find_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     model, least = train(lines)
 
     own = ngrams(F.col("words"), 2)
-    templates = F.array(*(F.array(*(ngrams(words(F.lit(t)), 2) for t in NOTICES[f])) for f in FAMILIES))
     judged = model.transform(hashed(lines.select("doc_id", "line", words(F.coalesce("text", F.lit(""))).alias("words")))).select(
         "doc_id", "line", "words", F.col("prediction").cast("int").alias("family"), F.array_max(vector_to_array("probability")).alias("probability")
     )
-    likely = (F.col("family") < len(FAMILIES)) & (F.col("probability") > least)
-    closest = F.when(likely, let(own, lambda pairs: F.array_max(F.transform(F.get(templates, "family"), lambda t: shared(pairs, t)))))
+    likely = (F.col("family") < len(FAMILIES)) & (F.col("probability") >= F.get(F.array(*map(F.lit, least)), "family"))
+    closest = F.when(likely, let(own, lambda pairs: F.array_max(F.transform(F.get(templates(), "family"), lambda t: shared(pairs, t)))))
     notice = F.struct((F.col("line") + 1).alias("line"), F.get(F.array(*map(F.lit, FAMILIES)), "family").alias("family"), "probability", "shared")
     confirmed = judged.withColumn("shared", closest).select("doc_id", F.when(F.col("shared") >= LEAST_SHARED, notice).alias("notice"))
     found = confirmed.groupBy("doc_id").agg(F.sort_array(F.collect_set("notice")).alias("notices"))

@@ -108,3 +108,18 @@ def test_licence_notices_are_found_and_other_text_is_not(spark):
     found = {r.doc_id: r.licenses for r in licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert [found[1000 + i] for i in range(4)] == [[f] for f in named]
     assert len(found) == len(rows) and not any(v for k, v in found.items() if not 1000 <= k < 1004)
+
+
+def test_notices_without_the_word_licence_do_not_hide_others(spark):
+    # Made-up documents: prose, and many with the opening lines of licence texts.
+    rng = random.Random(8)
+    prose = ["\n".join(" ".join("".join(rng.choices("aeinorst", k=5)) for _ in range(12)) for _ in range(4)) for _ in range(90)]
+    named = {
+        "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met.",
+        "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+        "Apache": "Licensed under the Apache License, Version 2.0",
+    }
+    lines = [None, *named] * 20
+    rows = [(i, f"{text}\n{named[f]}" if f else text) for i, (text, f) in enumerate(zip(prose, lines, strict=False))]
+    found = {r.doc_id: r.licenses for r in licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i: [f] if f else [] for i, f in enumerate(lines)}
