@@ -3,6 +3,7 @@
 A logistic regression over hashed word n-grams tells the licence families and ordinary text apart. It is fitted to
 variations of the notices below and to a bounded sample of the corpus; how sure it must be of each family is calibrated
 on other variations and another sample. A prediction counts if the paragraph also shares enough word pairs with a template of the family.
+Other paragraphs that license something are reported as of an unknown family.
 """
 
 from __future__ import annotations
@@ -39,9 +40,27 @@ NOTICES = {
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction.",
     ],
     "MPL": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "all-rights-reserved": ["All rights reserved."],
 }
 FAMILIES = sorted(NOTICES)
-ORDINARY = float(len(FAMILIES))
+#: Notices of other licences, from which the classifier learns what does not tell a family.
+OTHER_NOTICES = [
+    "Licensed under the Eclipse Public License 2.0.",
+    "Released under the ISC License.",
+    "Released under the zlib License.",
+    "Released under the Artistic License 2.0.",
+    "Distributed under the Boost Software License, Version 1.0.",
+    "Licensed under the European Union Public Licence.",
+    "This work is licensed under the Open Database License.",
+    "This program is made available under the terms of the Academic Free License, version 3.",
+]
+OTHER, ORDINARY = float(len(FAMILIES)), float(len(FAMILIES) + 1)
+UNKNOWN = "unknown"
+#: What a paragraph says that puts a work under a licence, whichever it is.
+LICENSING = (
+    r"(?i)\blicen[sc]ed\s+(?:under|to\s+you)\b|\bpermission\s+is\s+(?:hereby\s+)?granted\b|\b(?:dedicated\s+to|released\s+into)\s+the\s+public\s+domain\b"
+    r"|\b(?:released|distributed|published|available|provided|offered|governed|covered|subject)\s+(?:under|by|to)\s[^.]{0,80}\blicen[sc]e\b"
+)
 #: Hashed n-grams of one word and two words.
 HASHES = 1 << 12
 #: Paragraphs of the corpus that the classifier is fitted to, and as many that calibrate it, at most.
@@ -95,7 +114,8 @@ def train(lines: DataFrame) -> tuple[LogisticRegressionModel, list[float]]:
     ``lines`` has the columns ``doc_id``, ``line`` and ``text``. Ordinary text is a sample of those that name no licence
     and resemble no notice. A family must be as likely as the likeliest ordinary line, but no likelier than its own notices.
     """
-    notices = lines.sparkSession.createDataFrame([(float(i), text) for i, f in enumerate(FAMILIES) for text in NOTICES[f]], "label double, text string")
+    known = [(float(i), text) for i, f in enumerate(FAMILIES) for text in NOTICES[f]]
+    notices = lines.sparkSession.createDataFrame([*known, *((OTHER, text) for text in OTHER_NOTICES)], "label double, text string")
 
     def varied(step: int) -> DataFrame:
         """Variations that leave out every ``step``-th word, or none."""
@@ -119,7 +139,8 @@ def find_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     """One row per document: ``doc_id``, ``licenses`` (families, sorted) and ``notices``.
 
     A notice has its ``line`` (from 1), ``family``, ``probability`` and ``shared``, the share of word pairs that it has in
-    common with the closest template. Documents without a notice, with a null text or an empty one have empty arrays.
+    common with the closest template. Lines that put a work under a licence of no known family have the family ``unknown``, and
+    neither probability nor share. Documents without a notice, with a null text or an empty one have empty arrays.
     Rows that repeat an id, and those without one, give one row with the notices of all. Other columns are ignored.
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
@@ -127,12 +148,14 @@ def find_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     model, least = train(lines)
 
     own = ngrams(F.col("words"), 2)
-    judged = model.transform(hashed(lines.select("doc_id", "line", words(F.coalesce("text", F.lit(""))).alias("words")))).select(
-        "doc_id", "line", "words", F.col("prediction").cast("int").alias("family"), F.array_max(vector_to_array("probability")).alias("probability")
+    judged = model.transform(hashed(lines.select("doc_id", "line", "text", words(F.coalesce("text", F.lit(""))).alias("words")))).select(
+        "doc_id", "line", "text", "words", F.col("prediction").cast("int").alias("family"), F.array_max(vector_to_array("probability")).alias("probability")
     )
     likely = (F.col("family") < len(FAMILIES)) & (F.col("probability") >= F.get(F.array(*map(F.lit, least)), "family"))
     closest = F.when(likely, let(own, lambda pairs: F.array_max(F.transform(F.get(templates(), "family"), lambda t: shared(pairs, t)))))
     notice = F.struct((F.col("line") + 1).alias("line"), F.get(F.array(*map(F.lit, FAMILIES)), "family").alias("family"), "probability", "shared")
-    confirmed = judged.withColumn("shared", closest).select("doc_id", F.when(F.col("shared") >= LEAST_SHARED, notice).alias("notice"))
+    unknown = F.struct((F.col("line") + 1).alias("line"), F.lit(UNKNOWN).alias("family"), F.lit(None).cast("double").alias("probability"), F.lit(None).cast("double").alias("shared"))
+    either = F.when(F.col("shared") >= LEAST_SHARED, notice).when(F.col("text").rlike(LICENSING), unknown)
+    confirmed = judged.withColumn("shared", closest).select("doc_id", either.alias("notice"))
     found = confirmed.groupBy("doc_id").agg(F.sort_array(F.collect_set("notice")).alias("notices"))
     return found.select("doc_id", F.array_sort(F.array_distinct("notices.family")).alias("licenses"), "notices")

@@ -123,3 +123,21 @@ def test_notices_without_the_word_licence_do_not_hide_others(spark):
     rows = [(i, f"{text}\n{named[f]}" if f else text) for i, (text, f) in enumerate(zip(prose, lines, strict=False))]
     found = {r.doc_id: r.licenses for r in licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found == {i: [f] if f else [] for i, f in enumerate(lines)}
+
+
+def test_reserved_rights_and_other_licences_are_reported(spark):
+    # Made-up documents: prose, some with a notice.
+    rng = random.Random(9)
+    prose = ["\n".join(" ".join("".join(rng.choices("aeinorst", k=5)) for _ in range(12)) for _ in range(4)) for _ in range(80)]
+    named = {
+        "All rights reserved.": ["all-rights-reserved"],
+        "Copyright 2019 Example Press. All rights reserved.": ["all-rights-reserved"],
+        "Released under the Example Library License.": ["unknown"],
+        "Licensed under the Example Public License 2.0.": ["unknown"],
+        "Released under the MIT License.": ["MIT"],
+        "The officer asked for a license and the right to look.": [],
+    }
+    rows = [(i, text) for i, text in enumerate(prose)] + [(100 + i, f"{prose[i]}\n{line}") for i, line in enumerate(named)]
+    found = {r.doc_id: r.licenses for r in licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [found[100 + i] for i in range(len(named))] == list(named.values())
+    assert not any(found[i] for i in range(len(prose)))
