@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtlens.llm import bpe, licenses, line_dedup, neighbours, packing, quality, records, simhash, span_dedup
+from courtlens.llm import bpe, licenses, line_dedup, manifest, neighbours, packing, quality, records, simhash, span_dedup, spelling, vector_dedup
 from courtlens.llm.storage import kept
 from courtlens.session import fresh_dir
 
@@ -19,6 +19,8 @@ SHINGLE_WORDS, MOST_BITS = 3, 3
 NEIGHBOURS = 10
 #: Every vector whose id this number divides asks for its neighbours.
 QUERY_STEP = 100
+#: Embeddings of one label from this cosine on are near duplicates.
+LEAST_COSINE = 0.98
 
 
 def vocabulary_file(folder: str | None = None) -> str:
@@ -89,3 +91,28 @@ def token_files(spark: SparkSession, root: str) -> DataFrame:
     starts = records.write_index(spark, folder, index).select("file", "offset", "start")
     read = records.read_records(spark, folder).select("file", "offset", "doc_id", "n_tokens", F.crc32("ids").alias("ids_crc32"))
     return read.join(starts, ["file", "offset"]).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def copy_audit(docs: DataFrame) -> DataFrame:
+    """Hold a received copy of documents, whose texts are in ``received_text``, against the manifest of the originals.
+
+    Returns the digests of each row, its group and the whole, a digest of its proof, the root that the received row leads
+    to, and whether that is the dataset's.
+    """
+    values = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    leaf, received = (manifest.leaf_digest(*values, F.col(text)) for text in ("text", "received_text"))
+    rows = docs.select("doc_id", "source", leaf.alias("leaf"), received.alias("received"))
+    proven = manifest.with_proofs(rows, fresh_dir(docs.sparkSession, "manifest"))
+    proof = F.sha2(F.array_join("proof.siblings", ""), 256).alias("proof_sha256")
+    folded = proven.select("doc_id", "leaf", "subroot", "root", proof, manifest.fold(F.col("received"), F.col("proof")).alias("folded_root"))
+    return folded.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def vector_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate embeddings of each label: links of every vector, its group, and whether it stays."""
+    return vector_dedup.near_duplicates(spark.read.parquet(f"{root}/embeddings.parquet"), LEAST_COSINE)
+
+
+def word_variants(docs: DataFrame) -> DataFrame:
+    """Words of six letters or more that occur five times or more, with the frequent words they are variants of."""
+    return spelling.spelling_variants(docs, least_chars=6, least_count=5)
