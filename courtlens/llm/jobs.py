@@ -88,9 +88,7 @@ def token_files(spark: SparkSession, root: str) -> DataFrame:
     """Write the token ids of all documents to binary files and an index, and describe what the files then hold."""
     folder, index = fresh_dir(spark, "token-files"), fresh_dir(spark, "token-index")
     records.write_records(documents(spark, root), vocabulary_file(), END_ID, folder)
-    starts = records.write_index(spark, folder, index).select("file", "offset", "start")
-    read = records.read_records(spark, folder).select("file", "offset", "doc_id", "n_tokens", F.crc32("ids").alias("ids_crc32"))
-    return read.join(starts, ["file", "offset"]).select("doc_id", "start", "n_tokens", "ids_crc32")
+    return records.write_index(spark, folder, index).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
 def copy_audit(docs: DataFrame) -> DataFrame:

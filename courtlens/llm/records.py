@@ -30,6 +30,8 @@ from courtlens.llm.bpe import codec, encoded, read_vocabulary
 
 #: Characters of text in a file, about.
 FILE_CHARS = 16_000_000
+#: Files whose tokens are added up together.
+BLOCK_FILES = 10_000
 NO_ID = -(2**63)
 HEAD, DATA_HEAD = struct.Struct("<QI"), struct.Struct("<qB")
 
@@ -85,9 +87,9 @@ def write_records(docs: DataFrame, tokenizer: str, end_id: int, folder: str, doc
     ordered.mapInArrow(run, "record binary").select(F.col("record").cast("string")).write.option("lineSep", "\n").text(folder)
 
 
-def read_records(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:
+def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """All records of a folder: ``file``, ``offset``, ``doc_id``, ``n_tokens``, ``before`` (tokens that stand before it
-    in the file) and ``ids`` (little-endian 32-bit; null if not asked for). A damaged record raises an error."""
+    in the file) and ``ids`` (little-endian 32-bit). A damaged record raises an error."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -95,7 +97,7 @@ def read_records(spark: SparkSession, folder: str, with_ids: bool = True) -> Dat
                 data, offset, before, rows = content.as_py(), 0, 0, []
                 while offset < len(data):
                     doc_id, ids, after = unframe(data, offset)
-                    rows.append((path.as_py().rpartition("/")[2], offset, doc_id, len(ids), before, ids.tobytes() if with_ids else None))
+                    rows.append((path.as_py().rpartition("/")[2], offset, doc_id, len(ids), before, ids.tobytes()))
                     offset, before = after, before + len(ids)
                     if len(rows) == 1000 or offset == len(data):
                         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names)
@@ -107,14 +109,27 @@ def read_records(spark: SparkSession, folder: str, with_ids: bool = True) -> Dat
     return files.mapInArrow(run, "file string, offset long, doc_id long, n_tokens long, before long, ids binary")
 
 
+def tokens_before(files: DataFrame) -> DataFrame:
+    """``file`` and ``earlier``, the tokens in all files before it, from ``file`` and its ``tokens``.
+
+    Files follow each other by the number in their names, which has more digits from the hundred thousandth file on. They
+    are added up in blocks, so that no task has more rows than a block or all blocks.
+    """
+    number = F.regexp_extract("file", r"part-(\d+)", 1).cast("long")
+    files = files.select("file", "tokens", number.alias("number"), F.floor(number / BLOCK_FILES).alias("block"))
+    blocks = files.groupBy("block").agg(F.sum("tokens").alias("in_block"))
+    blocks = blocks.select("block", (F.sum("in_block").over(W.orderBy("block")) - F.col("in_block")).alias("blocks_before"))
+    within = F.sum("tokens").over(W.partitionBy("block").orderBy("number")) - F.col("tokens")
+    return files.withColumn("within", within).join(blocks, "block").select("file", (F.col("blocks_before") + F.col("within")).alias("earlier"))
+
+
 def write_index(spark: SparkSession, folder: str, index: str) -> DataFrame:
-    """Write where each record of a folder lies, as Parquet: ``file``, ``offset``, ``doc_id``, ``n_tokens`` and
-    ``start``, the tokens that stand before it in all files. Returns the index."""
-    rows = read_records(spark, folder, with_ids=False).drop("ids")
-    rows.write.parquet(f"{index}/by_file")
+    """Read all records back and write where each lies, as Parquet: ``file``, ``offset``, ``doc_id``, ``n_tokens``,
+    ``start`` (the tokens that stand before it in all files) and ``ids_crc32`` (checksum of its ids as little-endian
+    32-bit numbers). Returns the index."""
+    read_records(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids").write.parquet(f"{index}/by_file")
     rows = spark.read.parquet(f"{index}/by_file")
-    sizes = rows.groupBy("file").agg(F.sum("n_tokens").alias("tokens"))  # one row per file
-    earlier = sizes.select("file", (F.sum("tokens").over(W.orderBy("file")) - F.col("tokens")).alias("earlier"))
-    placed = rows.join(earlier, "file").select("file", "offset", "doc_id", "n_tokens", (F.col("earlier") + F.col("before")).alias("start"))
-    placed.write.parquet(f"{index}/records")
+    earlier = tokens_before(rows.groupBy("file").agg(F.sum("n_tokens").alias("tokens")))
+    placed = rows.join(earlier, "file").withColumn("start", F.col("earlier") + F.col("before"))
+    placed.select("file", "offset", "doc_id", "n_tokens", "start", "ids_crc32").write.parquet(f"{index}/records")
     return spark.read.parquet(f"{index}/records")

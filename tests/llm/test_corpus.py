@@ -197,6 +197,14 @@ def test_token_files_hold_all_documents_in_order(spark, tmp_path):
         start += len(ids)
 
 
+def test_files_follow_each_other_by_number(spark, monkeypatch):
+    monkeypatch.setattr(records, "BLOCK_FILES", 10)
+    numbers = [0, 1, 9, 10, 11, 25, 99_998, 99_999, 100_000, 100_001]
+    files = spark.createDataFrame([(f"part-{n:05d}-x.c000.txt", n + 1) for n in reversed(numbers)], "file string, tokens long")
+    got = {r.file: r.earlier for r in records.tokens_before(files).collect()}
+    assert got == {f"part-{n:05d}-x.c000.txt": sum(m + 1 for m in numbers[:i]) for i, n in enumerate(numbers)}
+
+
 def test_a_damaged_record_is_noticed():
     record = records.frame(7, np.arange(5), 2)
     assert records.unframe(record, 0)[0] == 7
