@@ -11,9 +11,6 @@ array grows with the refresh cadence, not with the data.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -87,35 +84,36 @@ def protective_merge(uploads: DataFrame, floor: float = rules.SHRINK_FLOOR,
     return fold_uploads(upload_summaries(uploads), floor, stale_days)
 
 
-def guarded_decisions(uploads: DataFrame, floor: float = rules.SHRINK_FLOOR, stale_days: int = rules.STALE_DAYS) -> DataFrame:
-    """What the guard of :func:`protective_merge` decided on each upload, and what its city then stored.
+#: What the merge needs to know of an upload, in the order that uploads are compared by.
+SUMMARY_FIELDS = ["landed_at", "upload_id", "new_total", "n_judges", "failed", "has_labels", "has_stats"]
+
+
+def merge_steps(uploads: DataFrame, start: DataFrame | None = None, floor: float = rules.SHRINK_FLOOR) -> DataFrame:
+    """Every upload with the city's merged state ``before`` and after it (``state``).
 
-    Each city's summaries pass in landing order through one task, which holds only the state and one batch of them.
+    ``uploads`` has ``slug`` and the summary fields; other columns are dropped. Cities go on from their ``state`` in
+    ``start``, where they have one.
     """
-    rows = (uploads.select("slug", "landed_at", "upload_id", (F.col("status") == "failed").alias("failed"),
-                           judges_total(F.col("judges")).alias("new_cases"))
-            .repartition("slug").sortWithinPartitions("slug", "landed_at", "upload_id"))
-
-    def decide(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        city, stored, fresh = None, 0, None
-        for batch in batches:
-            out = []
-            for r in batch.itertuples(index=False):
-                if r.slug != city:
-                    city, stored, fresh = r.slug, 0, None
-                kept = stored > 0 and (r.failed or r.new_cases < floor * stored)
-                before, stored = stored, stored if kept else r.new_cases
-                replaced = not kept and r.new_cases > 0
-                fresh = r.landed_at if replaced else fresh
-                out.append((r.upload_id, r.slug, r.landed_at, before, r.new_cases, not kept, stored, fresh, replaced))
-            yield pd.DataFrame(out, columns=names)
-
-    names = ["upload_id", "slug", "landed_at", "old_cases", "new_cases", "accepted", "stored_cases", "last_fresh_data",
-             "replaced"]
-    decided = rows.mapInPandas(decide, "upload_id long, slug string, landed_at timestamp, old_cases long, new_cases long, "
-                                       "accepted boolean, stored_cases long, last_fresh_data timestamp, replaced boolean")
-    is_stale = ~F.col("replaced") & stale(F.col("last_fresh_data"), F.col("landed_at"), stale_days)
-    return decided.withColumn("is_stale", is_stale).drop("replaced")
+    rows = uploads.groupBy("slug").agg(F.array_sort(F.collect_list(F.struct(*SUMMARY_FIELDS))).alias("us"))
+    first = F.expr(_STATE_INIT)
+    if start is not None:
+        rows = rows.join(start.select("slug", "state"), "slug", "left")
+        first = F.coalesce("state", first)
+    step = _merge_step(floor)
+    states = F.aggregate("us", F.array(first), lambda acc, u: F.concat(acc, F.array(step(F.element_at(acc, -1), u))))
+    rows = rows.select("slug", "us", states.alias("states"))
+    steps = F.transform("us", lambda u, i: F.struct(u.alias("u"), F.get("states", i).alias("before"), F.get("states", i + 1).alias("state")))
+    return rows.select("slug", F.explode(steps).alias("step")).select("slug", "step.u.*", "step.before", "step.state")
+
+
+def guarded_decisions(uploads: DataFrame, floor: float = rules.SHRINK_FLOOR, stale_days: int = rules.STALE_DAYS) -> DataFrame:
+    """What the guard of :func:`protective_merge` decided on each upload, and what its city then stored."""
+    steps = merge_steps(upload_summaries(uploads).select("slug", "u.*"), floor=floor)
+    fresh = F.col("state.lfd")
+    return steps.select(
+        "upload_id", "slug", "landed_at", F.col("before.total").alias("old_cases"), F.col("new_total").alias("new_cases"),
+        (F.col("state.acc_id") == F.col("upload_id")).alias("accepted"), F.col("state.total").alias("stored_cases"),
+        fresh.alias("last_fresh_data"), (~F.col("state.replaced") & stale(fresh, F.col("landed_at"), stale_days)).alias("is_stale"))
 
 
 def accepted_snapshots(uploads: DataFrame, decisions: DataFrame) -> DataFrame:

@@ -127,15 +127,6 @@ def city_freshness_status(spark, root, now: str = FRESHNESS_NOW):
     return M.freshness_status(registry(spark), _uploads(spark, root), now)
 
 
-def protective_merge_refresh(spark, root):
-    return M.protective_merge(_uploads(spark, root)).select(
-        "slug", "accepted_upload_id", "total_cases", "judge_count", "last_updated", "last_fresh_data", "is_stale")
-
-
-def drop_alerts(spark, root):
-    return M.drop_alerts(_uploads(spark, root))
-
-
 def snapshot_import(spark, root):
     return M.snapshot_import(_uploads(spark, root))
 

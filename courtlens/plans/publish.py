@@ -1,14 +1,13 @@
 """Publishing scorecards and refresh results to stored tables.
 
-City tables are partitioned by ``slug``.  A city is written with dynamic
-partition overwrite, which replaces that city's folder and leaves every other
-city as it is.  Whole-state results (the merged snapshots) are written as a
-new version whose commit marker is written last, so readers switch to it only
-when it is complete, and a city left without judges simply has no rows there.
+A city's judges and its totals are one version (see ``sources/versions.py``): readers see both or neither, and a city is
+published without touching any other. A scorecard without judges publishes nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,8 +16,10 @@ from courtlens.functions.names import judge_id
 from courtlens.operators import ranking as R
 from courtlens.operators import refresh as M
 from courtlens.operators.docket import city_totals
+from courtlens.plans import docket_jobs, feed_jobs
+from courtlens.session import fresh_dir
 from courtlens.sources.tables import METRIC_LABELS, read_table
-from courtlens.streaming.store import latest_version, write_version
+from courtlens.sources.versions import publish, published
 
 JUDGE_COLUMNS = ["id", "name", "court", "total_cases", "fta_count", "rearrest_count", "revocation_count"]
 
@@ -40,57 +41,71 @@ def city_judges(scorecard: DataFrame, slug: str, scheme: str, labels: tuple | No
     return j.join(order, ["slug", "pos"]).drop("pos").withColumnRenamed("new_pos", "pos")
 
 
-def publish_city(judges: DataFrame, store_dir: str) -> bool:
-    """Write one city's judges and its totals row; returns False and writes nothing when there are no judges."""
-    judges = judges.persist()
-    try:
-        if judges.limit(1).count() == 0:
-            return False
-        (judges.select("slug", "pos", *JUDGE_COLUMNS).repartition("slug").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("slug").parquet(f"{store_dir}/judges"))
-        labels = judges.groupBy("slug").agg(F.first("metric_labels").alias("metric_labels"))
-        (city_totals(judges).join(labels, "slug").repartition("slug").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("slug").parquet(f"{store_dir}/cities"))
-        return True
-    finally:
-        judges.unpersist()
-
-
-def publish_case_sources(spark: SparkSession, root: str, store_dir: str) -> dict[str, bool]:
-    """Publish every case-source scorecard to its city: which cities were written."""
-    from courtlens.plans.docket_jobs import docket_scorecard
-    from courtlens.plans.feed_jobs import (cook_disposition_scorecard, fulton_caseload_scorecard,
-                                           harris_verdict_scorecard, pretrial_scorecard)
-    labels = rules.CITY_METRIC_LABELS
-    sources = [("san-francisco", "sf-", docket_scorecard, labels["san-francisco"]),
-               ("new-york", "nyoca-", pretrial_scorecard, labels["new-york"]),
-               ("chicago", "cc-", cook_disposition_scorecard, labels["chicago"]),
-               ("atlanta", "fc-", fulton_caseload_scorecard, labels["atlanta"]),
-               ("texas", "hc-", harris_verdict_scorecard, None)]        # the Houston feed writes no labels
-    return {slug: publish_city(city_judges(job(spark, root), slug, scheme, lab), store_dir)
-            for slug, scheme, job, lab in sources}
-
-
-def publish_merged(spark: SparkSession, root: str, store_dir: str, version: int) -> DataFrame:
-    """Fold every city's uploads through the protective merge and publish the result as ``version``.
-
-    Totals are recomputed as sums of the accepted judges.  Returns the
-    published cities table as read back from the committed version.
+def publish_city(judges: DataFrame, store_dir: str, **more: DataFrame) -> bool:
+    """Publish a city's judges, its totals row and ``more`` tables; returns False and publishes nothing without judges."""
+    if judges.isEmpty():
+        return False
+    labels = judges.groupBy("slug").agg(F.first("metric_labels").alias("metric_labels"))
+    publish({"judges": judges.select("slug", "pos", *JUDGE_COLUMNS), "cities": city_totals(judges).join(labels, "slug"), **more}, store_dir)
+    return True
+
+
+def published_scorecard(spark: SparkSession, root: str, job: Callable[[SparkSession, str], DataFrame], slug: str, scheme: str,
+                        store_dir: str | None = None, with_labels: bool = True, **more: DataFrame) -> DataFrame:
+    """Run a scorecard job, publish its judges as those of a city, and return them as stored."""
+    store_dir = store_dir or fresh_dir(spark, slug)
+    work = fresh_dir(spark, f"{slug}-scorecard")
+    job(spark, root).write.parquet(work)
+    rows = spark.read.parquet(work)
+    if not publish_city(city_judges(rows, slug, scheme, rules.CITY_METRIC_LABELS[slug] if with_labels else None), store_dir, **more):
+        return rows
+    (judges,) = published(spark, store_dir, "judges")
+    return judges.select(*(F.col("name" if c == "judge" else c).alias(c) for c in rows.columns))
+
+
+def docket_scorecard(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
+    """The San Francisco scorecard, published."""
+    return published_scorecard(spark, root, docket_jobs.docket_scorecard, "san-francisco", "sf-", store_dir)
+
+
+def pretrial_scorecard(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
+    """The New York scorecard, published with the report of what its load read, dropped and kept."""
+    return published_scorecard(spark, root, feed_jobs.pretrial_scorecard, "new-york", "nyoca-", store_dir, report=feed_jobs.ingest_report(spark, root))
+
+
+def cook_disposition_scorecard(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
+    """The Chicago scorecard, published."""
+    return published_scorecard(spark, root, feed_jobs.cook_disposition_scorecard, "chicago", "cc-", store_dir)
+
+
+def fulton_caseload_scorecard(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
+    """The Atlanta scorecard, published."""
+    return published_scorecard(spark, root, feed_jobs.fulton_caseload_scorecard, "atlanta", "fc-", store_dir)
+
+
+def harris_verdict_scorecard(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
+    """The Houston scorecard, published without metric labels, which its feed does not have."""
+    return published_scorecard(spark, root, feed_jobs.harris_verdict_scorecard, "texas", "hc-", store_dir, with_labels=False)
+
+
+def protective_merge_refresh(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
+    """Fold every city's uploads through the protective merge, publish cities and judges, and return the cities as stored.
+
+    Totals are sums of the accepted judges; a city left without judges has none in the new version.
     """
+    store_dir = store_dir or fresh_dir(spark, "merged")
     uploads = read_table(spark, root, "snapshot_uploads")
-    state = M.protective_merge(uploads)
-    cities, judges = M.merged_snapshots(uploads, state)
-    write_version(judges, f"{store_dir}/judges", version)
-    write_version(cities.drop("judges") if "judges" in cities.columns else cities, f"{store_dir}/cities", version)
-    return latest_version(spark, f"{store_dir}/cities")
+    cities, judges = M.merged_snapshots(uploads, M.protective_merge(uploads))
+    publish({"judges": judges, "cities": cities}, store_dir)
+    (stored,) = published(spark, store_dir, "cities")
+    return stored.select("slug", "accepted_upload_id", "total_cases", "judge_count", "last_updated", "last_fresh_data", "is_stale")
 
 
-def record_runs(spark: SparkSession, root: str, runs_dir: str, run_id: int) -> DataFrame:
-    """Append this refresh's runs with their drop alerts to the runs table, as partition ``run=<run_id>``.
+def drop_alerts(spark: SparkSession, root: str, runs_dir: str | None = None, run: int = 1) -> DataFrame:
+    """Record every refresh run with its alert in the runs table, and return the recorded runs.
 
-    Writing the same run again replaces its partition, so a retried run is
-    recorded once.
+    Recording a run again replaces what it recorded before.
     """
-    alerts = M.drop_alerts(read_table(spark, root, "snapshot_uploads"))
-    alerts.write.mode("overwrite").parquet(f"{runs_dir}/run={run_id}")
-    return spark.read.parquet(runs_dir)
+    runs_dir = runs_dir or fresh_dir(spark, "runs")
+    M.drop_alerts(read_table(spark, root, "snapshot_uploads")).write.mode("overwrite").parquet(f"{runs_dir}/run={run}")
+    return spark.read.parquet(runs_dir).where(F.col("run") == run).drop("run")

@@ -1,11 +1,8 @@
-"""The daily refresh of all cities, and the snapshot document round trip.
+"""The refresh of all cities from their case records, and the snapshot document round trip.
 
-``refresh_all_cities`` is one lazy plan per output table: every case source
-produces judge rows tagged with their city, opinion-only cities get registry
-rosters scored by opinion mentions, the protective guard decides per city
-whether the incoming judges replace the stored ones, biographies are filled,
-and the cities and judges tables are written to a new version folder whose
-commit marker is written last.
+Every source is read by a job of its own, so that one that fails leaves other cities as they are. The protective guard
+decides per city whether the incoming judges replace the stored ones, biographies are filled, and cities and judges are
+published as one version.
 """
 
 from __future__ import annotations
@@ -14,29 +11,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtlens import rules
-from courtlens.functions.names import judge_id
 from courtlens.operators import ranking as R
-from courtlens.operators.linkage import opinion_roster_scorecard
 from courtlens.operators.refresh import stale
 from courtlens.plans.city_jobs import new_city_stats
-from courtlens.plans.feed_jobs import case_scorecards
 from courtlens.plans.linkage_jobs import enrich_biographies
+from courtlens.plans.source_jobs import ALL_SOURCES, read_sources
 from courtlens.session import fresh_dir, shared_dir
 from courtlens.sources.snapshots import (explode_judges, read_snapshot_documents, registry, stored_snapshots,
                                          write_snapshot_documents)
 from courtlens.sources.tables import METRIC_LABELS, read_table
-from courtlens.streaming.store import latest_version, write_version
+from courtlens.sources.versions import publish, published
 
 REFRESH_NOW = "2025-01-01T00:00:00Z"
 
-# Id scheme of each city's case source.
-CITY_ID_SCHEME = {"san-francisco": "sf-", "new-york": "nyoca-", "chicago": "cc-", "atlanta": "fc-",
-                  "texas": "hc-"}
-CITY_SOURCE = {"san-francisco": "docket", "new-york": "arraignments", "chicago": "dispositions",
-               "atlanta": "dispositions", "texas": "dispositions", "seattle": "opinions",
-               "los-angeles": "opinions"}
-
-
 def snapshot_export_roundtrip(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Write every stored snapshot as one JSON document per city (twice, to show
     that rewriting changes nothing) and read the documents back as judge rows."""
@@ -55,23 +42,6 @@ def city_labels(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, f"slug string, metric_labels {METRIC_LABELS.simpleString()}")
 
 
-def incoming_judges(spark: SparkSession, root: str) -> DataFrame:
-    """Judge rows of every source for this run: slug, id, name, court, four counters."""
-    cases = case_scorecards(spark, root)
-    ided = cases.withColumn("id", F.lit(None).cast("string"))
-    for slug, scheme in CITY_ID_SCHEME.items():
-        ided = ided.withColumn("id", F.when(F.col("slug") == slug, judge_id(F.col("name"), scheme))
-                               .otherwise(F.col("id")))
-    opinion_cities = {s: t for s, t in rules.OPINION_CITY_TERMS.items() if s not in CITY_ID_SCHEME}
-    rosters = (opinion_roster_scorecard(read_table(spark, root, "people_registry"),
-                                        read_table(spark, root, "opinions"), opinion_cities)
-               .select("slug", F.concat(F.lit("cl-"), F.col("id").cast("string")).alias("id"), "name",
-                       F.lit(None).cast("string").alias("court"), "total_cases", "fta_count", "rearrest_count",
-                       "revocation_count"))
-    cols = ["slug", "id", "name", "court", "total_cases", "fta_count", "rearrest_count", "revocation_count"]
-    return ided.select(*cols).unionByName(rosters.select(*cols))
-
-
 def guarded_cities(stored: DataFrame, incoming: DataFrame, labels: DataFrame, now: str,
                    floor: float = rules.SHRINK_FLOOR, stale_days: int = rules.STALE_DAYS) -> DataFrame:
     """Per city, keep the stored snapshot or take the incoming judges.
@@ -85,7 +55,7 @@ def guarded_cities(stored: DataFrame, incoming: DataFrame, labels: DataFrame, no
     old = stored.select("slug", F.col("upload_id").alias("stored_upload_id"), F.col("last_fresh_data").alias("old_lfd"),
                         F.aggregate("judges", F.lit(0).cast("long"),
                                     lambda a, j: a + F.coalesce(j.getField("total_cases"), F.lit(0).cast("long")))
-                        .alias("old_total"), F.col("metric_labels").alias("old_labels"))
+                        .alias("old_total"), F.col("metric_labels").alias("old_labels"), F.col("source").alias("stored_source"))
     new = (incoming.groupBy("slug").agg(F.sum("total_cases").alias("new_total"),
                                         F.count(F.lit(1)).alias("new_judges"))
            .join(labels, "slug", "left"))
@@ -100,20 +70,19 @@ def guarded_cities(stored: DataFrame, incoming: DataFrame, labels: DataFrame, no
     return j.select(
         "slug", "city_order",
         F.when(keep, "kept").when(replace, "replaced").otherwise("emptied").alias("decision"),
-        "stored_upload_id", F.when(keep, old_total).otherwise(new_total).alias("total_cases"),
+        "stored_upload_id", "stored_source", F.when(keep, old_total).otherwise(new_total).alias("total_cases"),
         F.when(keep, F.col("old_labels")).otherwise(F.coalesce("metric_labels", "old_labels")).alias("metric_labels"),
         nowc.alias("last_updated"), lfd.alias("last_fresh_data"),
         F.when(replace, F.lit(False)).otherwise(stale(lfd, nowc, stale_days)).alias("is_stale"))
 
 
-def refresh_all_cities(spark: SparkSession, root: str, store_dir: str | None = None, version: int = 1,
-                       now: str = REFRESH_NOW) -> DataFrame:
+def refresh_all_cities(spark: SparkSession, root: str, store_dir: str | None = None, now: str = REFRESH_NOW) -> DataFrame:
     """Run the daily refresh for every city and publish it; returns the published cities table."""
     store_dir = store_dir or fresh_dir(spark, "published")
-    uploads = read_table(spark, root, "snapshot_uploads")
-    stored = stored_snapshots(uploads)
-    incoming = incoming_judges(spark, root).persist()
-    cities = guarded_cities(stored, incoming, city_labels(spark), now).persist()
+    stored = stored_snapshots(read_table(spark, root, "snapshot_uploads"))
+    incoming, _ = read_sources(spark, root, ALL_SOURCES, fresh_dir(spark, "sources"))
+    shared_dir(spark)
+    cities = guarded_cities(stored, incoming, city_labels(spark), now).checkpoint()
 
     old_judges = (explode_judges(stored, ["slug"]).join(cities.where(F.col("decision") == "kept").select("slug"),
                                                         "slug", "left_semi")
@@ -122,31 +91,26 @@ def refresh_all_cities(spark: SparkSession, root: str, store_dir: str | None = N
     fresh = (incoming.join(cities.where(F.col("decision") != "kept").select("slug", "metric_labels"), "slug")
              .withColumn("pos", F.row_number().over(Window.partitionBy("slug").orderBy("id")) - 1))
     ordered = R.signed_danger_order(fresh).select("slug", "pos", "new_pos")
-    # A case source says nothing about a judge's post or education; enrichment fills them.
-    fresh = (fresh.join(ordered, ["slug", "pos"]).drop("pos", "metric_labels").withColumnRenamed("new_pos", "pos")
-             .withColumns({c: F.lit(None).cast(old_judges.schema[c].dataType) for c in ("position_type", "education")}))
+    fresh = fresh.join(ordered, ["slug", "pos"]).drop("pos", "metric_labels").withColumnRenamed("new_pos", "pos")
     judges = old_judges.unionByName(fresh.select(*old_judges.columns))
     # The judge rows feed three enrichment joins; checkpointing them to shared
     # storage computes the scorecards once and cuts the lineage they hang on.
-    shared_dir(spark)
-    judges = judges.checkpoint(eager=True)
+    judges = judges.checkpoint()
     enriched = enrich_biographies(judges, read_table(spark, root, "people_registry"),
                                   read_table(spark, root, "court_pages"), read_table(spark, root, "kb_bindings"),
                                   registry(spark))
-    source = F.create_map(*[F.lit(x) for kv in CITY_SOURCE.items() for x in kv])
+    source = F.create_map(*[F.lit(x) for s in ALL_SOURCES for slug in s.slugs for x in (slug, s.name)])
+    # Judges that were kept still come from the stored source.
+    source = F.when(F.col("decision") == "kept", F.col("stored_source")).otherwise(F.try_element_at(source, F.col("slug")))
     # City-wide statistics come anew from the incident feeds where these have a city, and stay as stored elsewhere.
     stats = (registry(spark).select("slug").join(stored.select("slug", "city_stats"), "slug", "left")
              .join(new_city_stats(read_table(spark, root, "incidents")), "slug", "left")
              .select("slug", F.coalesce("new_stats", "city_stats").alias("city_stats")))
-    published = (cities.join(stats, "slug", "left")
-                 .select("slug", F.try_element_at(source, F.col("slug")).alias("source"), "decision", "total_cases",
+    cities = (cities.join(stats, "slug", "left")
+                 .select("slug", source.alias("source"), "decision", "total_cases",
                          "metric_labels", "city_stats", "last_updated", "last_fresh_data", "is_stale"))
-    write_version(enriched, f"{store_dir}/judges", version)
-    write_version(published, f"{store_dir}/cities", version)
-    incoming.unpersist()
-    cities.unpersist()
-    out_cities = latest_version(spark, f"{store_dir}/cities")
-    out_judges = latest_version(spark, f"{store_dir}/judges")
+    publish({"judges": enriched, "cities": cities}, store_dir)
+    out_judges, out_cities = published(spark, store_dir, "judges", "cities")
     counts = out_judges.groupBy("slug").agg(F.count(F.lit(1)).alias("judge_count"))
     return (out_cities.join(counts, "slug", "left")
             .select("slug", "source", "decision", F.coalesce("judge_count", F.lit(0)).cast("long").alias("judge_count"),

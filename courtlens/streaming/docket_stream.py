@@ -3,8 +3,8 @@
 Both read landed Parquet files of their table as a file stream and keep the
 running per-key values in Structured Streaming state (checkpointed, so a
 restart resumes where the last committed batch ended).  Each micro-batch
-emits only the keys whose values changed (update mode) and adds them to a
-change table on shared storage.
+emits only the keys whose values changed (update mode), into a folder of its
+own on shared storage.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from courtlens import rules
 from courtlens.operators.docket import valid_hearing
 from courtlens.sources.tables import SCHEMAS
-from courtlens.streaming.store import append_changes, current_rows
+from courtlens.streaming.batches import latest_values, read_batches, write_batch
 
 
 def landed_stream(spark: SparkSession, table: str, landing_dir: str,
@@ -62,17 +62,14 @@ def run_docket_flags(spark: SparkSession, landing_dir: str, store_dir: str, chec
     updates = flag_updates(landed_stream(spark, "docket_entries", landing_dir, max_files_per_trigger))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        append_changes(batch, store_dir, ["case_number"], batch_id)
+        write_batch(batch, store_dir, batch_id)
 
     _run(updates.writeStream.outputMode("update").foreachBatch(publish), checkpoint_dir)
     return stored_flags(spark, store_dir)
 
 
 def stored_flags(spark: SparkSession, store_dir: str) -> DataFrame:
-    t = current_rows(spark, store_dir, ["case_number"])
-    if t is None:
-        return spark.createDataFrame([], "case_number string, fta boolean, revoked boolean")
-    return t.select("case_number", "fta", "revoked")
+    return latest_values(read_batches(spark, store_dir, "case_number string, fta boolean, revoked boolean"), ["case_number"])
 
 
 # --- hearing attribution ---------------------------------------------------------
@@ -105,10 +102,8 @@ def run_hearing_attribution(spark: SparkSession, landing_dir: str, store_dir: st
     updates = pair_count_updates(landed_stream(spark, "hearing_calendar", landing_dir, max_files_per_trigger))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        append_changes(batch, store_dir, ["case_number", "judge"], batch_id)
+        write_batch(batch, store_dir, batch_id)
 
     _run(updates.writeStream.outputMode("update").foreachBatch(publish), checkpoint_dir)
-    pairs = current_rows(spark, store_dir, ["case_number", "judge"])
-    if pairs is None:
-        return spark.createDataFrame([], "case_number string, judge string, hearing_count bigint")
-    return winners(pairs)
+    pairs = read_batches(spark, store_dir, "case_number string, judge string, hearing_count bigint")
+    return winners(latest_values(pairs, ["case_number", "judge"]))

@@ -2,7 +2,7 @@
 
 The per-name counters live in Structured Streaming state.  Each batch emits
 the names whose counts changed; names that have reached the minimum are
-added to the published change table, the rest stay in state until
+published, the rest stay in state until
 they do.  Counts only grow, so a published judge is never withdrawn.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from courtlens.operators.scorecards import pretrial_rows
 from courtlens.streaming.docket_stream import _run, landed_stream
-from courtlens.streaming.store import append_changes, current_rows
+from courtlens.streaming.batches import latest_values, read_batches, write_batch
 
 
 def scorecard_updates(arraignments: DataFrame, preset: str = "reference") -> DataFrame:
@@ -31,11 +31,8 @@ def run_pretrial_scorecard(spark: SparkSession, landing_dir: str, store_dir: str
     updates = scorecard_updates(landed_stream(spark, "arraignments", landing_dir, max_files_per_trigger))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        append_changes(batch.where(F.col("total_cases") >= min_cases), store_dir, ["name"], batch_id)
+        write_batch(batch.where(F.col("total_cases") >= min_cases), store_dir, batch_id)
 
     _run(updates.writeStream.outputMode("update").foreachBatch(publish), checkpoint_dir)
-    t = current_rows(spark, store_dir, ["name"])
-    if t is None:
-        return spark.createDataFrame([], "name string, total_cases bigint, fta_count bigint, "
-                                         "rearrest_count bigint, revocation_count bigint")
-    return t.select("name", "total_cases", "fta_count", "rearrest_count", "revocation_count")
+    counts = "name string, total_cases bigint, fta_count bigint, rearrest_count bigint, revocation_count bigint"
+    return latest_values(read_batches(spark, store_dir, counts), ["name"])

@@ -12,7 +12,7 @@ from courtlens.sources.tables import read_table
 from courtlens.streaming.docket_stream import run_docket_flags, run_hearing_attribution
 from courtlens.streaming.pretrial_stream import run_pretrial_scorecard
 from courtlens.streaming.refresh_stream import run_refresh_stream
-from courtlens.streaming.store import append_changes, current_rows
+from courtlens.streaming.batches import latest_values, read_batches, write_batch
 
 
 def _rows(df, *cols):
@@ -73,20 +73,29 @@ def test_refresh_stream_equals_fold(spark, data_dir, scratch):
     assert {r["slug"]: r["alert_count"] for r in first.collect()} == {s: alerts.get(s, 0) for s, *_ in want}
 
 
-def test_a_stop_inside_a_write_loses_no_row(spark, scratch):
+def test_a_repeated_batch_replaces_its_own_rows(spark, scratch):
     def batch(*rows):
         return spark.createDataFrame(rows, "k string, n long")
 
     def now():
-        return _rows(current_rows(spark, scratch, ["k"]), "k", "n")
-    append_changes(batch(("a", 1), ("b", 1)), scratch, ["k"], 0, merge_every=3)
-    batch(("a", 2)).write.parquet(f"{scratch}/data/v=1")           # half of batch 1, without its commit marker
-    assert now() == [("a", 1), ("b", 1)]
-    append_changes(batch(("a", 2), ("c", 1)), scratch, ["k"], 1, merge_every=3)   # handed out again
+        return _rows(latest_values(read_batches(spark, scratch, "k string, n long"), ["k"]), "k", "n")
+    assert now() == []
+    write_batch(batch(("a", 1), ("b", 1)), scratch, 0)
+    write_batch(batch(("a", 2)), scratch, 1)                 # stopped before its last row
+    write_batch(batch(("a", 2), ("c", 1)), scratch, 1)       # handed out again
     assert now() == [("a", 2), ("b", 1), ("c", 1)]
-    append_changes(batch(("b", 3)), scratch, ["k"], 2, merge_every=3)             # merged after this one
-    append_changes(batch(("c", 4)), scratch, ["k"], 3, merge_every=3)
-    assert now() == [("a", 2), ("b", 3), ("c", 4)]
+
+
+def test_uploads_in_any_order_give_one_state(spark, data_dir, scratch):
+    uploads = read_table(spark, f"{data_dir}/sf0.001", "snapshot_uploads")
+    landing, store, ckpt = (os.path.join(scratch, x) for x in ("landing", "store", "ckpt"))
+    for i in (2, 0, 3, 1):
+        uploads.where(F.pmod(F.xxhash64("upload_id"), F.lit(4)) == i).coalesce(1).write.mode("append").parquet(landing)
+        got = run_refresh_stream(spark, landing, store, ckpt)
+    cols = ["slug", "accepted_upload_id", "total_cases", "judge_count", "last_fresh_data", "is_stale"]
+    assert _rows(got, *cols) == _rows(protective_merge(uploads), *cols)
+    alerts = drop_alerts(uploads).groupBy("slug").agg(F.count_if("alert").alias("alert_count"))
+    assert _rows(got, "slug", "alert_count") == _rows(alerts, "slug", "alert_count")
 
 
 def test_late_uploads_correct_the_alerts_of_earlier_batches(spark, data_dir, scratch):
