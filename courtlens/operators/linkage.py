@@ -45,6 +45,15 @@ def roster_from_people(people: DataFrame, term: str) -> DataFrame:
         F.lit(0).cast("long").alias("rearrest_count"), F.lit(0).cast("long").alias("revocation_count"))
 
 
+def rosters(people: DataFrame, city_terms: dict[str, str]) -> DataFrame:
+    """``slug``, ``id`` and ``name`` of the people on each city's roster, in one pass over the registry.
+
+    A person with posts at courts of several cities is on all their rosters.
+    """
+    cities = F.array(*(F.when(has_judicial_post(term), F.lit(slug)) for slug, term in city_terms.items()))
+    return people.select(F.explode(F.filter(cities, lambda slug: slug.isNotNull())).alias("slug"), "id", person_name().alias("name"))
+
+
 # --- opinion mentions -------------------------------------------------------
 
 # A token is a maximal run of word characters with the non-word run after it.
@@ -102,10 +111,7 @@ def mention_counts(names: DataFrame, opinions: DataFrame, key_cols: list[str], p
 def opinion_roster_scorecard(people: DataFrame, opinions: DataFrame,
                              city_terms: dict[str, str] = rules.OPINION_CITY_TERMS) -> DataFrame:
     """Registry rosters of the opinion-only cities, scored by opinion mentions."""
-    roster = None
-    for slug, term in city_terms.items():
-        part = roster_from_people(people, term).select(F.lit(slug).alias("slug"), "id", "name")
-        roster = part if roster is None else roster.unionByName(part)
+    roster = rosters(people, city_terms)
     counts = mention_counts(roster, opinions, ["slug", "id"], "name")
     z = F.lit(0).cast("long")
     return (roster.join(counts, ["slug", "id"], "left")
@@ -267,10 +273,11 @@ def knowledge_base_link(judges: DataFrame, collapsed: DataFrame) -> DataFrame:
     fb = eligible & is_empty_value(F.col("born")) & F.col("kb_born").isNotNull()
     fp = eligible & is_empty_value(F.col("birthplace")) & F.col("kb_birthplace").isNotNull()
     fe = eligible & is_empty_value(F.col("education"), True) & F.col("kb_education").isNotNull()
-    return (m.withColumn("changed", F.coalesce(fb | fp | fe, F.lit(False)))
-            .withColumn("born", F.when(fb, F.col("kb_born")).otherwise(F.col("born")))
-            .withColumn("birthplace", F.when(fp, F.col("kb_birthplace")).otherwise(F.col("birthplace")))
-            .withColumn("education", F.when(fe, F.array(F.col("kb_education"))).otherwise(F.col("education")))
+    # All at once: a birth date filled here must not keep the other fields empty.
+    return (m.withColumns({"changed": F.coalesce(fb | fp | fe, F.lit(False)),
+                           "born": F.when(fb, F.col("kb_born")).otherwise(F.col("born")),
+                           "birthplace": F.when(fp, F.col("kb_birthplace")).otherwise(F.col("birthplace")),
+                           "education": F.when(fe, F.array(F.col("kb_education"))).otherwise(F.col("education"))})
             .drop("kb_born", "kb_birthplace", "kb_education", "lookup_name"))
 
 

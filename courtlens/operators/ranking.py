@@ -311,7 +311,7 @@ def severity_bands(ranked: DataFrame) -> DataFrame:
 
 def profile_fields(judges: DataFrame) -> DataFrame:
     """Initials, judge tier and city tier per stored judge."""
-    words = F.split(F.coalesce("name", F.lit("")), " ")
+    words = F.filter(F.split(F.coalesce("name", F.lit("")), " "), lambda w: w != "")
     initials = F.upper(F.concat(F.substring(F.coalesce(F.get(words, 0), F.lit("")), 1, 1),
                                 F.substring(F.coalesce(F.get(words, 1), F.lit("")), 1, 1)))
     n = F.col("total_cases")

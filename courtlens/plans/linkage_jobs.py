@@ -116,11 +116,7 @@ def fallback_roster(spark, root):
     case_slugs = cases.select("slug").distinct()
     others = stored.join(case_slugs, "slug", "left_anti")
     case_counts = cases.unionByName(others).groupBy("slug").agg(F.count(F.lit(1)).alias("judge_count"))
-    people = read_table(spark, root, "people_registry")
-    roster = None
-    for slug, term in rules.ROSTER_TERMS.items():
-        part = LK.roster_from_people(people, term).select(F.lit(slug).alias("slug"))
-        roster = part if roster is None else roster.unionByName(part)
+    roster = LK.rosters(read_table(spark, root, "people_registry"), rules.ROSTER_TERMS)
     roster_counts = roster.groupBy("slug").agg(F.count(F.lit(1)).alias("roster_count"))
     reg = registry(spark).select("slug")
     j = reg.join(case_counts, "slug", "left").join(roster_counts, "slug", "left")
