@@ -7,6 +7,9 @@ files (gzip is not splittable, so a gzip file is one task).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +30,10 @@ ARRAIGNMENT_ALIASES = {
 }
 
 
+#: Files whose headers are looked up at the same time.
+HEADERS_AT_ONCE = 16
+
+
 class MissingColumnError(ValueError):
     """A required canonical column has no matching header in a file."""
 
@@ -60,28 +67,39 @@ def resolve_columns(df: DataFrame, aliases: dict[str, list[str]], required: list
     return df.select(*cols)
 
 
-def read_csv_extract(spark: SparkSession, path: str) -> DataFrame:
-    """One CSV file (plain or gzip): header row, quoted fields with doubled
-    quotes, CRLF or LF line ends, blank lines skipped, every value as text."""
+def read_csv_extract(spark: SparkSession, *paths: str) -> DataFrame:
+    """CSV files (plain or gzip) with the same header: quoted fields with doubled quotes, CRLF or LF line ends, blank
+    lines skipped, every value as text."""
     return (spark.read.option("header", "true").option("quote", '"').option("escape", '"')
-            .option("inferSchema", "false").option("mode", "PERMISSIVE").csv(path))
+            .option("inferSchema", "false").option("mode", "PERMISSIVE").csv(list(paths)))
+
+
+def header_layouts(spark: SparkSession, paths: list[str]) -> list[list[str]]:
+    """The files grouped by their header line. Of each file only the beginning is read."""
+    def header(path: str) -> str | None:
+        line = spark.read.text(path).where(F.trim("value") != "").first()
+        return line and line[0]
+
+    with ThreadPoolExecutor(HEADERS_AT_ONCE) as pool:
+        headers = list(pool.map(header, paths))
+    layouts: dict[str, list[str]] = {}
+    for path, line in zip(paths, headers):
+        if line is not None:
+            layouts.setdefault(line, []).append(path)
+    return list(layouts.values())
 
 
 def read_arraignment_extracts(spark: SparkSession, folder: str, glob: str = "*.csv*",
                               aliases: dict[str, list[str]] = ARRAIGNMENT_ALIASES) -> DataFrame:
-    """Every arraignment extract in ``folder`` under canonical column names.
+    """Every arraignment extract in ``folder`` under canonical column names; empty files have no rows.
 
-    Each file can name its columns differently, so each is resolved on its
-    own and the results are stacked; the files themselves are read in parallel.
+    Files can name their columns differently. Those with the same header share a scan, so that there are as many scans as
+    layouts, however many files there are.
     """
-    out = None
-    for path in list_files(spark, folder, glob):
-        part = resolve_columns(read_csv_extract(spark, path), aliases, ["judge"], path)
-        out = part if out is None else out.unionByName(part)
-    if out is None:
-        schema = T.StructType([T.StructField(c, T.StringType()) for c in aliases])
-        return spark.createDataFrame([], schema)
-    return out
+    parts = [resolve_columns(read_csv_extract(spark, *paths), aliases, ["judge"], paths[0])
+             for paths in header_layouts(spark, list_files(spark, folder, glob))]
+    none = spark.createDataFrame([], T.StructType([T.StructField(c, T.StringType()) for c in aliases]))
+    return reduce(DataFrame.unionByName, parts) if parts else none
 
 
 def canonical_to_arraignments(df: DataFrame) -> DataFrame:

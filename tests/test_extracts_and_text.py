@@ -109,3 +109,16 @@ def test_directory_pages_and_bio_facts(spark):
     assert facts["date_start"] == "appointed on March 3, 2011"
     links = _rows(extract_dataset_links(pages), "pos", "text", "href", "kind")
     assert links == [(0, "Cases", "/files/cases.csv", "download"), (2, "Dataset", "/d/xyz", "catalogue")]
+
+
+def test_files_with_the_same_header_share_a_scan(spark, scratch, capsys):
+    headers = ["judge_name,county,internal_case_id", "Judge , COUNTY", '"internal_case_id","arraigning_judge"']
+    for i in range(12):
+        with open(f"{scratch}/{i:02d}.csv", "w") as file:
+            file.write(f"{headers[i % 3]}\n" + f"{i},{i}\n" * 2)
+    open(f"{scratch}/empty.csv", "w").close()
+    rows = read_arraignment_extracts(spark, scratch)
+    assert _rows(rows, "judge") == sorted((str(i),) for i in range(12) for _ in range(2))
+    assert {r.internal_case_id for r in rows.collect()} == {"", *(str(i) for i in range(2, 12, 3))}
+    rows.explain()
+    assert capsys.readouterr().out.count("FileScan csv") == 3
