@@ -7,6 +7,8 @@ the rows costs one partial-aggregate row per input partition, not a hot task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,15 +52,15 @@ def pretrial_flags(warrant: Column, rearrest: Column, remand: Column, preset: st
 
 
 def pretrial_rows(arraignments: DataFrame, include_all_counties: bool = False,
-                  preset: str = "reference") -> DataFrame:
-    """Valid-judge, kept-county arraignment rows with the normalised name and three flags."""
+                  preset: str = "reference", also: Sequence[str] = ()) -> DataFrame:
+    """Valid-judge, kept-county arraignment rows with the normalised name, three flags and the columns ``also``."""
     fta, rea, rev = pretrial_flags(F.col("warrant_ordered_btw_arraign_and_dispo"), F.col("rearrest"),
                                    F.col("remanded_to_jail_at_arraign"), preset)
     return (arraignments
             .where(valid_pretrial_judge(F.col("judge_name"))
                    & county_kept(F.col("county_name"), include_all=include_all_counties))
             .select(title_name(F.col("judge_name")).alias("name"), "internal_case_id", "county_name",
-                    "court_name", fta.alias("fta"), rea.alias("rearrest"), rev.alias("revocation")))
+                    "court_name", fta.alias("fta"), rea.alias("rearrest"), rev.alias("revocation"), *also))
 
 
 def pretrial_scorecard(arraignments: DataFrame, min_cases: int = 10, preset: str = "reference") -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from courtlens import rules
 from courtlens.functions.strings import safe_rate
+from courtlens.operators import comparisons, histories
 from courtlens.operators import ranking as R
 from courtlens.operators import refresh as M
 from courtlens.operators.incidents import FEED_CITY, FELONY_FEED
@@ -141,6 +142,16 @@ def guarded_snapshot_import(spark, root, store_dir: str | None = None):
     return decisions.drop("landed_at")
 
 
+def judge_record_history(spark, root):
+    """Every version of each stored judge's record with the time it was valid."""
+    return histories.judge_record_history(_uploads(spark, root))
+
+
+def outlier_judges(spark, root):
+    """Stored judges whose rearrest rate differs from their city's by more than chance."""
+    return comparisons.outlier_judges(judges_of(spark, root))
+
+
 def publish_city(spark, root, store_dir: str | None = None, min_cases: int = 25):
     """Publish the judges of every upload with enough cases as versions of their city, and read the versions back."""
     folder = f"{store_dir or fresh_dir(spark, 'published')}/city_versions"

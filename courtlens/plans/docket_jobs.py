@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from courtlens.functions.strings import attach_scalar, valid_iso_date
 from courtlens.operators import comparisons as C
 from courtlens.operators import docket as D
+from courtlens.operators import histories
 from courtlens.operators import scorecards as SC
 from courtlens.session import fresh_dir
 from courtlens.sources.tables import read_table
@@ -36,6 +37,12 @@ def yearly_judge_trend(spark: SparkSession, root: str) -> DataFrame:
     return C.yearly_judge_trend(D.judged_cases(hearings, docket, cases), cases)
 
 
+def judge_posting_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Cases and outcomes of each judge by the posting held at the time."""
+    hearings, docket, cases, assignments = docket_inputs(spark, root)
+    return histories.judge_posting_outcomes(D.judged_cases(hearings, docket, cases), hearings, assignments)
+
+
 def hearing_attribution(spark: SparkSession, root: str) -> DataFrame:
     return D.attribute_cases(read_table(spark, root, "hearing_calendar"))
 

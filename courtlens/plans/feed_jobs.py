@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtlens.functions import names as N
-from courtlens.functions.strings import strip_ws
+from courtlens.functions.strings import strip_ws, valid_iso_date
+from courtlens.operators import comparisons
 from courtlens.operators import incidents as INC
 from courtlens.operators import scorecards as SC
 from courtlens.operators.docket import valid_hearing
@@ -20,6 +21,13 @@ def pretrial_scorecard(spark: SparkSession, root: str) -> DataFrame:
     return SC.pretrial_scorecard(read_table(spark, root, "arraignments"))
 
 
+def release_leniency(spark: SparkSession, root: str) -> DataFrame:
+    """Which judges release more defendants than their colleagues do in like cases, and how often rearrests follow."""
+    rows = SC.pretrial_rows(read_table(spark, root, "arraignments"), also=["top_charge_at_arraign", "arraign_date"])
+    return comparisons.release_leniency(rows.select("name", "revocation", "rearrest", F.col("top_charge_at_arraign").alias("charge"),
+                                                    F.year(valid_iso_date(F.col("arraign_date"))).alias("year")))
+
+
 def ny_county_filter(spark: SparkSession, root: str) -> DataFrame:
     return SC.county_filter_report(read_table(spark, root, "arraignments"))
 
@@ -125,7 +133,3 @@ def case_scorecards(spark: SparkSession, root: str) -> DataFrame:
 def union_cities(spark: SparkSession, root: str) -> DataFrame:
     return (case_scorecards(spark, root).groupBy("slug")
             .agg(F.count(F.lit(1)).alias("judge_count"), F.sum("total_cases").alias("total_cases")))
-
-
-def valid_pretrial_names(arraignments: DataFrame) -> DataFrame:
-    return SC.pretrial_rows(arraignments).select("name").distinct()

@@ -1,8 +1,12 @@
 """Case mix, yearly trends, rate reports, guarded imports and published versions on small invented rows."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
+from math import comb
+
+import pytest
 
 from courtlens.operators import comparisons as C
+from courtlens.operators import histories as H
 from courtlens.operators import linkage as LK
 from courtlens.operators import ranking as R
 from courtlens.operators import refresh as M
@@ -78,3 +82,63 @@ def test_uploads_without_a_busy_judge_publish_nothing(spark):
                                           "fta_count long, rearrest_count long, revocation_count long>>")
     got = M.city_versions(uploads).orderBy("version").drop("judges").collect()
     assert [tuple(r) for r in got] == [("x", 1, 4, 1, 40, 0, 0, 0), ("x", 2, 0, 2, 55, 3, 1, 2)]
+
+
+def test_peers_are_other_judges_in_like_cases(spark):
+    rows = [("A", False, True, "theft", 2020)] * 3 + [("A", True, False, "theft", 2020), ("A", True, False, "fraud", 2020), ("A", False, False, None, None),
+                                                      ("B", True, False, "theft", 2020), ("B", False, True, "theft", 2020), ("C", False, False, None, None), ("D", True, True, "arson", 2021)]
+    judged = spark.createDataFrame(rows, "name string, revocation boolean, rearrest boolean, charge string, year int")
+    got = {r.name: tuple(r)[1:] for r in C.release_leniency(judged, min_cases=1).collect()}
+    assert got["A"] == pytest.approx((6, 5, 4 / 5, (4 * 1 / 2 + 1) / 5, 4 / 5 - 3 / 5, 3 / 5, 4 * 1 / 2 / 5))
+    assert got["B"] == pytest.approx((2, 2, 1 / 2, 3 / 4, -1 / 4, 1 / 2, 3 / 4)) and got["D"] == (1, 0, *[None] * 5)
+    assert {r.name for r in C.release_leniency(judged, min_cases=2).collect()} == {"A", "B"}
+
+
+def test_outliers_differ_by_more_than_chance(spark):
+    def p_value(n, k, rate):
+        chance = [comb(n, i) * rate**i * (1 - rate) ** (n - i) for i in range(n + 1)]
+        return min(1, 2 * min(sum(chance[: k + 1]), sum(chance[k:])))
+
+    labels = ("", "Rearrests", "", "", "", "", True, True, True)
+    counted = [("x", 200, 90), ("x", 200, 20), ("x", 300, 60), ("x", 5, 4), ("x", 300, 60), ("y", 50, 0), ("y", 9, 0)]
+    left_out = [("x", 0, 0), ("x", 5, 6), ("x", None, 3), ("x", 5, None)]
+    rows = [(slug, i, f"J{i}", n, k, labels) for i, (slug, n, k) in enumerate(counted + left_out)] + [("z", 0, "Z", 100, 99, None)]
+    schema = ("slug string, pos int, name string, total_cases long, rearrest_count long, metric_labels struct<fta string, rearrest string, revocation string, "
+              "fta_bar string, rearrest_bar string, revocation_bar string, fta_bad boolean, rearrest_bad boolean, revocation_bad boolean>")
+    got = C.outlier_judges(spark.createDataFrame(rows, schema)).orderBy("pos").collect()
+    rate = {"x": sum(k for s, _, k in counted if s == "x") / sum(n for s, n, _ in counted if s == "x"), "y": 0.0}
+    p = [p_value(n, k, rate[s]) for s, n, k in counted]
+    q = [min(b * len(p) / sum(c <= b for c in p) for b in p if b >= a) for a in p]
+    assert [r.p_value for r in got] == pytest.approx(p) and [r.q_value for r in got] == pytest.approx(q)
+    assert [r.verdict for r in got] == ["higher", "lower", "within chance", "higher" if q[3] <= 0.05 else "within chance", *["within chance"] * 3]
+
+
+def test_records_keep_the_time_they_were_stored(spark):
+    at = [datetime(2024, 1, day) for day in range(1, 9)]
+    judge = "id string, name string, court string, total_cases long, fta_count long, rearrest_count long, revocation_count long"
+
+    def j(i, cases, name="N"):
+        return (i, name, None, cases, 0, 0, 0)
+
+    lists = [[j("a", 60), j("a", 40), None], [j("a", 60), j("a", 45)], [j("a", 1)], [j("b", 200)], [j("a", 60), j(None, 90)], [j("a", 60), j(None, 90)]]
+    landed = [at[0], at[1], at[2], at[3], at[3], at[5]]  # the third shrank too much; the fourth is replaced at once
+    rows = [(i, "x", "ok", when, js, None, None) for i, (when, js) in enumerate(zip(landed, lists, strict=True), 1)]
+    uploads = spark.createDataFrame(rows, f"upload_id long, slug string, status string, landed_at timestamp, judges array<struct<{judge}>>, metric_labels int, city_stats int")
+    got = {(r.id, r.occurrence, r.valid_from): (r.valid_to, r.total_cases) for r in H.judge_record_history(uploads).collect()}
+    assert got == {("a", 1, at[0]): (None, 60), ("a", 2, at[0]): (at[1], 40), ("a", 2, at[1]): (at[3], 45), (None, 1, at[3]): (None, 90)}
+
+
+def test_cases_belong_to_the_posting_of_their_first_hearing(spark):
+    judged = spark.createDataFrame([(str(i), "A", i == 1, False, i > 2) for i in range(5)] + [("9", "B", False, False, False)], JUDGED)
+    days = {"0": 1, "1": 5, "2": 9, "3": 10, "4": 30, "9": 3}
+    hearings = [(c, "B" if c == "9" else "A", None, datetime(2020, 1, d)) for c, d in days.items()]
+    hearings += [("4", "A", None, datetime(2020, 2, 3)), ("4", "B", None, datetime(2020, 1, 2)), ("3", "A", 1, datetime(2020, 1, 1))]
+    postings = [(1, "A", "Trial", "2020-1-5", None), (2, "A", "MASTER Calendar 2", "2020-01-10", 0), (3, "A", None, "2020-01-10", 0), (4, "A", "x", "2020-02-31", 0),
+                (5, "A", "x", "2020-01-06", 1), (6, None, "x", "2020-01-06", 0), (7, "A", "Arraignment", "2020-01-30", 0)]
+    got = H.judge_posting_outcomes(
+        judged, spark.createDataFrame(hearings, "case_number string, assigned_judge_canonical_name string, assigned_judge_is_placeholder int, hearing_start timestamp"),
+        spark.createDataFrame(postings, "assignment_id long, judge_canonical_name string, designation string, effective_start string, is_placeholder_judge int"), min_cases=2)
+    third, tenth, last = date(2020, 1, 5), date(2020, 1, 10), date(2020, 1, 30)
+    assert {r.assignment_id: tuple(r)[2:] for r in got.collect()} == {
+        None: (None, None, None, None, 1, 0, 0, 0), 1: ("Trial", False, third, tenth, 2, 1, 0, 0),
+        3: (None, False, tenth, last, 1, 0, 0, 1), 7: ("Arraignment", True, last, None, 1, 0, 0, 1)}
