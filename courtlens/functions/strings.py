@@ -18,10 +18,6 @@ def collapse_ws(c: Column) -> Column:
     return strip_ws(F.regexp_replace(c, WS_RUN, " "))
 
 
-def blank_to_null(c: Column) -> Column:
-    """NULL for NULL, empty or white-space-only text."""
-    return F.when(strip_ws(c) == "", F.lit(None)).otherwise(c)
-
 
 def is_blank(c: Column) -> Column:
     """True for NULL, empty or white-space-only text."""

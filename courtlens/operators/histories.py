@@ -1,10 +1,12 @@
-"""Judges over time: what was stored of them when, and which posting they held when a case came to them."""
+"""Judges over time: what was stored of them when, which posting they held when a case came to them, and how soon new cases
+followed theirs."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtlens.functions.strings import attach_scalar, valid_iso_date
 from courtlens.operators.comparisons import FLAGS, counts
 from courtlens.operators.docket import valid_hearing
 from courtlens.operators.refresh import merge_steps, upload_summaries
@@ -69,3 +71,47 @@ def judge_posting_outcomes(judged: DataFrame, hearings: DataFrame, assignments:
     return dated.groupBy("judge", "posting").agg(F.sum("cases").alias("total_cases"), *(F.sum(f).alias(f"{f}_count") for f in FLAGS)).select(
         F.col("judge").alias("name"), "posting.assignment_id", "posting.designation", F.when(F.col("posting").isNotNull(), duty).alias("calendar_duty"),
         F.col("posting.start").alias("posting_start"), F.col("posting.end").alias("posting_end"), "total_cases", *(f"{f}_count" for f in FLAGS))
+
+
+def next_filings(cases: DataFrame) -> DataFrame:
+    """For each case with a valid filing date its first day, and the fewest days from one of its rows to a later filing of
+    another case of the same defendant (``wait``, null without one).
+
+    Filings are reduced to one row per defendant and day, so a name on a third of all rows has at most one row for each day.
+    """
+    dated = cases.select("case_number", F.col("defendant_name").alias("name"), F.unix_date(valid_iso_date(F.col("filed_date"))).alias("day")).where("day is not null")
+    days = dated.where("name <> ''").groupBy("name", "day").agg(F.min("case_number").alias("low"), F.max("case_number").alias("high"))
+    # The case that has the day for itself, if one has.
+    days = days.select("name", "day", F.when(F.col("low") == F.col("high"), F.col("low")).alias("alone"))
+    onwards, back = Window.partitionBy("name").orderBy("day"), Window.partitionBy("name").orderBy(F.desc("day"))
+    starts = F.when(~F.coalesce(F.col("alone") == F.lag("alone").over(onwards), F.lit(False)), F.col("day"))
+    days = days.withColumn("starts", starts)
+    # The next day that does not belong to the same case alone.
+    days = days.withColumn("change", F.last("starts", ignorenulls=True).over(back.rowsBetween(Window.unboundedPreceding, -1)))
+    days = days.select("name", "day", *(F.lead(c).over(onwards).alias(f"next_{c}") for c in ("day", "alone", "change")))
+    following = F.when(F.col("next_alone") == F.col("case_number"), F.col("next_change")).otherwise(F.col("next_day"))
+    return dated.join(days, ["name", "day"], "left").groupBy("case_number").agg(F.min("day").alias("filed"), F.min(following - F.col("day")).alias("wait"))
+
+
+def rearrest_follow_up(attributed: DataFrame, cases: DataFrame, horizons: tuple[int, ...] = (30, 90, 180, 365), min_cases: int = 25) -> DataFrame:
+    """The share of each judge's cases that a new case of the defendant follows within each horizon.
+
+    ``attributed`` has ``case_number`` and ``judge``. Recent cases count for as long as they could be followed only
+    (Kaplan-Meier), so ``risk`` does not take them for successes; it is null if no case was followed for the whole horizon.
+    """
+    waits = next_filings(cases)
+    latest = cases.agg(F.max(F.unix_date(valid_iso_date(F.col("filed_date")))).alias("latest"))
+    followed = attach_scalar(attributed.join(waits, "case_number"), latest).withColumn("followed", F.col("latest") - F.col("filed"))
+    by_time = followed.groupBy("judge", F.coalesce("wait", "followed").alias("time")).agg(
+        F.count("*").alias("cases"), F.count("wait").alias("events"), F.max("followed").alias("followed"))
+    later = Window.partitionBy("judge").orderBy(F.desc("time"))  # one row for each number of days
+    by_time = by_time.withColumn("stays", 1 - F.col("events") / F.sum("cases").over(later))
+
+    def within(h: int) -> Column:
+        near = F.col("time") <= h
+        risk = F.when(F.max("followed") >= h, 1 - F.product(F.when(near, F.col("stays")).otherwise(1.0)))
+        return F.struct(F.lit(h).alias("horizon"), F.coalesce(F.sum(F.when(near, F.col("events"))), F.lit(0)).alias("events"), risk.alias("risk"))
+
+    judges = by_time.groupBy(F.col("judge").alias("name")).agg(F.sum("cases").alias("total_cases"), *(within(h).alias(f"within_{h}") for h in horizons))
+    rows = F.explode(F.array(*(f"within_{h}" for h in horizons))).alias("found")
+    return judges.where(F.col("total_cases") >= min_cases).select("name", "total_cases", rows).select("name", "found.horizon", "total_cases", "found.events", "found.risk")

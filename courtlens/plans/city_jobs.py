@@ -100,13 +100,13 @@ def profile_fields(spark, root):
     return R.profile_fields(judges_of(spark, root))
 
 
+LABEL_TEXTS = ["fta", "rearrest", "revocation", "fta_bar", "rearrest_bar", "revocation_bar"]
+
+
 def label_normalization(spark, root):
     """Each upload's six label strings through the synonym dictionary."""
-    u = _uploads(spark, root).where(F.col("metric_labels").isNotNull())
-    syn = F.create_map(*[F.lit(x) for kv in rules.LABEL_SYNONYMS.items() for x in kv])
-    cols = ["fta", "rearrest", "revocation", "fta_bar", "rearrest_bar", "revocation_bar"]
-    return u.select("upload_id", *[F.coalesce(F.try_element_at(syn, F.col(f"metric_labels.{c}")),
-                                              F.col(f"metric_labels.{c}")).alias(c) for c in cols])
+    labels = normalize_labels(_uploads(spark, root).where(F.col("metric_labels").isNotNull()))
+    return labels.select("upload_id", *(f"metric_labels.{c}" for c in LABEL_TEXTS))
 
 
 def normalize_labels(cities: DataFrame) -> DataFrame:
@@ -114,7 +114,7 @@ def normalize_labels(cities: DataFrame) -> DataFrame:
     syn = F.create_map(*[F.lit(x) for kv in rules.LABEL_SYNONYMS.items() for x in kv])
     ml = F.col("metric_labels")
     fixed = ml
-    for c in ["fta", "rearrest", "revocation", "fta_bar", "rearrest_bar", "revocation_bar"]:
+    for c in LABEL_TEXTS:
         fixed = fixed.withField(c, F.coalesce(F.try_element_at(syn, ml.getField(c)), ml.getField(c)))
     return cities.withColumn("metric_labels", F.when(ml.isNotNull(), fixed))
 

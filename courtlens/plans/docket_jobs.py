@@ -43,6 +43,11 @@ def judge_posting_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return histories.judge_posting_outcomes(D.judged_cases(hearings, docket, cases), hearings, assignments)
 
 
+def rearrest_follow_up(spark: SparkSession, root: str) -> DataFrame:
+    """How soon a new case follows each judge's cases."""
+    return histories.rearrest_follow_up(hearing_attribution(spark, root), read_table(spark, root, "court_cases"))
+
+
 def hearing_attribution(spark: SparkSession, root: str) -> DataFrame:
     return D.attribute_cases(read_table(spark, root, "hearing_calendar"))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from courtlens import rules
 from courtlens.operators import ranking as R
 from courtlens.operators.refresh import stale
-from courtlens.plans.city_jobs import new_city_stats
+from courtlens.plans.city_jobs import new_city_stats, normalize_labels
 from courtlens.plans.linkage_jobs import enrich_biographies
 from courtlens.plans.source_jobs import ALL_SOURCES, read_sources
 from courtlens.session import fresh_dir, shared_dir
@@ -109,7 +109,7 @@ def refresh_all_cities(spark: SparkSession, root: str, store_dir: str | None = N
     cities = (cities.join(stats, "slug", "left")
                  .select("slug", source.alias("source"), "decision", "total_cases",
                          "metric_labels", "city_stats", "last_updated", "last_fresh_data", "is_stale"))
-    publish({"judges": enriched, "cities": cities}, store_dir)
+    publish({"judges": enriched, "cities": normalize_labels(cities)}, store_dir)
     out_judges, out_cities = published(spark, store_dir, "judges", "cities")
     counts = out_judges.groupBy("slug").agg(F.count(F.lit(1)).alias("judge_count"))
     return (out_cities.join(counts, "slug", "left")

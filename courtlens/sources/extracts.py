@@ -102,15 +102,6 @@ def read_arraignment_extracts(spark: SparkSession, folder: str, glob: str = "*.c
     return reduce(DataFrame.unionByName, parts) if parts else none
 
 
-def canonical_to_arraignments(df: DataFrame) -> DataFrame:
-    """Canonical extract columns under the arraignment table's names, empty text as NULL."""
-    def v(c):
-        return F.when(F.col(c) != "", F.col(c))
-    return df.select(v("internal_case_id").alias("internal_case_id"), v("judge").alias("judge_name"),
-                     v("county").alias("county_name"), v("court").alias("court_name"),
-                     v("fta").alias("warrant_ordered_btw_arraign_and_dispo"), v("rearrest").alias("rearrest"),
-                     v("revocation").alias("remanded_to_jail_at_arraign"))
-
 
 # --- unquoted TSV ------------------------------------------------------------------
 

@@ -2,6 +2,7 @@
 
 from datetime import date, datetime, timedelta
 from math import comb
+from random import Random
 
 import pytest
 
@@ -142,3 +143,29 @@ def test_cases_belong_to_the_posting_of_their_first_hearing(spark):
     assert {r.assignment_id: tuple(r)[2:] for r in got.collect()} == {
         None: (None, None, None, None, 1, 0, 0, 0), 1: ("Trial", False, third, tenth, 2, 1, 0, 0),
         3: (None, False, tenth, last, 1, 0, 0, 1), 7: ("Arraignment", True, last, None, 1, 0, 0, 1)}
+
+
+def test_follow_up_equals_a_comparison_of_all_filings(spark):
+    rng = Random(8)
+    rows = [(str(rng.randint(0, 90)), rng.choice(["P", "Q", "R", "", None]), rng.choice([None, "x", *[f"2020-{m:02d}-{d:02d}" for m in (1, 2, 5) for d in (1, 9, 20)]])) for _ in range(160)]
+    judge = {str(c): "AB"[c % 2] for c in range(91)}
+    filed = [(c, n, date.fromisoformat(d).toordinal()) for c, n, d in rows if d and d != "x"]
+    latest = max(d for *_, d in filed)
+    waits, followed = {}, {}
+    for c, n, d in filed:
+        followed[c] = max(followed.get(c, 0), latest - d)
+        later = [e - d for other, m, e in filed if n and m == n and other != c and e > d]
+        waits[c] = min([*later, *([waits[c]] if waits.get(c) else [])], default=None)
+    want = {}
+    for j in "AB":
+        own = [c for c in followed if judge[c] == j]
+        time = {c: waits[c] or followed[c] for c in own}
+        for h in (30, 90, 180):
+            stays = 1.0
+            for t in {waits[c] for c in own if waits[c] and waits[c] <= h}:
+                stays *= 1 - sum(waits[c] == t for c in own) / sum(time[c] >= t for c in own)
+            want[j, h] = len(own), sum(bool(waits[c]) and waits[c] <= h for c in own), 1 - stays if max(followed[c] for c in own) >= h else None
+    attributed = spark.createDataFrame(list(judge.items()), "case_number string, judge string")
+    cases = spark.createDataFrame(rows, "case_number string, defendant_name string, filed_date string")
+    got = {(r.name, r.horizon): (r.total_cases, r.events, r.risk) for r in H.rearrest_follow_up(attributed, cases, (30, 90, 180)).collect()}
+    assert got.keys() == want.keys() and all(got[k] == pytest.approx(want[k]) for k in want)
