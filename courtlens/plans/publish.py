@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtlens import rules
@@ -24,29 +24,36 @@ from courtlens.sources.versions import publish, published
 JUDGE_COLUMNS = ["id", "name", "court", "total_cases", "fta_count", "rearrest_count", "revocation_count"]
 
 
-def city_judges(scorecard: DataFrame, slug: str, scheme: str, labels: tuple | None) -> DataFrame:
+def city_judges(scorecard: DataFrame, slug: str, scheme: str, labels: Column) -> DataFrame:
     """Scorecard rows as stored judges of ``slug``: id, labels, and pos in signed danger order."""
-    name_col = "name" if "name" in scorecard.columns else "judge"
-    j = scorecard.withColumnRenamed(name_col, "name")
+    j = scorecard.withColumnsRenamed({"judge": "name"})
     if "court" not in j.columns:
         j = j.withColumn("court", F.lit(None).cast("string"))
-    label_col = (F.struct(*[F.lit(v).alias(f.name) for v, f in zip(labels, METRIC_LABELS.fields)])
-                 if labels is not None else F.lit(None).cast(METRIC_LABELS))
     j = (j.select(F.lit(slug).alias("slug"), judge_id(F.col("name"), scheme).alias("id"), "name", "court",
                   "total_cases", "fta_count", "rearrest_count", "revocation_count")
-         .withColumn("metric_labels", label_col)
+         .withColumn("metric_labels", labels)
          # a provisional position by name breaks value ties deterministically; a city's roster is one window
          .withColumn("pos", F.row_number().over(Window.partitionBy("slug").orderBy("name", "id")) - 1))
     order = R.signed_danger_order(j).select("slug", "pos", "new_pos")
     return j.join(order, ["slug", "pos"]).drop("pos").withColumnRenamed("new_pos", "pos")
 
 
-def publish_city(judges: DataFrame, store_dir: str, **more: DataFrame) -> bool:
-    """Publish a city's judges, its totals row and ``more`` tables; returns False and publishes nothing without judges."""
-    if judges.isEmpty():
+def label_texts(labels: tuple | None) -> Column:
+    """A city's metric labels as a value, null for none."""
+    if labels is None:
+        return F.lit(None).cast(METRIC_LABELS)
+    return F.struct(*[F.lit(v).alias(f.name) for v, f in zip(labels, METRIC_LABELS.fields)])
+
+
+def publish_city(scorecard: DataFrame, slug: str, scheme: str, labels: tuple | None, store_dir: str, **more: DataFrame) -> bool:
+    """Publish the judges of a stored scorecard as those of a city, with its totals row and ``more`` tables.
+
+    Returns False and publishes nothing if there are no judges.
+    """
+    if scorecard.isEmpty():
         return False
-    labels = judges.groupBy("slug").agg(F.first("metric_labels").alias("metric_labels"))
-    publish({"judges": judges.select("slug", "pos", *JUDGE_COLUMNS), "cities": city_totals(judges).join(labels, "slug"), **more}, store_dir)
+    judges = city_judges(scorecard, slug, scheme, label_texts(labels)).select("slug", "pos", *JUDGE_COLUMNS)
+    publish({"judges": judges, "cities": city_totals(scorecard, slug).withColumn("metric_labels", label_texts(labels)), **more}, store_dir)
     return True
 
 
@@ -55,9 +62,10 @@ def published_scorecard(spark: SparkSession, root: str, job: Callable[[SparkSess
     """Run a scorecard job, publish its judges as those of a city, and return them as stored."""
     store_dir = store_dir or fresh_dir(spark, slug)
     work = fresh_dir(spark, f"{slug}-scorecard")
-    job(spark, root).write.parquet(work)
-    rows = spark.read.parquet(work)
-    if not publish_city(city_judges(rows, slug, scheme, rules.CITY_METRIC_LABELS[slug] if with_labels else None), store_dir, **more):
+    scorecard = job(spark, root)
+    scorecard.write.parquet(work)
+    rows = spark.read.schema(scorecard.schema).parquet(work)
+    if not publish_city(rows, slug, scheme, rules.CITY_METRIC_LABELS[slug] if with_labels else None, store_dir, **more):
         return rows
     (judges,) = published(spark, store_dir, "judges")
     return judges.select(*(F.col("name" if c == "judge" else c).alias(c) for c in rows.columns))

@@ -25,7 +25,7 @@ def test_a_scorecard_publishes_judges_and_totals(spark, data_dir, scratch, job,
 
 def test_nothing_is_published_without_judges(spark, scratch):
     empty = spark.createDataFrame([], "name string, court string, total_cases long, fta_count long, rearrest_count long, revocation_count long")
-    assert publish.publish_city(publish.city_judges(empty, "chicago", "cc-", None), scratch) is False
+    assert publish.publish_city(empty, "chicago", "cc-", None, scratch) is False
     assert versions.newest_version(spark, scratch) is None
 
 
