@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from courtlens.llm.bpe import slices, without
 from courtlens.llm.components import connected_components
-from courtlens.llm.storage import kept
+from courtlens.llm.storage import kept, stored
 
 WORDS = re.compile(r"[^ \t-\r]+")
 LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
@@ -93,15 +93,15 @@ def spanning_links(prints: np.ndarray, max_bits: int) -> Iterator[tuple[int, int
             yield from ((one, other) for other in found)
 
 
-def close_links(nodes: DataFrame, max_bits: int) -> DataFrame:
-    """Links ``a``, ``b`` between the nodes of fingerprints that differ in at most ``max_bits`` bits, enough of them to
-    connect all that are connected. ``nodes`` has a row for each different ``fingerprint``, with its ``node``."""
+def close_links(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Links ``a``, ``b`` between fingerprints that differ in at most ``max_bits`` bits, enough of them to connect all that
+    are connected. ``prints`` has a row for each different ``fingerprint``."""
     masks = F.array(*(F.struct(F.lit(i).alias("choice"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("block")) for i, m in enumerate(block_masks(max_bits))))
-    dealt = nodes.select("node", "fingerprint", F.explode(masks).alias("key")).select("key.choice", "key.block", "fingerprint", "node")
+    dealt = prints.select("fingerprint", F.explode(masks).alias("key")).select("key.choice", "key.block", "fingerprint")
     together = dealt.repartition("choice", "block").sortWithinPartitions("choice", "block", "fingerprint")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.empty((4, 0), np.int64)  # the last group so far, which may go on in the next batch
+        held = np.empty((3, 0), np.int64)  # the last group so far, which may go on in the next batch
         for batch in with_end(batches):
             if batch is not None:
                 held = np.concatenate([held, np.stack([c.to_numpy().astype(np.int64) for c in batch.columns])], axis=1)
@@ -111,7 +111,7 @@ def close_links(nodes: DataFrame, max_bits: int) -> DataFrame:
             prints = held[2].view(np.uint64)
             for end in ends:
                 if end - start > 1:
-                    links += [(held[3, start + a], held[3, start + b]) for a, b in spanning_links(prints[start:end], max_bits)]
+                    links += [(held[2, start + a], held[2, start + b]) for a, b in spanning_links(prints[start:end], max_bits)]
                 start = end
             held = held[:, start:]
             a, b = np.array(links, np.int64).reshape(-1, 2).T
@@ -126,29 +126,42 @@ def with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | Non
     yield None
 
 
+def with_groups(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Add to rows with ``doc_id``, ``text_hash`` and ``fingerprint`` the ``first`` row of their group, as a struct of id
+    and text hash; the group are all rows that links lead to. Rows without an id form no links and have none."""
+    own = kept(prints.filter("doc_id is not null").groupBy("fingerprint").agg(F.min(F.struct("doc_id", "text_hash")).alias("own")))
+    linked = connected_components(close_links(own, max_bits)).withColumnRenamed("node", "fingerprint")
+    groups = kept(own.join(linked, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint")))
+    first = stored(groups.groupBy("component").agg(F.min("own").alias("first")), "first-of-group")
+    named = stored(groups.join(first, "component").select("fingerprint", "first"), "groups")
+    return prints.join(named, "fingerprint", "left").withColumn("first", F.when(F.col("doc_id").isNotNull(), F.col("first")))
+
+
+def fingerprints(docs: DataFrame, shingle_words: int, doc_id: str, text: str) -> DataFrame:
+    """``doc_id``, ``text_hash`` and ``fingerprint`` of each row."""
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
+    return kept(with_fingerprints(rows, shingle_words))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Fingerprint and component of every document: ``doc_id``, ``fingerprint`` (16 hex digits), ``component_id``.
 
     Documents are linked if their fingerprints differ in at most ``max_bits`` bits; ``component_id`` is the smallest id
     that links lead to. Texts without words, null ones included, have fingerprint zero and are linked like any other.
-    A document without an id keeps a null component and links nothing; repeated rows all stay. Other columns are ignored.
+    A document without an id keeps a null component and links nothing; repeated rows all stay, and rows that share
+    only an id are not linked by it. Other columns are ignored.
     """
-    prints = kept(with_fingerprints(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), shingle_words))
-    nodes = kept(prints.filter("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    components = connected_components(close_links(nodes, max_bits))
-    named = nodes.join(components, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(named, "fingerprint", "left").select(
-        "doc_id",
-        F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
-        F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"),
-    )
+    grouped = with_groups(fingerprints(docs, shingle_words, doc_id, text), max_bits)
+    return grouped.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), F.col("first.doc_id").alias("component_id"))
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int, max_bits: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents with the smallest id of each group of near duplicates, and those without an id.
+    """The document with the smallest id of each group of near duplicates, and all those without an id.
 
-    Of rows that repeat an id one stays.
+    Rows that repeat an id with different texts are documents of their own; of rows that repeat both, one stays.
     """
-    first = near_duplicates(docs, shingle_words, max_bits, doc_id, text).filter("doc_id = component_id").select(F.col("doc_id").alias(doc_id)).distinct()
-    with_id = docs.filter(F.col(doc_id).isNotNull()).join(first, doc_id, "left_semi").dropDuplicates([doc_id])
-    return with_id.select(*(f"`{c}`" for c in docs.columns)).union(docs.filter(F.col(doc_id).isNull()))
+    grouped = with_groups(fingerprints(docs, shingle_words, doc_id, text), max_bits)
+    first = grouped.filter(F.struct("doc_id", "text_hash") == F.col("first")).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
+    with_id = docs.filter(F.col(doc_id).isNotNull()).withColumns({"_id": F.col(doc_id), "_hash": F.xxhash64(text)})
+    once = with_id.join(first, ["_id", "_hash"], "left_semi").dropDuplicates(["_id", "_hash"])
+    return once.select(*(f"`{c}`" for c in docs.columns)).union(docs.filter(F.col(doc_id).isNull()))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from courtlens.session import shared_dir
+from courtlens.session import fresh_dir, shared_dir
 
 
 def kept(df: DataFrame) -> DataFrame:
@@ -16,3 +16,14 @@ def kept(df: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_dir(df.sparkSession))
     return df.checkpoint()
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The table written as Parquet to a new folder below the shared one, and read again.
+
+    Spark then knows its size, so a join broadcasts it only if it is small, and deals out the rows of a frequent key
+    otherwise.
+    """
+    folder = fresh_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
