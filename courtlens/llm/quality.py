@@ -100,35 +100,35 @@ def features() -> dict[str, Column]:
 
 
 def covariance_factor(rows: DataFrame) -> DataFrame:
-    """Centre and Cholesky factor of the covariance for each group, from its sums ``n``, ``s_i`` and ``s_i_j``."""
+    """Centre and Cholesky factor of the covariance for each group, from its sums ``n``, ``_s_i`` and ``_s_i_j``."""
     names = list(FEATURES)
-    rows = rows.withColumns({f"m_{a}": F.col(f"s_{a}") / F.col("n") for a in names})
+    rows = rows.withColumns({f"_m_{a}": F.col(f"_s_{a}") / F.col("n") for a in names})
     for i, a in enumerate(names):
         for j, b in enumerate(names[: i + 1]):
-            value = CORE_FACTOR * (F.col(f"s_{b}_{a}") / F.col("n") - F.col(f"m_{a}") * F.col(f"m_{b}"))
+            value = CORE_FACTOR * (F.col(f"_s_{b}_{a}") / F.col("n") - F.col(f"_m_{a}") * F.col(f"_m_{b}"))
             for c in names[:j]:
-                value -= F.col(f"l_{a}_{c}") * F.col(f"l_{b}_{c}")
+                value -= F.col(f"_l_{a}_{c}") * F.col(f"_l_{b}_{c}")
             # The least spread is added to the diagonal, which keeps every factor above zero.
-            value = F.sqrt(F.greatest(value, F.lit(0.0)) + FEATURES[a] ** 2) if a == b else value / F.col(f"l_{b}_{b}")
-            rows = rows.withColumn(f"l_{a}_{b}", value)
-    return rows.select(*GROUP, *(c for c in rows.columns if c.startswith(("m_", "l_"))))
+            value = F.sqrt(F.greatest(value, F.lit(0.0)) + FEATURES[a] ** 2) if a == b else value / F.col(f"_l_{b}_{b}")
+            rows = rows.withColumn(f"_l_{a}_{b}", value)
+    return rows.select(*GROUP, *(c for c in rows.columns if c.startswith(("_m_", "_l_"))))
 
 
 def squared_distance() -> Column:
     """Mahalanobis distance, squared, of the features to the group's centre, by forward substitution."""
     solved: dict[str, Column] = {}
     for a in FEATURES:
-        value = F.col(f"x_{a}") - F.col(f"m_{a}")
+        value = F.col(f"_x_{a}") - F.col(f"_m_{a}")
         for b, z in solved.items():
-            value -= F.col(f"l_{a}_{b}") * z
-        solved[a] = value / F.col(f"l_{a}_{a}")
+            value -= F.col(f"_l_{a}_{b}") * z
+        solved[a] = value / F.col(f"_l_{a}_{a}")
     return sum((z * z for z in solved.values()), F.lit(0.0))
 
 
 def grouped(measured: DataFrame, lang: str, source: str) -> DataFrame:
     return measured.withColumns(
         {"_lang": F.coalesce(F.col(lang).cast("string"), F.lit("")), "_source": F.coalesce(F.col(source).cast("string"), F.lit(""))}
-        | {f"x_{a}": x for a, x in features().items()}
+        | {f"_x_{a}": x for a, x in features().items()}
     )
 
 
@@ -138,14 +138,15 @@ def fit_groups(measured: DataFrame, lang: str = "lang", source: str = "source")
     Starts from all documents of a group; each step keeps the core share that is nearest to the last estimate. Distances
     are compared in bands of a few percent, so a group needs one partial sum per band and never comes together in a task.
     """
-    vectors = kept(grouped(measured, lang, source).select("base_failed", *GROUP, *(f"x_{a}" for a in FEATURES))).filter(~F.col("base_failed"))
+    vectors = kept(grouped(measured, lang, source).select("base_failed", *GROUP, *(f"_x_{a}" for a in FEATURES))).filter(~F.col("base_failed"))
     names = list(FEATURES)
-    sums = {"n": F.count("*")} | {f"s_{a}": F.sum(f"x_{a}") for a in names}
-    sums |= {f"s_{a}_{b}": F.sum(F.col(f"x_{a}") * F.col(f"x_{b}")) for i, a in enumerate(names) for b in names[i:]}
+    sums = {"n": F.count("*")} | {f"_s_{a}": F.sum(f"_x_{a}") for a in names}
+    sums |= {f"_s_{a}_{b}": F.sum(F.col(f"_x_{a}") * F.col(f"_x_{b}")) for i, a in enumerate(names) for b in names[i:]}
     estimate = covariance_factor(vectors.groupBy(*GROUP).agg(*(v.alias(k) for k, v in sums.items())))
     for _ in range(STEPS):
         band = F.floor(16 * F.log2(squared_distance() + 0.01)).alias("band")
-        banded = vectors.join(kept(estimate), GROUP).groupBy(*GROUP, band).agg(*(v.alias(k) for k, v in sums.items()))
+        # Written before the windows, so that a large group sends them one row per band, not one per band and partition.
+        banded = kept(vectors.join(kept(estimate), GROUP).groupBy(*GROUP, band).agg(*(v.alias(k) for k, v in sums.items())))
         before = F.sum("n").over(W.partitionBy(*GROUP).orderBy("band")) - F.col("n")
         total = F.sum("n").over(W.partitionBy(*GROUP))
         core = banded.withColumn("before", before).withColumn("total", total).filter(F.col("before") < CORE_SHARE * F.col("total"))
@@ -156,7 +157,8 @@ def fit_groups(measured: DataFrame, lang: str = "lang", source: str = "source")
 def judge(measured: DataFrame, estimate: DataFrame, lang: str = "lang", source: str = "source") -> DataFrame:
     """Add ``kept``: false where the fixed limits fail or the document is an outlier of its language and source.
 
-    Null languages and sources form groups of their own. All rows stay, repeated ones included.
+    Null languages and sources form groups of their own. All rows stay, repeated ones included. Columns that start with
+    an underscore are this module's own.
     """
     near = F.coalesce(squared_distance() <= MOST_DISTANCE, F.lit(True))
     judged = grouped(measured.drop("kept"), lang, source).join(estimate, GROUP, "left")
