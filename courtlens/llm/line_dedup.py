@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtlens.llm.storage import stored
+
 #: Share of a site's different pages above which a line is boilerplate, and the pages that must carry it at least.
 BOILERPLATE_RATIO = 0.05
 LEAST_PAGES = 5
-#: Parts that the pages of a site are dealt to, so that a large site does not meet its lines in one task.
-SITE_PARTS = 32
 
 
 def line_keys(text: Column) -> Column:
@@ -37,15 +37,13 @@ def drop_boilerplate(
 ) -> DataFrame:
     """Remove from each text the lines that more than ``ratio`` of the site's pages carry; add ``n_dropped_lines``.
 
-    Every page stays, if need be with an empty text; a null text stays null. Pages without a site form one site.
-    An input column ``n_dropped_lines`` is replaced.
+    A line must also stand on ``least_pages`` different pages of the site, since on a small site every line is on a large
+    share of them. Every page stays, if need be with an empty text; a null text stays null. Pages without a site form one
+    site. An input column ``n_dropped_lines`` is replaced.
     """
     pages = pages.drop("n_dropped_lines")
-    common = boilerplate(pages, site, text, ratio, least_pages)
-    common = common.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SITE_PARTS - 1))))
-    part = F.pmod(F.xxhash64(*(f"`{c}`" for c in pages.columns)), F.lit(SITE_PARTS)).cast("int")
-    dealt = pages.withColumns({"_site": F.coalesce(F.col(site).cast("string"), F.lit("")), "_part": part})
-    joined = dealt.join(common, ["_site", "_part"], "left")
+    common = stored(boilerplate(pages, site, text, ratio, least_pages), "boilerplate")
+    joined = pages.withColumn("_site", F.coalesce(F.col(site).cast("string"), F.lit(""))).join(common, "_site", "left")
     dropped = F.coalesce(F.size(F.filter(line_keys(F.col(text)), lambda key: F.array_contains("_boilerplate", key))), F.lit(0))
     lines = F.filter(F.split(text, "\n"), lambda line: ~F.coalesce(F.array_contains("_boilerplate", F.xxhash64(line)), F.lit(False)))
     counted = joined.withColumn("n_dropped_lines", F.when(F.col("_boilerplate").isNull(), 0).otherwise(dropped).cast("long"))
