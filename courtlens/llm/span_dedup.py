@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from courtlens.llm.storage import stored
+
 #: A sentence with the white space after it; sentences in a row make up the whole text.
 SENTENCE = r"(?s).+?(?:[.!?]\s+|\n\s*|\z)"
 #: Sentences in a hashed span. Two, so that a passage of a few long sentences still holds whole spans.
@@ -69,6 +71,7 @@ def covered(spans: pd.Series, sentences: pd.Series) -> pd.Series:
 def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Remove from each text the sentences in spans that stood earlier: in a document with a smaller id, or before.
 
+    A span is a run of SPAN_SENTENCES sentences, within LEAST_WORDS equal words at least, or one of LONG_SENTENCE words.
     Adds ``removed``, the removed sentences in order. Every document stays, if need be with an empty text. Null texts
     stay null; texts without an id neither lose sentences nor count as earlier ones. Rows that repeat an id are taken
     for one document each, and lose the sentences that any of them would. An input column ``removed`` is replaced.
@@ -76,9 +79,9 @@ def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
     docs = docs.drop("removed")
     split = F.regexp_extract_all(F.col(text), F.lit(SENTENCE), F.lit(0))
     named = docs.filter(F.col(doc_id).isNotNull()).select(F.col(doc_id).alias("_id"), split.alias("sentences"))
-    found = named.mapInArrow(with_spans, T.StructType([named.schema["_id"], *SPAN]))
+    found = stored(named.mapInArrow(with_spans, T.StructType([named.schema["_id"], *SPAN])), "spans")
     first = found.groupBy("hash").agg(F.min(F.struct("_id", "word")).alias("first"), F.count("*").alias("times")).filter("times > 1")
-    again = found.join(first.select("hash", "first"), "hash").filter(F.struct("_id", "word") > F.col("first"))
+    again = found.join(stored(first.select("hash", "first"), "first-spans"), "hash").filter(F.struct("_id", "word") > F.col("first"))
     repeated = again.groupBy("_id").agg(F.collect_set(F.struct("at", "n")).alias("_spans"))
 
     joined = docs.join(repeated, F.col(doc_id) == F.col("_id"), "left").withColumn("_sentences", F.when(F.col("_spans").isNotNull(), split))
