@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtlens import rules
 from courtlens.functions.names import with_name_keys
 from courtlens.functions.pages import extract_bio_facts, extract_dataset_links, extract_directory_entries
 from courtlens.operators import linkage as LK
+from courtlens.operators.identities import name_crosswalk
 from courtlens.plans.feed_jobs import case_scorecards
 from courtlens.sources.snapshots import registry, stored_judges
 from courtlens.sources.tables import read_table
@@ -124,3 +125,25 @@ def fallback_roster(spark, root):
     return j.select("slug", F.when(has_cases, "cases").otherwise("roster").alias("source"),
                     F.when(has_cases, F.col("judge_count"))
                     .otherwise(F.coalesce("roster_count", F.lit(0))).cast("long").alias("judge_count"))
+
+
+#: Cities of the disposition feeds.
+FEED_CITIES = {"sf_da": "san-francisco", "cook": "chicago", "fulton": "atlanta", "harris": "texas"}
+
+
+def judge_name_crosswalk(spark: SparkSession, root: str) -> DataFrame:
+    """The person behind every spelling of a judge's name in the court sources and the uploaded snapshots."""
+
+    def names(table: str, slug: Column, name: str) -> DataFrame:
+        return read_table(spark, root, table).select(slug.alias("slug"), F.col(name).alias("name"))
+
+    city = F.create_map(*(F.lit(x) for pair in FEED_CITIES.items() for x in pair))
+    uploaded = read_table(spark, root, "snapshot_uploads").select("slug", F.explode("judges.name").alias("name"))
+    return name_crosswalk(
+        names("hearing_calendar", F.lit("san-francisco"), "assigned_judge_canonical_name")
+        .unionByName(names("judicial_assignments", F.lit("san-francisco"), "judge_canonical_name"))
+        .unionByName(names("arraignments", F.lit("new-york"), "judge_name"))
+        .unionByName(names("disposition_records", city[F.col("feed")], "judge").where(F.col("slug").isNotNull()))
+        .unionByName(names("judge_outcome_feed", F.lit("miami"), "name"))
+        .unionByName(uploaded)
+    )
