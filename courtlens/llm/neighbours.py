@@ -8,7 +8,8 @@ a hypothesis test drops the candidates that are almost surely farther than the b
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 from math import ceil, isqrt
 
 import numpy as np
@@ -23,7 +24,7 @@ MOST_LISTS = 2_000
 #: Share of the true neighbours that the scanned lists must hold, and the queries that it is measured on, at most.
 LISTED_NEIGHBOURS = 0.97
 MEASURED_QUERIES = 500
-#: Vectors and queries that one task compares at once; larger lists are split.
+#: Vectors that one task holds at once; larger lists are split. Queries pass by them in batches.
 BLOCK_ROWS = 20_000
 #: Columns added between two tests, and how many deviations from its expectation a candidate gets before it is dropped.
 COLUMNS = 16
@@ -95,6 +96,40 @@ def scan(query: np.ndarray, turned_query: np.ndarray, alive: np.ndarray, vectors
     return alive
 
 
+def compare(k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The ``k`` nearest vectors of each query among those of its list and part, whose vectors come before their queries."""
+
+    def search(own: np.ndarray, vectors: np.ndarray, columns: np.ndarray, ids: np.ndarray, queries: np.ndarray) -> pa.RecordBatch:
+        found = []
+        for one, query, turned in zip(ids, queries, queries @ rotation(queries.shape[1]), strict=True):
+            near = scan(query, turned, np.flatnonzero(own != one), vectors, columns, k)
+            score = np.sqrt(((vectors[near] - query) ** 2).sum(1))
+            best = np.lexsort((own[near], score))[:k]
+            found.append((np.full(len(best), one), own[near][best], score[best]))
+        query_id, vec_id, score = (np.concatenate(x) for x in zip(*found, strict=True))
+        return pa.RecordBatch.from_arrays([pa.array(query_id, pa.int64()), pa.array(vec_id, pa.int64()), pa.array(score, pa.float64())], ["query_id", "vec_id", "score"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, held, ready = None, [], None
+        for batch in batches:
+            keys = np.stack([batch.column(c).to_numpy(zero_copy_only=False).astype(int) for c in ("list", "part", "asks")])
+            starts = np.flatnonzero(np.any(np.diff(keys) != 0, axis=0)) + 1
+            for start, end in pairwise([0, *starts.tolist(), len(batch)] if len(batch) else []):
+                rows = batch.slice(start, end - start)
+                ids, vectors = rows.column("id").to_numpy(), matrix(rows.column("vector"))
+                if place != (place := tuple(keys[:2, start])):
+                    held, ready = [], None
+                if not keys[2, start]:
+                    held.append((ids, vectors))
+                    continue
+                if ready is None:
+                    own, stored = (np.concatenate(x) for x in zip(*held, strict=True))
+                    held, ready = [], (own, stored, np.ascontiguousarray((stored @ rotation(stored.shape[1])).T))
+                yield search(*ready, ids, vectors)
+
+    return run
+
+
 def nearest(vectors: DataFrame, is_query: Column, k: int, vec_id: str = "vec_id", embedding: str = "embedding") -> DataFrame:
     """The ``k`` nearest vectors of each query but itself: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
@@ -144,32 +179,14 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, vec_id: str = "vec_id"
                 yield pa.RecordBatch.from_arrays([*part.columns[:2], pa.array(lists, pa.list_(pa.int32()))], ["id", "vector", "lists"])
 
     parts = F.array(*(F.lit(ceil(n / BLOCK_ROWS)) for n in members.tolist()))
-    askers = max(1, ceil(sizes["asking"] / BLOCK_ROWS))
-
-    def spread(n: Column) -> Column:
-        return F.explode(F.sequence(F.lit(0), n - 1))
-
     stored = listed.select("id", "vector", F.lit(False).alias("asks"), "list")
-    stored = stored.withColumn("part", F.pmod(F.xxhash64("id"), F.get(parts, "list")).cast("int")).withColumn("askers", spread(F.lit(askers)))
+    stored = stored.withColumn("part", F.pmod(F.xxhash64("id"), F.get(parts, "list")).cast("int"))
     once = rows.filter("asks").groupBy("id").agg(F.min("vector").alias("vector"), F.count("*").alias("copies"))
     chosen = once.mapInArrow(choose, "id long, vector array<double>, lists array<int>")
     asking = chosen.select("id", "vector", F.lit(True).alias("asks"), F.explode("lists").alias("list")).filter(F.get(parts, "list") > 0)
-    asking = asking.withColumn("part", spread(F.get(parts, "list"))).withColumn("askers", F.pmod(F.xxhash64("id"), F.lit(askers)).cast("int"))
-
-    def compare(table: pa.Table) -> pa.Table:
-        asks = table.column("asks").to_numpy()
-        ids, all_vectors = table.column("id").to_numpy(), matrix(table.column("vector").combine_chunks())
-        own, vectors = ids[~asks], all_vectors[~asks]
-        turn = rotation(all_vectors.shape[1])
-        columns, found = np.ascontiguousarray((vectors @ turn).T), []
-        for one, query, turned in zip(ids[asks], all_vectors[asks], all_vectors[asks] @ turn, strict=True):
-            near = scan(query, turned, np.flatnonzero(own != one), vectors, columns, k)
-            score = np.sqrt(((vectors[near] - query) ** 2).sum(1))
-            best = np.lexsort((own[near], score))[:k]
-            found.append((np.full(len(best), one), own[near][best], score[best]))
-        query_id, vec, score = (np.concatenate(x) for x in zip(*found, strict=True)) if found else ([], [], [])
-        return pa.table({"query_id": pa.array(query_id, pa.int64()), "vec_id": pa.array(vec, pa.int64()), "score": pa.array(score, pa.float64())})
+    asking = asking.withColumn("part", F.explode(F.sequence(F.lit(0), F.get(parts, "list") - 1)))
 
-    found = stored.union(asking.select(stored.columns)).groupBy("list", "part", "askers").applyInArrow(compare, "query_id long, vec_id long, score double")
+    together = stored.union(asking.select(stored.columns)).repartition("list", "part").sortWithinPartitions("list", "part", "asks")
+    found = together.mapInArrow(compare(k), "query_id long, vec_id long, score double")
     rank = F.row_number().over(W.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
