@@ -135,7 +135,12 @@ def test_reserved_rights_and_other_licences_are_reported(spark):
         "Released under the Example Library License.": ["unknown"],
         "Licensed under the Example Public License 2.0.": ["unknown"],
         "Released under the MIT License.": ["MIT"],
+        "This library is distributed under the GNU Lesser General Public License.": ["LGPL"],
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that this notice appears in all copies.": ["unknown"],
+        "This file is provided under the terms of the Example Source License.": ["unknown"],
         "The officer asked for a license and the right to look.": [],
+        "The dealer is licensed to you know who; ask at the desk.": [],
+        "His pilot licence was suspended by the agency.": [],
     }
     rows = [(i, text) for i, text in enumerate(prose)] + [(100 + i, f"{prose[i]}\n{line}") for i, line in enumerate(named)]
     found = {r.doc_id: r.licenses for r in licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
