@@ -1,8 +1,7 @@
 """Byte-level BPE encoding and decoding of whole text columns.
 
-Text is cut at spaces, where no token can cross, and each distinct chunk is encoded once per task. Encoding
-speculates and verifies: a greedy longest match proposes tokens, a vectorised check asks for every adjacent pair
-whether merging by rank would keep the boundary between them, and only words with a failing pair are merged exactly.
+Text is cut at spaces, where no token can cross, and each distinct chunk is split into words once per task. The model of
+the ``tokenizers`` library encodes each distinct word once: new chunks consist mostly of known words and punctuation.
 
 The vocabulary is a ``tokenizers`` JSON file of a byte-level model without normaliser. The ids are those of
 ``Tokenizer.encode(text, add_special_tokens=False)``, added tokens inside a text included.
@@ -26,11 +25,10 @@ from pyspark.sql import types as T
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Chunks that one Python worker remembers with their ids; it encodes later ones anew in every batch.
 REMEMBERED_CHUNKS = 500_000
+#: Words that it remembers besides, for chunks that are new.
+REMEMBERED_WORDS = 200_000
 #: Characters that are split into chunks at once.
 SEGMENT_CHARS = 1_000_000
-NEVER = np.int64(1) << 40
-#: Multiplier and shift of the hash of a pair of tokens.
-HASH, SHIFT = np.int64(0x1E3779B97F4A7C15), 40
 
 
 def byte_letters() -> dict[str, int]:
@@ -44,12 +42,12 @@ class Codec:
     """Encoder and decoder of one vocabulary; a Python worker builds it once."""
 
     def __init__(self, vocabulary: str):
-        import ahocorasick
         import regex
+        from tokenizers import Tokenizer
 
         spec = json.loads(vocabulary)
         letters = byte_letters()
-        known, merges = spec["model"]["vocab"], spec["model"]["merges"]
+        known = spec["model"]["vocab"]
         added = {a["content"]: a["id"] for a in spec["added_tokens"]}
         self.size = max(*known.values(), *added.values(), 0) + 1
         self.bytes_of = [b""] * self.size
@@ -61,145 +59,46 @@ class Codec:
         self.at_added = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
         self.words = regex.compile(WORDS)
         self.word_start = re.compile(r" (?=[^\s\x1c-\x1f])")
-
-        single = {self.bytes_of[i]: i for i in known.values() if len(self.bytes_of[i]) == 1}
-        self.of_byte = np.array([single.get(bytes([b]), -1) for b in range(256)])
-        # For each token the rank of the merge that makes it, and the two tokens merged.
-        self.made = np.full(self.size, -1, np.int64)
-        self.left = np.full(self.size, -1, np.int64)
-        self.right = np.full(self.size, -1, np.int64)
-        pairs, whole = np.empty(len(merges), np.int64), np.empty(len(merges), np.int64)
-        for rank, pair in enumerate(merges):
-            a, b = pair if isinstance(pair, list) else pair.split(" ")
-            i, x, y = known[a + b], known[a], known[b]
-            self.made[i], self.left[i], self.right[i] = rank, x, y
-            pairs[rank], whole[rank] = x * self.size + y, i
-        self.whole = whole
-        # Ranks of pairs in an open hash table: far fewer steps than a binary search.
-        self.slots = np.full(1 << 2 + len(merges).bit_length(), -1, np.int64)
-        self.ranks = np.empty(len(self.slots), np.int64)
-        places = (pairs * HASH >> SHIFT & len(self.slots) - 1).tolist()
-        for rank, (pair, at) in enumerate(zip(pairs.tolist(), places, strict=True)):
-            while self.slots[at] >= 0:
-                at = at + 1 & len(self.slots) - 1
-            self.slots[at], self.ranks[at] = pair, rank
-
-        self.longest = ahocorasick.Automaton()
-        for i in known.values():
-            self.longest.add_word(self.bytes_of[i].decode("latin-1"), i)
-        self.longest.make_automaton()
-        self.seen: dict[str, bytes] = {}
-
-    def rank(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Rank of the merge of each pair of tokens; ``NEVER`` for pairs that do not merge."""
-        key = a * self.size + b
-        at = key * HASH >> SHIFT & len(self.slots) - 1
-        ranks = np.full(len(key), NEVER)
-        open_ = np.arange(len(key))
-        while len(open_):
-            slot = self.slots[at]
-            same = slot == key
-            ranks[open_[same]] = self.ranks[at[same]]
-            more = ~same & (slot >= 0)
-            open_, key, at = open_[more], key[more], at[more] + 1 & len(self.slots) - 1
-        return ranks
-
-    def boundary_holds(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Whether merging by rank leaves the boundary between tokens ``a`` and ``b``.
-
-        Walks back in time: undo the later of the two merges beside the boundary, and see whether the tokens that
-        touched before it would have merged across the boundary earlier.
-        """
-        holds = np.ones(len(a), bool)
-        at, until = np.arange(len(a)), np.full(len(a), NEVER)
-        while len(at):
-            crossed = self.rank(a, b) < until
-            holds[at[crossed]] = False
-            made_a, made_b = self.made[a], self.made[b]
-            more = ~crossed & ((made_a >= 0) | (made_b >= 0))
-            at, a, b, made_a, made_b = at[more], a[more], b[more], made_a[more], made_b[more]
-            undo_b = made_b >= made_a  # equal merges happen from left to right
-            until = np.where(undo_b, made_b + 1, made_a)
-            a, b = np.where(undo_b, a, self.right[a]), np.where(undo_b, self.left[b], b)
-        return holds
-
-    def merge(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Exact merging of all words side by side: tokens, and the number of the word that each belongs to."""
-        token = self.of_byte[np.frombuffer(b"".join(words), np.uint8)]
-        word = np.repeat(np.arange(len(words)), [len(w) for w in words])
-        done: list[tuple[np.ndarray, np.ndarray]] = []
-        while len(token):
-            rank = np.full(len(token), NEVER)
-            beside = np.flatnonzero(word[:-1] == word[1:])
-            rank[beside] = self.rank(token[beside], token[beside + 1])
-            starts = np.flatnonzero(np.diff(word, prepend=-1))
-            least = np.minimum.reduceat(rank, starts)
-            least = np.repeat(least, np.diff(starts, append=len(word)))
-            ended = least == NEVER
-            done.append((token[ended], word[ended]))
-            token, word, rank, least = token[~ended], word[~ended], rank[~ended], least[~ended]
-            hit = rank == least
-            # Of overlapping pairs (a run of hits, as in "aaa") every second one merges, from the left.
-            place = np.arange(len(hit))
-            before = np.maximum.accumulate(np.where(hit, -1, place))
-            first = np.flatnonzero(hit & ((place - before) % 2 == 1))
-            token[first] = self.whole[rank[first]]
-            keep = np.ones(len(token), bool)
-            keep[first + 1] = False
-            token, word = token[keep], word[keep]
-        if not done:
-            return token, word
-        token, word = (np.concatenate(x) for x in zip(*done, strict=True))
-        order = np.argsort(word, kind="stable")
-        return token[order], word[order]
-
-    def split_words(self, chunks: list[str]) -> tuple[list[bytes], np.ndarray]:
-        """Words of all chunks, and the number of the chunk that each word belongs to.
-
-        Chunks that follow a space come first, and are split as one text: each begins with the word that takes its space.
-        """
-        following = next((i for i, c in enumerate(chunks) if c[0] == " "), len(chunks))
-        words = self.words.findall(" " + " ".join(chunks[:following])) if following else []
-        chunk = np.cumsum(np.fromiter((w[0] == " " and len(w) > 1 and not w[1].isspace() for w in words), np.int64, len(words))) - 1
-        first = [self.words.findall(c[1:]) for c in chunks[following:]]
-        chunk = np.concatenate([chunk, np.repeat(np.arange(following, len(chunks)), [len(ws) for ws in first])])
-        return [w.encode() for w in chain(words, *first)], chunk
-
-    def propose(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Greedy longest match: tokens, and the number of the word that each belongs to."""
-        text = b"\xff".join(words).decode("latin-1")  # UTF-8 has no such byte, so no match goes beyond a word
-        found = np.fromiter(chain.from_iterable(self.longest.iter_long(text)), np.int64).reshape(-1, 2)
-        word = np.repeat(np.arange(len(words)), [len(w) + 1 for w in words])
-        found = found[found[:, 1] != self.of_byte[0xFF]]
-        return found[:, 1], word[found[:, 0]]
-
-    def learn(self, chunks: list[str]) -> None:
+        self.bare_space = re.compile(r" (?:[\s\x1c-\x1f]|\Z)")
+        self.model = Tokenizer.from_str(vocabulary).model
+        self.letter_of = {b: c for c, b in letters.items()}
+        self.packed = [i.to_bytes(4, "little") for i in range(self.size)]
+        self.seen = {token: self.packed[i] for token, i in added.items()}
+        self.known: dict[str, bytes] = {}
+
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of each word as little-endian unsigned 32-bit numbers."""
+        # UTF-8 has no byte 0xFF, so its letter parts the words.
+        spelled = b"\xff".join(w.encode() for w in words).decode("latin-1").translate(self.letter_of).split(self.letter_of[0xFF])
+        return [b"".join([self.packed[t.id] for t in self.model.tokenize(w)]) for w in spelled]
+
+    def learn(self, chunks: set[str]) -> None:
         """Encode chunks that were not seen before and remember their ids as little-endian 32-bit numbers."""
-        words, chunk = self.split_words(chunks)
-        token, word = self.propose(words)
-        inside = np.flatnonzero(word[:-1] == word[1:])
-        failed = np.zeros(len(words), bool)
-        failed[word[inside[~self.boundary_holds(token[inside], token[inside + 1])]]] = True
-        again = np.flatnonzero(failed)
-        exact, of = self.merge([words[i] for i in again])
-        sure = ~failed[word]
-        token, word = np.concatenate([token[sure], exact]), np.concatenate([word[sure], again[of]])
-        token = token[np.argsort(word, kind="stable")].astype("<u4").tobytes()
-        ends = np.cumsum(np.bincount(chunk[word], minlength=len(chunks))) * 4
-        for c, start, end in zip(chunks, [0, *ends[:-1].tolist()], ends.tolist(), strict=True):
-            self.seen[c] = token[start:end]
-
-    def chunks(self, text: str) -> tuple[list[str], set[str]]:
-        """Keys of the chunks of a text, and those not seen before. A chunk begins with the space before a word, which
-        its key leaves out; the key of the first chunk begins with a space that is not in the text."""
-        keys = text.split(" ")
+        plain = [c for c in chunks if c.isascii() and c.isalpha()]  # one word each
+        first, after = [c for c in chunks if c[0] == " "], [c for c in chunks.difference(plain) if c[0] != " "]
+        # Chunks that follow a space are split as one text: each begins with the word that takes its space.
+        words = self.words.findall(" ".join(["", *after]))
+        words += chain.from_iterable(self.words.findall(c[1:]) for c in first)
+        chars = np.cumsum([len(c) + 1 for c in after] + [len(c) - 1 for c in first])
+        ends = np.searchsorted(np.cumsum(list(map(len, words))), chars, "right").tolist()
+        whole = [" " + c for c in plain]
+        new = list(set(words).union(whole).difference(self.known))
+        if new:
+            self.known.update(zip(new, self.encode_words(new), strict=True))
+        self.seen.update(zip(plain, map(self.known.__getitem__, whole), strict=True))
+        ids = list(map(self.known.__getitem__, words))
+        for c, start, end in zip(chain(after, first), [0, *ends[:-1]], ends, strict=False):
+            self.seen[c] = b"".join(ids[start:end])
+        if len(self.known) > REMEMBERED_WORDS:  # the frequent words came first and stay
+            for word in new:
+                del self.known[word]
+
+    def chunks(self, text: str) -> list[str]:
+        """Keys of the chunks of a text. A chunk begins with the space before a word, which its key leaves out; the key of
+        the first chunk begins with a space that is not in the text."""
+        keys = self.word_start.split(text) if self.bare_space.search(text) else text.split(" ")
         keys[0] = " " + keys[0]
-        new = set(keys).difference(self.seen)
-        if any(not k or k[0].isspace() and k is not keys[0] for k in new):
-            keys = self.word_start.split(text)
-            keys[0] = " " + keys[0]
-            new = set(keys).difference(self.seen)
-        return keys, new
+        return keys
 
     def runs(self, text: str) -> Iterator[str]:
         """Parts of a text that are encoded by themselves: added tokens, what is between them, long stretches."""
@@ -213,15 +112,11 @@ class Codec:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit numbers."""
-        parts = [[r if r in self.added else self.chunks(r) for r in self.runs(t)] for t in texts]
-        new = sorted(set().union(*(p[1] for text in parts for p in text if isinstance(p, tuple))), key=lambda c: c[0] == " ")
+        parts = [[[r] if r in self.added else self.chunks(r) for r in self.runs(t)] for t in texts]
+        new = set().union(*(set(keys).difference(self.seen) for keys in chain.from_iterable(parts)))
         if new:
             self.learn(new)
-
-        def ids(part: str | tuple[list[str], set[str]]) -> bytes:
-            return self.added[part].to_bytes(4, "little") if isinstance(part, str) else b"".join(map(self.seen.__getitem__, part[0]))
-
-        out = [ids(text[0]) if len(text) == 1 else b"".join(map(ids, text)) for text in parts]
+        out = [b"".join(map(self.seen.__getitem__, chain.from_iterable(part))) for part in parts]
         if len(self.seen) > REMEMBERED_CHUNKS:  # the frequent chunks came first and stay
             for chunk in new:
                 del self.seen[chunk]

@@ -78,9 +78,9 @@ def write_records(docs: DataFrame, tokenizer: str, end_id: int, folder: str, doc
     ordered = docs.repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        width = 2 if max(codec(vocabulary).size - 1, end_id) < 2**16 else 4
+        width, end = 2 if max(codec(vocabulary).size - 1, end_id) < 2**16 else 4, end_id.to_bytes(4, "little")
         for batch, rows in encoded(vocabulary, batches, "text"):
-            ids = (np.append(np.frombuffer(r, "<u4"), np.uint32(end_id)) for r in rows)
+            ids = (np.frombuffer(r + end, "<u4") for r in rows)
             yield pa.RecordBatch.from_arrays([pa.array([frame(i, x, width)[:-1] for i, x in zip(batch.column("doc_id").to_pylist(), ids, strict=True)], pa.binary())], ["record"])
 
     # The text writer passes bytes through as they are and adds the newline.

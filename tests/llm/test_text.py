@@ -45,6 +45,20 @@ def test_long_texts_are_encoded_in_stretches(monkeypatch, reference):
     assert np.frombuffer(ids, "<u4").tolist() == reference.encode(text, add_special_tokens=False).ids
 
 
+def test_each_word_is_encoded_once_while_it_is_remembered(monkeypatch, reference):
+    codec, words = bpe.Codec(bpe.read_vocabulary(jobs.vocabulary_file())), []
+    encode_words = codec.encode_words
+    monkeypatch.setattr(codec, "encode_words", lambda new: words.extend(new) or encode_words(new))
+    texts = ["One word, then another.", "one (word) then: another, word", "then another, one"]
+    expected = [reference.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [np.frombuffer(codec.encode([t])[0], "<u4").tolist() for t in texts] == expected
+    assert len(words) == len(set(words))
+    monkeypatch.setattr(bpe, "REMEMBERED_WORDS", 2)
+    monkeypatch.setattr(bpe, "REMEMBERED_CHUNKS", 2)
+    forgetful = bpe.Codec(bpe.read_vocabulary(jobs.vocabulary_file()))
+    assert [np.frombuffer(forgetful.encode([t])[0], "<u4").tolist() for t in texts * 2] == expected * 2
+
+
 def test_conversations_read_back_as_they_were(spark):
     texts = [t or "" for t in ODD] + ["<|im_sep|>", "[\\\\INST]", "<|im_end|>\n<|im_start|>user\n"]
     roles = ["system", "user", "assistant", "assistant", "user", "", "to ol\n<|", "assistant"]  # made-up roles
